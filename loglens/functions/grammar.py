@@ -15,6 +15,8 @@ quoted request, so they come from the pattern's own groups.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -191,3 +193,73 @@ def combined_record(line: Column, with_tail: bool = False) -> Column:
         ]
     accepted = line.rlike(COMBINED_PATTERN) & size_value(size_token(core)).isNotNull()
     return F.when(accepted, F.struct(*fields))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+# The same grammar as SQL common table expressions, used to check the Spark
+# jobs against an independent engine. Every field here comes from the
+# pattern's own groups, not from token positions.
+
+_MONTH_LIST_SQL = "[" + ", ".join(f"'{m}'" for m in MONTHS) + "]"
+
+
+def _parsed_cte_sql(table: str, accept: str, line: str, extra: str = "") -> str:
+    """CTEs over ``table``: rows flagged by ``accept``; fields cut by CLF groups from ``line``."""
+
+    def grp(i: int) -> str:
+        return f"regexp_extract({line}, '{CLF_PATTERN}', {i})"
+
+    stamp = grp(4)
+    size = grp(9)
+    return f"""
+lines_checked AS (
+  SELECT file, line_no, landed_at, value,
+         coalesce(regexp_matches(value, '{accept}')
+                  AND ({size} = '-' OR TRY_CAST({size} AS BIGINT) IS NOT NULL), false) AS ok
+  FROM {table}
+),
+parsed AS (
+  SELECT file, line_no, landed_at,
+         {grp(1)} AS host, {grp(2)} AS client_id, {grp(3)} AS user_id,
+         CAST(substr({stamp}, 8, 4) AS INTEGER) AS year,
+         CAST(list_position({_MONTH_LIST_SQL}, substr({stamp}, 4, 3)) AS INTEGER) AS month,
+         CAST(substr({stamp}, 1, 2) AS INTEGER) AS day,
+         CAST(substr({stamp}, 13, 2) AS INTEGER) AS hour,
+         CAST(substr({stamp}, 16, 2) AS INTEGER) AS minute,
+         CAST(substr({stamp}, 19, 2) AS INTEGER) AS second,
+         {grp(5)} AS method, {grp(6)} AS endpoint, {grp(7)} AS protocol,
+         CAST({grp(8)} AS INTEGER) AS response_code,
+         CASE WHEN {size} = '-' THEN CAST(0 AS BIGINT) ELSE CAST({size} AS BIGINT) END AS content_size{extra}
+  FROM lines_checked WHERE ok
+),
+keyed AS (
+  SELECT *, printf('%d-%02d-%02d', year, month, day) AS log_date, CAST(hour AS VARCHAR) AS log_hour
+  FROM parsed
+)"""
+
+
+# CTEs lines_checked (every row with an ok flag), parsed and keyed (with
+# log_date and log_hour) over the access lines.
+ACCESS_PARSED_SQL = "WITH " + _parsed_cte_sql("access_lines", CLF_PATTERN, "value")
+
+# The combined grammar with only the referer (1) and agent (2) captured, for
+# engines that number at most nine groups.
+_COMBINED_TAIL_ONLY = re.sub(r"\((?!\?)", "(?:", CLF_PATTERN[2:-2])
+COMBINED_TAIL_PATTERN = r"\A" + _COMBINED_TAIL_ONLY + r'(?: "([^"]*)" "((?:[^"\\]|\\.)*)")?\z'
+
+_CORE_SQL = f"regexp_extract(value, '{COMBINED_PATTERN}', 1)"
+
+# The same over the proxy lines, accepting the optional referer/agent tail.
+PROXY_PARSED_SQL = "WITH " + _parsed_cte_sql(
+    "proxy_lines",
+    COMBINED_PATTERN,
+    _CORE_SQL,
+    extra=(
+        f",\n         CASE WHEN length(value) > length({_CORE_SQL})"
+        f" THEN regexp_extract(value, '{COMBINED_TAIL_PATTERN}', 1) END AS referer"
+        f",\n         CASE WHEN length(value) > length({_CORE_SQL})"
+        f" THEN regexp_extract(value, '{COMBINED_TAIL_PATTERN}', 2) END AS user_agent"
+    ),
+)
+
+RECORD_COLUMNS_SQL = ", ".join(RECORD_COLUMNS)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.grammar import ACCESS_PARSED_SQL
+
 from loglens.functions.keys import file_day, log_date
 
 
@@ -38,3 +40,21 @@ def late_line_counts(records: DataFrame) -> DataFrame:
     return records.groupBy("file").agg(
         F.count(F.lit(1)).alias("parsed_lines"), F.count_if(late).alias("late_lines")
     )
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+_FILE_DAY_SQL = (
+    "CASE WHEN regexp_extract(file, 'access_log-(\\d{8})', 1) <> '' THEN "
+    "strftime(strptime(regexp_extract(file, 'access_log-(\\d{8})', 1), '%Y%m%d'), '%Y-%m-%d') END"
+)
+
+LANDING_DELAY_BY_FILE_SQL = f"""
+SELECT file, landed_at,
+       CAST(floor((epoch_us(landed_at) - epoch_us(CAST({_FILE_DAY_SQL} AS DATE) + INTERVAL 1 DAY)) / 1000000.0)
+            AS BIGINT) AS delay_seconds,
+       count(*) AS lines
+FROM access_lines GROUP BY file, landed_at"""
+
+LATE_LINE_COUNTS_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT file, count(*) AS parsed_lines, count(*) FILTER (WHERE log_date < {_FILE_DAY_SQL}) AS late_lines
+FROM keyed GROUP BY file"""

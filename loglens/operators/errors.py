@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.grammar import ACCESS_PARSED_SQL, RECORD_COLUMNS_SQL
+
 from loglens.functions.keys import log_date, log_hour
 
 
@@ -82,3 +84,37 @@ def hourly_not_found_spikes(logs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     return cells.where(F.col("not_found") > mean + F.lit(sigmas) * stddev).select(
         "log_date", "log_hour", "not_found", mean.alias("mean"), stddev.alias("stddev")
     )
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+
+ERROR_REQUESTS_SQL = f"{ACCESS_PARSED_SQL} SELECT {RECORD_COLUMNS_SQL} FROM parsed WHERE response_code <> 200"
+
+NOT_FOUND_REQUESTS_SQL = f"{ACCESS_PARSED_SQL} SELECT {RECORD_COLUMNS_SQL} FROM parsed WHERE response_code = 404"
+
+NOT_FOUND_COUNT_SQL = f"{ACCESS_PARSED_SQL} SELECT count(*) AS requests FROM parsed WHERE response_code = 404"
+
+ERROR_RATE_BY_ENDPOINT_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT endpoint, count(*) AS requests, count(*) FILTER (WHERE response_code <> 200) AS errors,
+       CAST(count(*) FILTER (WHERE response_code <> 200) AS DOUBLE) / count(*) AS error_rate
+FROM parsed GROUP BY endpoint"""
+
+DAILY_ERROR_RATE_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT log_date, count(*) AS requests, count(*) FILTER (WHERE response_code <> 200) AS errors,
+       CAST(count(*) FILTER (WHERE response_code <> 200) AS DOUBLE) / count(*) AS error_rate
+FROM keyed GROUP BY log_date"""
+
+NOT_FOUND_BY_ENDPOINT_DAY_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT endpoint, log_date, count(*) AS requests FROM keyed WHERE response_code = 404 GROUP BY endpoint, log_date"""
+
+NOT_FOUND_BY_DAY_HOUR_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT log_date, log_hour, count(*) AS requests FROM keyed WHERE response_code = 404 GROUP BY log_date, log_hour"""
+
+HOURLY_NOT_FOUND_SPIKES_SQL = f"""{ACCESS_PARSED_SQL},
+cells AS (
+  SELECT log_date, log_hour, count(*) FILTER (WHERE response_code = 404) AS not_found
+  FROM keyed GROUP BY log_date, log_hour
+),
+level AS (SELECT avg(not_found) AS mean, stddev_pop(not_found) AS stddev FROM cells)
+SELECT log_date, log_hour, not_found, mean, stddev FROM cells, level
+WHERE not_found > mean + 3 * stddev"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.grammar import ACCESS_PARSED_SQL
+
 from loglens.functions.keys import calendar_stamp, log_date, stamp_text
 from loglens.plans.iterate import Checkpointer
 
@@ -134,3 +136,54 @@ def host_user_components(logs: DataFrame) -> DataFrame:
         if changed.isEmpty():
             break
     return labels.select("host", "component")
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+DISTINCT_ENDPOINTS_PER_HOST_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT host, count(*) AS requests, count(DISTINCT endpoint) AS distinct_endpoints FROM parsed GROUP BY host"""
+
+HOST_FIRST_LAST_SEEN_SQL = f"""{ACCESS_PARSED_SQL},
+stamped AS (
+  SELECT host, printf('%04d-%02d-%02d %02d:%02d:%02d', year, month, day, hour, minute, second) AS stamp FROM parsed
+)
+SELECT host, count(*) AS requests, min(stamp) AS first_seen, max(stamp) AS last_seen FROM stamped GROUP BY host"""
+
+DAILY_NEW_HOSTS_SQL = f"""{ACCESS_PARSED_SQL},
+firsts AS (SELECT host, min(log_date) AS log_date FROM keyed GROUP BY host),
+new AS (SELECT log_date, count(*) AS new_hosts FROM firsts GROUP BY log_date),
+uniq AS (SELECT log_date, count(DISTINCT host) AS unique_hosts FROM keyed GROUP BY log_date)
+SELECT u.log_date, coalesce(n.new_hosts, 0) AS new_hosts, u.unique_hosts
+FROM uniq u LEFT JOIN new n USING (log_date)"""
+
+HOST_SESSIONS_SQL = f"""{ACCESS_PARSED_SQL},
+real AS (
+  SELECT host, make_timestamp(year, month, day, hour, minute, second) AS ts FROM parsed
+  WHERE month BETWEEN 1 AND 12 AND hour BETWEEN 0 AND 23 AND minute BETWEEN 0 AND 59
+    AND second BETWEEN 0 AND 59 AND year >= 1
+    AND day BETWEEN 1 AND day(last_day(make_date(year, month, 1)))
+),
+gaps AS (
+  SELECT host, ts,
+         CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS brk
+  FROM real WINDOW w AS (PARTITION BY host ORDER BY ts)
+),
+numbered AS (
+  SELECT host, ts, sum(brk) OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM gaps
+)
+SELECT host, min(ts)::TIMESTAMP AS session_start, max(ts)::TIMESTAMP AS session_end, count(*) AS requests
+FROM numbered GROUP BY host, sid"""
+
+HOST_USER_COMPONENTS_SQL = f"""{ACCESS_PARSED_SQL},
+edges AS (SELECT DISTINCT host, user_id FROM parsed WHERE user_id <> '-'),
+links AS (
+  SELECT DISTINCT a.host AS src, b.host AS dst FROM edges a JOIN edges b USING (user_id)
+),
+reach AS (
+  WITH RECURSIVE r(src, dst) USING KEY (src, dst) AS (
+    SELECT src, dst FROM links
+    UNION
+    SELECT r.src, l.dst FROM r JOIN links l ON l.src = r.dst
+  )
+  SELECT * FROM r
+)
+SELECT src AS host, min(dst) AS component FROM reach GROUP BY src"""

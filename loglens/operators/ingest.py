@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import keys
-from loglens.functions.grammar import RECORD_COLUMNS, clf_record, matches_grammar, record_fields
+from loglens.functions.grammar import (
+    ACCESS_PARSED_SQL,
+    PROXY_PARSED_SQL,
+    RECORD_COLUMNS,
+    RECORD_COLUMNS_SQL,
+    clf_record,
+    matches_grammar,
+    record_fields,
+)
 
 LineParser = Callable[[Column], Column]
 
@@ -120,3 +128,55 @@ __all__ = [
     "unparsable_lines",
     "with_time_keys",
 ]
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+
+READ_LOG_LINES_SQL = "SELECT value FROM access_lines"
+
+PARSE_ACCESS_LOG_SQL = f"{ACCESS_PARSED_SQL} SELECT {RECORD_COLUMNS_SQL} FROM parsed"
+
+WITH_TIME_KEYS_SQL = f"{ACCESS_PARSED_SQL} SELECT {RECORD_COLUMNS_SQL}, log_date, log_hour FROM keyed"
+
+PARSE_COUNTS_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT count(*) FILTER (WHERE ok) AS parsed_lines, count(*) FILTER (WHERE NOT ok) AS unparsed_lines
+FROM lines_checked"""
+
+PARSE_COUNTS_BY_FILE_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT file, count(*) AS lines, count(*) FILTER (WHERE ok) AS parsed_lines,
+       count(*) FILTER (WHERE NOT ok) AS unparsed_lines
+FROM lines_checked GROUP BY file"""
+
+QUARANTINE_UNPARSABLE_LINES_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT file, line_no, landed_at, value FROM lines_checked WHERE NOT ok"""
+
+INGEST_ACCESS_LOG_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT file, line_no, landed_at, {RECORD_COLUMNS_SQL}, log_date, log_hour FROM keyed"""
+
+DEDUP_ACCESS_LINES_SQL = """
+SELECT file, line_no, min(landed_at) AS landed_at, min(value) AS value
+FROM access_lines GROUP BY file, line_no"""
+
+# One row per file line that parses, from its first delivery.
+FIRST_DELIVERY_SQL = f"""{ACCESS_PARSED_SQL},
+first_copy AS (
+  SELECT *, row_number() OVER (PARTITION BY file, line_no ORDER BY landed_at) AS rn FROM keyed
+)
+SELECT file, line_no, landed_at, {RECORD_COLUMNS_SQL}, log_date, log_hour FROM first_copy WHERE rn = 1"""
+
+UPSERT_PARSED_REQUESTS_SQL = f"""{ACCESS_PARSED_SQL},
+per_line AS (
+  SELECT file, line_no, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+         count(DISTINCT landed_at) AS deliveries
+  FROM keyed GROUP BY file, line_no
+),
+one AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY file, line_no ORDER BY landed_at) AS rn FROM keyed
+  ) WHERE rn = 1
+)
+SELECT p.file, p.line_no, p.first_landed_at, p.last_landed_at, p.deliveries,
+       {", ".join("o." + c for c in RECORD_COLUMNS)}
+FROM per_line p JOIN one o USING (file, line_no)"""
+
+PARSE_WITH_SQL = f"{PROXY_PARSED_SQL} SELECT {RECORD_COLUMNS_SQL} FROM parsed"

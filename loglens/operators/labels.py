@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.grammar import ACCESS_PARSED_SQL
+
 from loglens.functions.keys import log_date, normalized_host
 
 
@@ -40,3 +42,27 @@ def bot_traffic_share(logs: DataFrame, host_labels: DataFrame) -> DataFrame:
         .groupBy("log_date", F.coalesce("label", F.lit("unknown")).alias("label"))
         .agg(F.sum("requests").cast("bigint").alias("requests"))
     )
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+_NORMALIZED_SQL = (
+    "translate(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+    "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+)
+
+_CURRENT_LABELS_CTE = f"""current_labels AS (
+  SELECT host, label, labeled_at FROM (
+    SELECT {_NORMALIZED_SQL.format(c="host")} AS host, label, labeled_at,
+           row_number() OVER (PARTITION BY {_NORMALIZED_SQL.format(c="host")}
+                              ORDER BY labeled_at DESC, (label = 'bot') DESC) AS rn
+    FROM host_labels WHERE label IS NOT NULL
+  ) WHERE rn = 1
+)"""
+
+CURRENT_HOST_LABELS_SQL = f"WITH {_CURRENT_LABELS_CTE} SELECT host, label, labeled_at FROM current_labels"
+
+BOT_TRAFFIC_SHARE_SQL = f"""{ACCESS_PARSED_SQL},
+{_CURRENT_LABELS_CTE}
+SELECT k.log_date, coalesce(c.label, 'unknown') AS label, count(*) AS requests
+FROM keyed k LEFT JOIN current_labels c ON c.host = {_NORMALIZED_SQL.format(c="k.host")}
+GROUP BY 1, 2"""

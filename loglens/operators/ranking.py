@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.grammar import ACCESS_PARSED_SQL
+
 from loglens.operators.errors import error_requests, not_found_requests
 from loglens.operators.ingest import with_time_keys
 
@@ -138,3 +140,39 @@ def top_endpoints_per_day(logs: DataFrame, k: int = 10) -> DataFrame:
     counts = with_time_keys(logs).groupBy("log_date", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
     ranked = top_k_per_group(counts, "log_date", "endpoint", k)
     return ranked.select("log_date", "rank", "endpoint", "requests")
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+def _top_sql(key_expr: str, key: str, where: str = "TRUE", source: str = "keyed", k: int = 10) -> str:
+    return f"""{ACCESS_PARSED_SQL}
+SELECT {key_expr} AS {key}, count(*) AS requests FROM {source} WHERE {where}
+GROUP BY 1 ORDER BY requests DESC, {key} ASC LIMIT {k}"""
+
+
+TOP_K_BY_COUNT_SQL = _top_sql("method", "method")
+TOP_HOSTS_SQL = _top_sql("host", "host")
+TOP_ENDPOINTS_SQL = _top_sql("endpoint", "endpoint")
+TOP_ERROR_ENDPOINTS_SQL = _top_sql("endpoint", "endpoint", "response_code <> 200")
+TOP_NOT_FOUND_ENDPOINTS_SQL = _top_sql("endpoint", "endpoint", "response_code = 404")
+TOP_NOT_FOUND_HOSTS_SQL = _top_sql("host", "host", "response_code = 404")
+TOP_NOT_FOUND_DAYS_SQL = _top_sql("log_date", "log_date", "response_code = 404")
+TOP_NOT_FOUND_HOURS_SQL = _top_sql("log_hour", "log_hour", "response_code = 404")
+TOP_PATHS_SQL = _top_sql("split_part(endpoint, '?', 1)", "path")
+
+BYTES_BY_HOST_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT host, CAST(sum(CAST(content_size AS HUGEINT)) AS DECIMAL(38,0)) AS bytes, count(*) AS requests
+FROM parsed GROUP BY host ORDER BY bytes DESC, host ASC LIMIT 10"""
+
+
+def _per_day_sql(key: str, k: int) -> str:
+    return f"""{ACCESS_PARSED_SQL},
+counts AS (SELECT log_date, {key}, count(*) AS requests FROM keyed GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY log_date ORDER BY requests DESC, {key}) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT log_date, rank, {key}, requests FROM ranked WHERE rank <= {k}"""
+
+
+TOP_HOSTS_PER_DAY_SQL = _per_day_sql("host", 3)
+TOP_ENDPOINTS_PER_DAY_SQL = _per_day_sql("endpoint", 10)

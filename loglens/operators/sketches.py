@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.functions.grammar import ACCESS_PARSED_SQL
+
 from loglens.functions.keys import log_date
 
 QUANTILES = (0.5, 0.9, 0.99)
@@ -118,3 +120,14 @@ def content_size_quantiles(
         .groupBy("quantile")
         .agg(F.min("v").alias("content_size"))
     )
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+CONTENT_SIZE_QUANTILES_SQL = f"""{ACCESS_PARSED_SQL},
+n AS (SELECT count(*) AS n FROM parsed),
+qs AS (SELECT unnest([0.5, 0.9, 0.99]) AS quantile),
+ranked AS (SELECT content_size, row_number() OVER (ORDER BY content_size) AS r FROM parsed)
+SELECT CAST(q.quantile AS DOUBLE) AS quantile, min(content_size) AS content_size
+FROM qs q, n, ranked
+WHERE n.n > 0 AND ranked.r >= ceil(q.quantile * n.n)
+GROUP BY q.quantile"""

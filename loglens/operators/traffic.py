@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.grammar import ACCESS_PARSED_SQL
+
 from loglens.functions.keys import file_server, log_date, log_hour
 
 
@@ -126,3 +128,60 @@ def daily_traffic_summary(logs: DataFrame) -> DataFrame:
         F.sum("not_found").cast("bigint").alias("not_found"),
         F.sum("bytes").cast("decimal(38,0)").alias("bytes"),
     )
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+
+CONTENT_SIZE_STATS_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT CAST(sum(CAST(content_size AS HUGEINT)) // nullif(count(*), 0) AS BIGINT) AS avg_size,
+       min(content_size) AS min_size, max(content_size) AS max_size
+FROM parsed"""
+
+CONTENT_SIZE_STATS_BY_ENDPOINT_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT endpoint, count(*) AS requests,
+       CAST(sum(CAST(content_size AS HUGEINT)) // count(*) AS BIGINT) AS avg_size,
+       min(content_size) AS min_size, max(content_size) AS max_size
+FROM parsed GROUP BY endpoint"""
+
+RESPONSE_CODE_COUNTS_SQL = f"{ACCESS_PARSED_SQL} SELECT response_code, count(*) AS requests FROM parsed GROUP BY 1"
+
+RESPONSE_CODE_COUNTS_LABELED_SQL = f"""{ACCESS_PARSED_SQL},
+counts AS (SELECT response_code, count(*) AS requests FROM parsed GROUP BY 1)
+SELECT c.response_code, s.reason, c.requests FROM counts c LEFT JOIN status_codes s ON s.code = c.response_code"""
+
+RESPONSE_CODE_COUNTS_BY_DAY_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT log_date, response_code, count(*) AS requests FROM keyed GROUP BY 1, 2"""
+
+STATUS_COUNTS_BY_SERVER_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT regexp_extract(file, '/logs/([^/]+)', 1) AS server, response_code, count(*) AS requests
+FROM parsed GROUP BY 1, 2"""
+
+METHOD_COUNTS_SQL = f"{ACCESS_PARSED_SQL} SELECT method, count(*) AS requests FROM parsed GROUP BY 1"
+
+PROTOCOL_COUNTS_SQL = f"{ACCESS_PARSED_SQL} SELECT protocol, count(*) AS requests FROM parsed GROUP BY 1"
+
+HOURLY_REQUESTS_SQL = f"{ACCESS_PARSED_SQL} SELECT log_date, log_hour, count(*) AS requests FROM keyed GROUP BY 1, 2"
+
+PEAK_HOUR_PER_DAY_SQL = f"""{ACCESS_PARSED_SQL},
+hourly AS (SELECT log_date, hour, count(*) AS requests FROM keyed GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY log_date ORDER BY requests DESC, hour) AS rn FROM hourly
+)
+SELECT log_date, CAST(hour AS VARCHAR) AS log_hour, requests FROM ranked WHERE rn = 1"""
+
+DAILY_HOST_REQUESTS_SQL = f"{ACCESS_PARSED_SQL} SELECT log_date, host, count(*) AS requests FROM keyed GROUP BY 1, 2"
+
+DAILY_UNIQUE_HOSTS_SQL = f"{ACCESS_PARSED_SQL} SELECT log_date, count(DISTINCT host) AS unique_hosts FROM keyed GROUP BY 1"
+
+DAILY_AVG_REQUESTS_PER_HOST_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT log_date, CAST(count(*) // count(DISTINCT host) AS BIGINT) AS avg_requests FROM keyed GROUP BY 1"""
+
+DAILY_SUMMARY_SQL = f"""{ACCESS_PARSED_SQL},
+first_copy AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file, line_no ORDER BY landed_at) AS rn FROM keyed)
+  WHERE rn = 1
+)
+SELECT log_date, count(*) AS requests, count(DISTINCT host) AS unique_hosts,
+       count(*) FILTER (WHERE response_code = 404) AS not_found,
+       CAST(sum(CAST(content_size AS HUGEINT)) AS DECIMAL(38,0)) AS bytes
+FROM first_copy GROUP BY log_date"""

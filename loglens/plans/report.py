@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.functions.grammar import matches_grammar, record_field_map
+from loglens.functions.grammar import ACCESS_PARSED_SQL, PROXY_PARSED_SQL, matches_grammar, record_field_map
 from loglens.functions.keys import log_date, log_hour
 from loglens.operators.ingest import LineParser
 
@@ -213,3 +213,52 @@ def not_found_report(lines: DataFrame, k: int = 10, parser: LineParser | None =
     fields = _analysed_fields(lines, parser).where(F.col("ok") & (F.col("response_code") == 404))
     agg = _section_aggregates(fields, ["all", "endpoint", "host", "day", "hour"])
     return _sections(agg, k, NOT_FOUND_SECTIONS)
+
+
+# Reference SQL (DuckDB), over the tables registered under their own names.
+def _top_section_sql(section: str, key: str, where: str, k: int = 10) -> str:
+    return f"""SELECT '{section}' AS section,
+       CAST(row_number() OVER (ORDER BY requests DESC, {key}) AS INTEGER) AS position,
+       CAST({key} AS VARCHAR) AS item, requests AS value
+FROM (SELECT {key}, count(*) AS requests FROM keyed WHERE {where} GROUP BY 1
+      ORDER BY requests DESC, {key} LIMIT {k})"""
+
+
+_SECTION_SQL = {
+    "parse_counts": """SELECT 'parse_counts' AS section, 1 AS position, 'parsed_lines' AS item,
+       count(*) FILTER (WHERE ok) AS value FROM lines_checked
+UNION ALL SELECT 'parse_counts', 2, 'unparsed_lines', count(*) FILTER (WHERE NOT ok) FROM lines_checked""",
+    "content_size_stats": """SELECT 'content_size_stats' AS section, 1 AS position, 'avg_size' AS item,
+       CAST(sum(CAST(content_size AS HUGEINT)) // nullif(count(*), 0) AS BIGINT) AS value FROM keyed
+UNION ALL SELECT 'content_size_stats', 2, 'min_size', min(content_size) FROM keyed
+UNION ALL SELECT 'content_size_stats', 3, 'max_size', max(content_size) FROM keyed""",
+    "response_code_counts": """SELECT 'response_code_counts' AS section,
+       CAST(row_number() OVER (ORDER BY response_code) AS INTEGER) AS position,
+       CAST(response_code AS VARCHAR) AS item, requests AS value
+FROM (SELECT response_code, count(*) AS requests FROM keyed GROUP BY 1)""",
+    "top_hosts": _top_section_sql("top_hosts", "host", "TRUE"),
+    "top_endpoints": _top_section_sql("top_endpoints", "endpoint", "TRUE"),
+    "top_error_endpoints": _top_section_sql("top_error_endpoints", "endpoint", "response_code <> 200"),
+    "daily_unique_hosts": """SELECT 'daily_unique_hosts' AS section,
+       CAST(row_number() OVER (ORDER BY log_date) AS INTEGER) AS position, log_date AS item, n AS value
+FROM (SELECT log_date, count(DISTINCT host) AS n FROM keyed GROUP BY 1)""",
+    "daily_avg_requests_per_host": """SELECT 'daily_avg_requests_per_host' AS section,
+       CAST(row_number() OVER (ORDER BY log_date) AS INTEGER) AS position, log_date AS item, n AS value
+FROM (SELECT log_date, CAST(count(*) // count(DISTINCT host) AS BIGINT) AS n FROM keyed GROUP BY 1)""",
+    "not_found_count": """SELECT 'not_found_count' AS section, 1 AS position, 'requests' AS item,
+       count(*) FILTER (WHERE response_code = 404) AS value FROM keyed""",
+    "top_not_found_endpoints": _top_section_sql("top_not_found_endpoints", "endpoint", "response_code = 404"),
+    "top_not_found_hosts": _top_section_sql("top_not_found_hosts", "host", "response_code = 404"),
+    "top_not_found_days": _top_section_sql("top_not_found_days", "log_date", "response_code = 404"),
+    "top_not_found_hours": _top_section_sql("top_not_found_hours", "log_hour", "response_code = 404"),
+}
+
+
+def _report_sql(parsed_sql: str, sections: list[str]) -> str:
+    body = "\nUNION ALL\n".join(f"SELECT * FROM ({_SECTION_SQL[s]})" for s in sections)
+    return f"{parsed_sql}\nSELECT section, CAST(position AS INTEGER) AS position, item, CAST(value AS BIGINT) AS value FROM (\n{body}\n)"
+
+
+LOG_REPORT_SQL = _report_sql(ACCESS_PARSED_SQL, LOG_REPORT_SECTIONS)
+NOT_FOUND_REPORT_SQL = _report_sql(ACCESS_PARSED_SQL, NOT_FOUND_SECTIONS)
+LOG_REPORT_COMBINED_SQL = _report_sql(PROXY_PARSED_SQL, LOG_REPORT_SECTIONS)
