@@ -118,3 +118,7 @@ cells AS (
 level AS (SELECT avg(not_found) AS mean, stddev_pop(not_found) AS stddev FROM cells)
 SELECT log_date, log_hour, not_found, mean, stddev FROM cells, level
 WHERE not_found > mean + 3 * stddev"""
+
+NOT_FOUND_ALERTS_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT endpoint, log_date, log_hour, count(*) AS requests FROM keyed WHERE response_code = 404
+GROUP BY 1, 2, 3 HAVING count(*) >= 5"""

@@ -1,11 +1,12 @@
 """The traffic report: every section of the analysis as one long table.
 
-The report is a single job over the raw lines. One ``GROUPING SETS``
-aggregation computes every count the thirteen sections need - totals, sizes,
-per status, per host, per endpoint, per (day, host), per day and per hour -
-in one scan and one shuffle, parsing each line once. Every section reads that
-same aggregate, and Spark reuses its exchange across the union, so the scan
-runs once however many sections there are.
+One ``GROUPING SETS`` aggregation computes every count the thirteen sections
+need - totals, sizes, per status, per host, per endpoint, per (day, host),
+per day and per hour - in one scan and one shuffle, parsing each line once.
+That aggregate is written once as a reliable checkpoint in the shared folder
+and every section is cut from it. (Without it, column pruning would give each
+section its own slightly different aggregate, and each would scan the lines
+again.) The aggregate holds one row per group, far fewer than the lines.
 
 Layout: ``section STRING, position INT, item STRING, value BIGINT``. A
 grouped section has one row per group, its key as a string in ``item``; a
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from loglens.functions.grammar import ACCESS_PARSED_SQL, PROXY_PARSED_SQL, matches_grammar, record_field_map
 from loglens.functions.keys import log_date, log_hour
 from loglens.operators.ingest import LineParser
+from loglens.plans.iterate import Checkpointer
 
 REPORT_DDL = "section STRING, position INT, item STRING, value BIGINT"
 
@@ -204,6 +206,7 @@ def log_report(lines: DataFrame, k: int = 10, parser: LineParser | None = None)
     """The thirteen-section traffic report over raw lines, parsed once with ``parser`` (CLF by default)."""
     _check_k(k)
     agg = _section_aggregates(_analysed_fields(lines, parser), list(_SETS))
+    agg = Checkpointer(lines.sparkSession).cut(agg, force=True)
     return _sections(agg, k, LOG_REPORT_SECTIONS)
 
 
@@ -212,6 +215,7 @@ def not_found_report(lines: DataFrame, k: int = 10, parser: LineParser | None =
     _check_k(k)
     fields = _analysed_fields(lines, parser).where(F.col("ok") & (F.col("response_code") == 404))
     agg = _section_aggregates(fields, ["all", "endpoint", "host", "day", "hour"])
+    agg = Checkpointer(lines.sparkSession).cut(agg, force=True)
     return _sections(agg, k, NOT_FOUND_SECTIONS)
 
 
