@@ -8,7 +8,7 @@ the executors.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -73,12 +73,15 @@ def _assembled(features: list[str]) -> list:
     ]
 
 
-def bot_host_classifier(logs: DataFrame, host_labels: DataFrame, min_requests: int = 1) -> DataFrame:
+def bot_host_classifier(
+    logs: DataFrame, host_labels: DataFrame, min_requests: int = 5, seed: int = 7
+) -> DataFrame:
     """Bot probability in [0, 1] for every host, learned from the current labels.
 
     Training rows are log hosts whose normalised name has a current label and
-    at least ``min_requests`` parsed requests; the model is a standardised
-    logistic regression on ``host_features``, which never look at the name.
+    at least ``min_requests`` parsed requests; the model is a random forest
+    on ``host_features``, which never look at the name. Training data is one
+    row per labelled host, so it stays small however large the logs grow.
     """
     feats = host_features(logs).withColumn("norm_host", normalized_host("host"))
     current = current_host_labels(host_labels).select(
@@ -86,7 +89,7 @@ def bot_host_classifier(logs: DataFrame, host_labels: DataFrame, min_requests: i
     )
     train = feats.join(current, "norm_host").where(F.col("requests") >= min_requests)
     model = Pipeline(
-        stages=_assembled(FEATURES) + [LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0)]
+        stages=_assembled(FEATURES) + [RandomForestClassifier(numTrees=100, maxDepth=5, seed=seed)]
     ).fit(train)
     scored = model.transform(feats)
     return scored.select("host", vector_to_array(F.col("probability"))[1].alias("bot_probability"))
