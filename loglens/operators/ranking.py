@@ -49,34 +49,18 @@ def rank_counts(counts: DataFrame, key: str, k: int, measure: str = "requests")
 
 
 def top_k_per_group(
-    counts: DataFrame,
-    group: str,
-    key: str,
-    k: int,
-    measure: str = "requests",
-    rank_name: str = "rank",
-    fan_out: int = 64,
+    counts: DataFrame, group: str, key: str, k: int, measure: str = "requests", rank_name: str = "rank"
 ) -> DataFrame:
-    """Ranks 1..k of ``key`` within each ``group`` of an aggregated table.
-
-    A plain window partitioned by ``group`` would sort a whole group in one
-    task, and one day may hold most of the keys. Ranking therefore runs in two
-    exact steps: first within (group, hash of key mod ``fan_out``) slices,
-    keeping each slice's k best, then over the at most k x ``fan_out``
-    survivors of each group. The k best of a group are always among the k
-    best of their own slice, so the result equals a single-window ranking.
+    """Ranks 1..k of ``key`` within each ``group`` of an aggregated table, ties by key.
+
+    Spark plans ``row_number() <= k`` over a window as a group limit applied
+    twice: each map partition keeps only its k best rows per group before the
+    shuffle, and the final window sorts just those. So a group that holds
+    most of the keys still reaches one task as at most k rows per partition.
     """
     _check_k(k)
-    order = [F.col(measure).desc(), F.col(key).asc()]
-    sliced = counts.withColumn("_slice", F.pmod(F.xxhash64(key), F.lit(fan_out)))
-    in_slice = Window.partitionBy(group, "_slice").orderBy(*order)
-    survivors = sliced.withColumn("_r", F.row_number().over(in_slice)).where(F.col("_r") <= k)
-    in_group = Window.partitionBy(group).orderBy(*order)
-    return (
-        survivors.withColumn(rank_name, F.row_number().over(in_group).cast("int"))
-        .where(F.col(rank_name) <= k)
-        .drop("_slice", "_r")
-    )
+    in_group = Window.partitionBy(group).orderBy(F.col(measure).desc(), F.col(key).asc())
+    return counts.withColumn(rank_name, F.row_number().over(in_group).cast("int")).where(F.col(rank_name) <= k)
 
 
 def top_hosts(logs: DataFrame, k: int = 10) -> DataFrame:
