@@ -1,8 +1,9 @@
 """The traffic report: every section of the analysis as one long table.
 
 One ``GROUPING SETS`` aggregation computes every count the thirteen sections
-need - totals, sizes, per status, per host, per endpoint, per (day, host),
-per day and per hour - in one scan and one shuffle, parsing each line once.
+need - per status (which also gives the totals and sizes), per endpoint, per
+(day, host) and per (day, hour) - in one scan and one shuffle, parsing each
+line once.
 That aggregate is written once as a reliable checkpoint in the shared folder
 and every section is cut from it. (Without it, column pruning would give each
 section its own slightly different aggregate, and each would scan the lines
@@ -45,15 +46,15 @@ LOG_REPORT_SECTIONS = [
 NOT_FOUND_SECTIONS = LOG_REPORT_SECTIONS[8:]
 
 # Grouping sets and the grouping_id() each one gets (bit set = column rolled up).
+# Four sets carry everything: totals are sums over the status-code set (whose
+# NULL group holds the lines that do not parse), per-host counts are sums over
+# (day, host), and per-day and per-hour counts are sums over (day, hour).
 _KEYS = ["response_code", "host", "endpoint", "log_date", "log_hour"]
 _SETS = {
-    "all": [],
     "code": ["response_code"],
-    "host": ["host"],
     "endpoint": ["endpoint"],
     "day_host": ["log_date", "host"],
-    "day": ["log_date"],
-    "hour": ["log_hour"],
+    "day_hour": ["log_date", "log_hour"],
 }
 
 
@@ -118,19 +119,20 @@ def _rows(section: str, df: DataFrame, item: Column, value: Column, order: list[
     )
 
 
-def _ranked(section: str, agg: DataFrame, key: str, measure: str, k: int) -> DataFrame:
-    """The k groups of ``key``'s grouping set with the largest ``measure``, ties by key."""
+def _ranked(section: str, groups: DataFrame, key: str, measure: str, k: int) -> DataFrame:
+    """The k groups with the largest ``measure``, ties by key, from a table keyed by ``key``."""
     order = [F.col(measure).desc(), F.col(key).asc()]
-    top = agg.where((F.col("gid") == _gid(_SET_OF[key])) & (F.col(measure) > 0)).orderBy(*order).limit(k)
+    top = groups.where(F.col(measure) > 0).orderBy(*order).limit(k)
     return _rows(section, top, F.col(key), F.col(measure), order)
 
 
-_SET_OF = {
-    "host": _SETS["host"],
-    "endpoint": _SETS["endpoint"],
-    "log_date": _SETS["day"],
-    "log_hour": _SETS["hour"],
-}
+def _rolled_up(agg: DataFrame, set_name: str, key: str) -> DataFrame:
+    """Counts per ``key`` summed over one grouping set (a few rows per key)."""
+    return (
+        agg.where((F.col("gid") == _gid(_SETS[set_name])) & (F.col("lines") > 0) & F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(*[F.sum(c).alias(c) for c in ("parsed", "errors", "not_found")])
+    )
 
 
 def _one_row(section: str, row: DataFrame, columns: list[tuple[str, Column]]) -> DataFrame:
@@ -153,15 +155,29 @@ def _one_row(section: str, row: DataFrame, columns: list[tuple[str, Column]]) ->
 
 
 def _sections(agg: DataFrame, k: int, names: list[str]) -> DataFrame:
-    totals = agg.where(F.col("gid") == _gid(_SETS["all"]))
+    codes_all = agg.where(F.col("gid") == _gid(_SETS["code"]))
+    totals = codes_all.agg(
+        F.sum("lines").alias("lines"),
+        F.sum("parsed").alias("parsed"),
+        F.sum("not_found").alias("not_found"),
+        F.sum("size_sum").alias("size_sum"),
+        F.min("size_min").alias("size_min"),
+        F.max("size_max").alias("size_max"),
+    )
+    codes = codes_all.where(F.col("parsed") > 0)
     day_host = agg.where((F.col("gid") == _gid(_SETS["day_host"])) & (F.col("parsed") > 0))
     daily = day_host.groupBy("log_date").agg(
         F.count(F.lit(1)).alias("unique_hosts"), F.expr("sum(parsed) div count(1)").alias("avg_requests")
     )
-    codes = agg.where((F.col("gid") == _gid(_SETS["code"])) & (F.col("parsed") > 0))
+    per_host = _rolled_up(agg, "day_host", "host")
+    per_endpoint = agg.where((F.col("gid") == _gid(_SETS["endpoint"])) & (F.col("parsed") > 0))
+    per_day = _rolled_up(agg, "day_hour", "log_date")
+    per_hour = _rolled_up(agg, "day_hour", "log_hour")
     build = {
         "parse_counts": lambda: _one_row(
-            "parse_counts", totals, [("parsed_lines", F.col("parsed")), ("unparsed_lines", F.col("lines") - F.col("parsed"))]
+            "parse_counts",
+            totals,
+            [("parsed_lines", F.coalesce("parsed", F.lit(0))), ("unparsed_lines", F.coalesce(F.col("lines") - F.col("parsed"), F.lit(0)))],
         ),
         "content_size_stats": lambda: _one_row(
             "content_size_stats",
@@ -175,20 +191,22 @@ def _sections(agg: DataFrame, k: int, names: list[str]) -> DataFrame:
         "response_code_counts": lambda: _rows(
             "response_code_counts", codes, F.col("response_code"), F.col("parsed"), [F.col("response_code")]
         ),
-        "top_hosts": lambda: _ranked("top_hosts", agg, "host", "parsed", k),
-        "top_endpoints": lambda: _ranked("top_endpoints", agg, "endpoint", "parsed", k),
-        "top_error_endpoints": lambda: _ranked("top_error_endpoints", agg, "endpoint", "errors", k),
+        "top_hosts": lambda: _ranked("top_hosts", per_host, "host", "parsed", k),
+        "top_endpoints": lambda: _ranked("top_endpoints", per_endpoint, "endpoint", "parsed", k),
+        "top_error_endpoints": lambda: _ranked("top_error_endpoints", per_endpoint, "endpoint", "errors", k),
         "daily_unique_hosts": lambda: _rows(
             "daily_unique_hosts", daily, F.col("log_date"), F.col("unique_hosts"), [F.col("log_date")]
         ),
         "daily_avg_requests_per_host": lambda: _rows(
             "daily_avg_requests_per_host", daily, F.col("log_date"), F.col("avg_requests"), [F.col("log_date")]
         ),
-        "not_found_count": lambda: _one_row("not_found_count", totals, [("requests", F.col("not_found"))]),
-        "top_not_found_endpoints": lambda: _ranked("top_not_found_endpoints", agg, "endpoint", "not_found", k),
-        "top_not_found_hosts": lambda: _ranked("top_not_found_hosts", agg, "host", "not_found", k),
-        "top_not_found_days": lambda: _ranked("top_not_found_days", agg, "log_date", "not_found", k),
-        "top_not_found_hours": lambda: _ranked("top_not_found_hours", agg, "log_hour", "not_found", k),
+        "not_found_count": lambda: _one_row(
+            "not_found_count", totals, [("requests", F.coalesce("not_found", F.lit(0)))]
+        ),
+        "top_not_found_endpoints": lambda: _ranked("top_not_found_endpoints", per_endpoint, "endpoint", "not_found", k),
+        "top_not_found_hosts": lambda: _ranked("top_not_found_hosts", per_host, "host", "not_found", k),
+        "top_not_found_days": lambda: _ranked("top_not_found_days", per_day, "log_date", "not_found", k),
+        "top_not_found_hours": lambda: _ranked("top_not_found_hours", per_hour, "log_hour", "not_found", k),
     }
     parts = [build[name]() for name in names]
     out = parts[0]
@@ -214,7 +232,7 @@ def not_found_report(lines: DataFrame, k: int = 10, parser: LineParser | None =
     """The 404 total and the top 404 endpoints, hosts, days and hours, over one shared aggregate."""
     _check_k(k)
     fields = _analysed_fields(lines, parser).where(F.col("ok") & (F.col("response_code") == 404))
-    agg = _section_aggregates(fields, ["all", "endpoint", "host", "day", "hour"])
+    agg = _section_aggregates(fields, ["code", "endpoint", "day_host", "day_hour"])
     agg = Checkpointer(lines.sparkSession).cut(agg, force=True)
     return _sections(agg, k, NOT_FOUND_SECTIONS)
 
