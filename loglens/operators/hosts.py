@@ -162,15 +162,16 @@ real AS (
     AND second BETWEEN 0 AND 59 AND year >= 1
     AND day BETWEEN 1 AND day(last_day(make_date(year, month, 1)))
 ),
+per_second AS (SELECT host, ts, count(*) AS n FROM real GROUP BY host, ts),
 gaps AS (
-  SELECT host, ts,
+  SELECT host, ts, n,
          CASE WHEN lag(ts) OVER w IS NULL OR epoch(ts) - epoch(lag(ts) OVER w) > 1800 THEN 1 ELSE 0 END AS brk
-  FROM real WINDOW w AS (PARTITION BY host ORDER BY ts)
+  FROM per_second WINDOW w AS (PARTITION BY host ORDER BY ts)
 ),
 numbered AS (
-  SELECT host, ts, sum(brk) OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM gaps
+  SELECT host, ts, n, sum(brk) OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM gaps
 )
-SELECT host, min(ts)::TIMESTAMP AS session_start, max(ts)::TIMESTAMP AS session_end, count(*) AS requests
+SELECT host, min(ts)::TIMESTAMP AS session_start, max(ts)::TIMESTAMP AS session_end, sum(n)::BIGINT AS requests
 FROM numbered GROUP BY host, sid"""
 
 HOST_USER_COMPONENTS_SQL = f"""{ACCESS_PARSED_SQL},
