@@ -42,6 +42,16 @@ def _balanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def touched_days(records: DataFrame) -> list[str]:
+    """The distinct ``log_date`` values of a batch of records.
+
+    A batch covers a handful of days, so the list is short; filtering a
+    table on it with ``isin`` lets Spark prune to those partitions before
+    reading, which a join alone would not do.
+    """
+    return [r[0] for r in records.select("log_date").distinct().collect()]
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: str, mode: str = "append") -> None:
     """Write ``df`` as Parquet partitioned by one column, with balanced files."""
     _balanced(df, partition_by).write.mode(mode).partitionBy(partition_by).parquet(path)
@@ -121,7 +131,8 @@ def ingest_next_batches(
     after the recorded progress. Its lines are reduced to one row per
     (file, line_no) with the earliest landed_at, parsed, and anti-joined
     against the target on (log_date, file, line_no), so redelivered files and
-    doubled lines add nothing and the join reads only the batch's days. Rows
+    doubled lines add nothing; the target is read only in the batch's days
+    (partition pruning). Rows
     are appended; progress is recorded durably afterwards. A run stopped
     between the append and the progress record redoes the batch on restart,
     and the anti-join makes that a no-op, so lines are neither lost nor
@@ -148,7 +159,12 @@ def ingest_next_batches(
             F.min("landed_at").alias("landed_at"), F.any_value("value").alias("value")
         )
         records = with_time_keys(parse_access_log(first_copies, keep=PROVENANCE))
-        seen = _existing(spark, target, INGEST_DDL).select("log_date", "file", "line_no")
+        days = touched_days(records)
+        seen = (
+            _existing(spark, target, INGEST_DDL)
+            .where(F.col("log_date").isin(days))
+            .select("log_date", "file", "line_no")
+        )
         fresh = records.join(seen, ["log_date", "file", "line_no"], "left_anti").select(*INGEST_COLUMNS)
         write_partitioned(fresh, target, "log_date", mode="append")
         spark.createDataFrame([(batch_no + 1, hi)], PROGRESS_SCHEMA).write.mode("append").parquet(progress)
@@ -237,10 +253,8 @@ def upsert_parsed_requests(landed: DataFrame, target: str, deliveries_per_batch:
         incoming = with_time_keys(
             parse_access_log(summary, keep=["file", "line_no", "first_landed_at", "last_landed_at", "deliveries"])
         ).select(*UPSERT_COLUMNS, "log_date")
-        current = _existing(spark, target, UPSERT_DDL).select(
-            *UPSERT_COLUMNS, "log_date"
-        )
-        touched = current.join(incoming.select("log_date").distinct(), "log_date", "left_semi")
+        current = _existing(spark, target, UPSERT_DDL).select(*UPSERT_COLUMNS, "log_date")
+        touched = current.where(F.col("log_date").isin(touched_days(incoming)))
         old = touched.alias("o")
         new = incoming.alias("n")
         merged = old.join(new, ["log_date", "file", "line_no"], "full_outer").select(
@@ -276,7 +290,6 @@ def daily_summary_upsert(
         batch = landed.where(F.col("landed_at") <= F.lit(after))
         if before is not None:
             batch = batch.where(F.col("landed_at") > F.lit(before))
-        days = with_time_keys(parse_access_log(batch)).select("log_date").distinct()
-        store = read_ingested(spark, lines_store)
-        touched = store.join(days, "log_date", "left_semi")
+        days = touched_days(with_time_keys(parse_access_log(batch)))
+        touched = read_ingested(spark, lines_store).where(F.col("log_date").isin(days))
         _replace_partitions(spark, daily_traffic_summary(touched), summary, "log_date")
