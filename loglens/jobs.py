@@ -192,6 +192,10 @@ def run_status_counts_by_server(spark, tables_dir):
     return traffic.status_counts_by_server(access_records(spark, tables_dir, keep=["file"]))
 
 
+def run_bytes_by_server_day(spark, tables_dir):
+    return traffic.bytes_by_server_day(access_records(spark, tables_dir, keep=["file"]))
+
+
 def run_method_counts(spark, tables_dir):
     return traffic.method_counts(access_records(spark, tables_dir))
 
@@ -363,6 +367,10 @@ def run_referer_endpoint_edges(spark, tables_dir):
     return combined.referer_endpoint_edges(proxy_records(spark, tables_dir))
 
 
+def run_not_found_referers(spark, tables_dir):
+    return combined.not_found_referers(proxy_records(spark, tables_dir))
+
+
 def run_endpoint_link_rank(spark, tables_dir):
     return graph.link_rank(combined.referer_endpoint_edges(proxy_records(spark, tables_dir)))
 

@@ -65,6 +65,16 @@ def status_counts_by_server(logs: DataFrame) -> DataFrame:
     return logs.groupBy(file_server().alias("server"), "response_code").agg(_count().alias("requests"))
 
 
+def bytes_by_server_day(logs: DataFrame) -> DataFrame:
+    """Exact bytes served and requests per web server and day, for capacity planning.
+
+    Needs the ``file`` provenance column; sizes logged as '-' count as 0.
+    """
+    return logs.groupBy(file_server().alias("server"), log_date().alias("log_date")).agg(
+        F.sum(F.col("content_size").cast("decimal(38,0)")).alias("bytes"), _count().alias("requests")
+    )
+
+
 def method_counts(logs: DataFrame) -> DataFrame:
     """Requests per method token exactly as written."""
     return logs.groupBy("method").agg(_count().alias("requests"))
@@ -185,3 +195,8 @@ SELECT log_date, count(*) AS requests, count(DISTINCT host) AS unique_hosts,
        count(*) FILTER (WHERE response_code = 404) AS not_found,
        CAST(sum(CAST(content_size AS HUGEINT)) AS DECIMAL(38,0)) AS bytes
 FROM first_copy GROUP BY log_date"""
+
+BYTES_BY_SERVER_DAY_SQL = f"""{ACCESS_PARSED_SQL}
+SELECT regexp_extract(file, '/logs/([^/]+)', 1) AS server, log_date,
+       CAST(sum(CAST(content_size AS HUGEINT)) AS DECIMAL(38,0)) AS bytes, count(*) AS requests
+FROM keyed GROUP BY 1, 2"""
