@@ -18,6 +18,11 @@ def link_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     out-normalised edges with the ranks and one aggregation by target. Every
     round's ranks are checkpointed to the shared folder next to the previous
     ones, so lineage never grows and the convergence test is one aggregate.
+
+    The edges are checkpointed hash-partitioned by source and the ranks by
+    node, into the same number of partitions, and checkpoints keep that
+    partitioning: the edge-rank join then moves no data, and a round shuffles
+    only the per-target contributions, which combine map-side.
     """
     spark = edges.sparkSession
     e = edges.select(
@@ -28,8 +33,10 @@ def link_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
     ckpt = Checkpointer(spark)
-    norm = ckpt.cut(norm, force=True)
-    nodes = ckpt.cut(nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")), force=True)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    norm = ckpt.cut(norm.repartition(parts, "src"), force=True)
+    nodes = nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+    nodes = ckpt.cut(nodes.repartition(parts, "node"), force=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "endpoint STRING, rank DOUBLE")

@@ -116,18 +116,22 @@ def host_user_components(logs: DataFrame) -> DataFrame:
     propagation: every user takes the smallest label among its hosts, every
     host the smallest label among its users, until no label changes. Each
     round is two joins and two aggregations over the deduplicated edges, so
-    a user shared by many hosts is combined map-side. Labels only shrink, so
-    the loop ends after at most (graph diameter + 1) rounds; each round's
-    labels are a reliable checkpoint, which cuts the lineage.
+    a user shared by many hosts is combined map-side. The edges are kept
+    twice, checkpointed by host and by user, so neither join moves them.
+    Labels only shrink, so the loop ends after at most (graph diameter + 1)
+    rounds; each round's labels are a reliable checkpoint, which cuts the
+    lineage.
     """
+    spark = logs.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = logs.where(F.col("user_id") != "-").select("host", "user_id").distinct()
-    labels = edges.select("host").distinct().withColumn("component", F.col("host"))
-    ckpt = Checkpointer(edges.sparkSession)
-    edges = ckpt.cut(edges)
-    labels = ckpt.cut(labels)
+    ckpt = Checkpointer(spark)
+    by_host = ckpt.cut(edges.repartition(parts, "host"))
+    by_user = ckpt.cut(edges.repartition(parts, "user_id"))
+    labels = ckpt.cut(by_host.select("host").distinct().withColumn("component", F.col("host")).repartition(parts, "host"))
     while True:
-        user_label = edges.join(labels, "host").groupBy("user_id").agg(F.min("component").alias("ulabel"))
-        new_labels = edges.join(user_label, "user_id").groupBy("host").agg(F.min("ulabel").alias("component"))
+        user_label = by_host.join(labels, "host").groupBy("user_id").agg(F.min("component").alias("ulabel"))
+        new_labels = by_user.join(user_label, "user_id").groupBy("host").agg(F.min("ulabel").alias("component"))
         new_labels = ckpt.cut(new_labels)
         changed = new_labels.join(labels.withColumnRenamed("component", "old"), "host").where(
             F.col("component") != F.col("old")

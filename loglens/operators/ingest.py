@@ -19,7 +19,6 @@ from loglens.functions.grammar import (
     PROXY_PARSED_SQL,
     RECORD_COLUMNS,
     RECORD_COLUMNS_SQL,
-    clf_record,
     matches_grammar,
     record_fields,
 )
@@ -108,17 +107,11 @@ def dedup_lines(landed: DataFrame) -> DataFrame:
     )
 
 
-def clf_parser() -> LineParser:
-    """The built-in CLF grammar as a ``parse_with`` parser."""
-    return clf_record
-
-
 __all__ = [
     "RECORD_COLUMNS",
     "PROVENANCE",
     "LineParser",
     "accepted",
-    "clf_parser",
     "dedup_lines",
     "parse_access_log",
     "parse_counts",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Schema of a landed-lines table: one row per line of a delivered log file.
@@ -81,7 +80,3 @@ def table_path(tables_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
-
-def with_value_sep(df: DataFrame) -> DataFrame:
-    """Rows of a text read with the line kept as written (identity; kept for symmetry with readers)."""
-    return df.select(F.col("value"))
