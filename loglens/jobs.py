@@ -325,6 +325,10 @@ def run_landing_delay_by_file(spark, tables_dir):
     return delivery.landing_delay_by_file(access_landed(spark, tables_dir))
 
 
+def run_repeat_delivery_files(spark, tables_dir):
+    return delivery.repeat_delivery_files(access_landed(spark, tables_dir))
+
+
 def run_late_line_counts(spark, tables_dir):
     return delivery.late_line_counts(access_records(spark, tables_dir, keep=["file"]))
 

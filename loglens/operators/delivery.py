@@ -31,6 +31,25 @@ def landing_delay_by_file(landed: DataFrame) -> DataFrame:
     )
 
 
+def repeat_delivery_files(landed: DataFrame) -> DataFrame:
+    """Files delivered more than once: how many deliveries, the first and last, and rows per copy.
+
+    A delivery is a distinct (file, landed_at). Rows are first counted per
+    delivery, so the per-file step sees one row per delivery.
+    """
+    per_delivery = landed.groupBy("file", "landed_at").agg(F.count(F.lit(1)).alias("lines"))
+    return (
+        per_delivery.groupBy("file")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("landed_at").alias("first_landed_at"),
+            F.max("landed_at").alias("last_landed_at"),
+            F.max("lines").alias("max_lines"),
+        )
+        .where(F.col("deliveries") > 1)
+    )
+
+
 def late_line_counts(records: DataFrame) -> DataFrame:
     """Per file with parsed rows: all of them, and those stamped before the file's own day.
 
@@ -58,3 +77,9 @@ FROM access_lines GROUP BY file, landed_at"""
 LATE_LINE_COUNTS_SQL = f"""{ACCESS_PARSED_SQL}
 SELECT file, count(*) AS parsed_lines, count(*) FILTER (WHERE log_date < {_FILE_DAY_SQL}) AS late_lines
 FROM keyed GROUP BY file"""
+
+REPEAT_DELIVERY_FILES_SQL = """
+WITH per_delivery AS (SELECT file, landed_at, count(*) AS lines FROM access_lines GROUP BY 1, 2)
+SELECT file, count(*) AS deliveries, min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       max(lines) AS max_lines
+FROM per_delivery GROUP BY file HAVING count(*) > 1"""
