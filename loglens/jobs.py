@@ -113,8 +113,8 @@ def run_incremental_ingest_restart(spark, tables_dir):
 
 
 def run_upsert_parsed_requests(spark, tables_dir):
-    target = scratch_path(spark, "upsert")
-    tables.upsert_parsed_requests(access_landed(spark, tables_dir), target, deliveries_per_batch=16)
+    target, progress = scratch_path(spark, "upsert"), scratch_path(spark, "upsert-progress")
+    tables.upsert_parsed_requests(access_landed(spark, tables_dir), target, progress, deliveries_per_batch=16)
     return tables.read_upserted(spark, target)
 
 
@@ -125,6 +125,7 @@ def run_daily_summary_upsert(spark, tables_dir):
         summary,
         scratch_path(spark, "summary-lines"),
         scratch_path(spark, "summary-progress"),
+        scratch_path(spark, "summary-merged"),
         deliveries_per_batch=16,
     )
     return tables.read_daily_summary(spark, summary)

@@ -167,7 +167,7 @@ def ingest_next_batches(
         )
         fresh = records.join(seen, ["log_date", "file", "line_no"], "left_anti").select(*INGEST_COLUMNS)
         write_partitioned(fresh, target, "log_date", mode="append")
-        spark.createDataFrame([(batch_no + 1, hi)], PROGRESS_SCHEMA).write.mode("append").parquet(progress)
+        _record_progress(spark, progress, batch_no + 1, hi)
         ran += 1
     return ran
 
@@ -227,7 +227,13 @@ def _delivery_batches(landed: DataFrame, deliveries_per_batch: int) -> list:
     return [r["hi"] for r in numbered.collect()]
 
 
-def upsert_parsed_requests(landed: DataFrame, target: str, deliveries_per_batch: int = 8) -> None:
+def _record_progress(spark: SparkSession, progress: str, batch_no: int, through) -> None:
+    spark.createDataFrame([(batch_no, through)], PROGRESS_SCHEMA).write.mode("append").parquet(progress)
+
+
+def upsert_parsed_requests(
+    landed: DataFrame, target: str, progress: str, deliveries_per_batch: int = 8
+) -> None:
     """Merge deliveries, in landed_at order, into a table keyed by (file, line_no).
 
     For each batch of deliveries the lines are summarised per (file,
@@ -236,10 +242,19 @@ def upsert_parsed_requests(landed: DataFrame, target: str, deliveries_per_batch:
     lines seen before get their first/last landed_at and delivery count
     updated, new lines are inserted. Only the touched ``log_date``
     partitions are rewritten.
+
+    The merge is idempotent: deliveries are applied in landed_at order, so a
+    target row whose last landed_at is not before the batch's copies already
+    holds them and is kept as it is. With the progress record, a stopped run
+    resumes after its last finished batch, and a batch redone after a stop
+    between its merge and its progress record changes nothing.
     """
     spark = landed.sparkSession
-    lo = None
-    for hi in _delivery_batches(landed, deliveries_per_batch):
+    done_batch, through = _committed_through(spark, progress)
+    lo = through
+    for batch_no, hi in enumerate(_delivery_batches(landed, deliveries_per_batch)):
+        if through is not None and hi <= through:
+            continue
         window = landed.where(F.col("landed_at") <= F.lit(hi))
         if lo is not None:
             window = window.where(F.col("landed_at") > F.lit(lo))
@@ -257,20 +272,34 @@ def upsert_parsed_requests(landed: DataFrame, target: str, deliveries_per_batch:
         touched = current.where(F.col("log_date").isin(touched_days(incoming)))
         old = touched.alias("o")
         new = incoming.alias("n")
+        applied = F.col("o.last_landed_at") >= F.col("n.first_landed_at")
+        fresh = F.col("n.file").isNotNull() & (F.col("o.file").isNull() | ~applied)
+
+        def pick(c: str, merged):
+            return F.when(fresh, merged).otherwise(F.col(f"o.{c}"))
+
         merged = old.join(new, ["log_date", "file", "line_no"], "full_outer").select(
             "file",
             "line_no",
-            F.least("o.first_landed_at", "n.first_landed_at").alias("first_landed_at"),
-            F.greatest("o.last_landed_at", "n.last_landed_at").alias("last_landed_at"),
-            (F.coalesce("o.deliveries", F.lit(0)) + F.coalesce("n.deliveries", F.lit(0))).cast("bigint").alias("deliveries"),
+            pick("first_landed_at", F.least("o.first_landed_at", "n.first_landed_at")).alias("first_landed_at"),
+            pick("last_landed_at", F.greatest("o.last_landed_at", "n.last_landed_at")).alias("last_landed_at"),
+            pick(
+                "deliveries", F.coalesce("o.deliveries", F.lit(0)) + F.coalesce("n.deliveries", F.lit(0))
+            ).cast("bigint").alias("deliveries"),
             *[F.coalesce(f"o.{c}", f"n.{c}").alias(c) for c in RECORD_COLUMNS],
             "log_date",
         )
         _replace_partitions(spark, merged, target, "log_date")
+        _record_progress(spark, progress, batch_no, hi)
 
 
 def daily_summary_upsert(
-    landed: DataFrame, summary: str, lines_store: str, progress: str, deliveries_per_batch: int = 8
+    landed: DataFrame,
+    summary: str,
+    lines_store: str,
+    progress: str,
+    summary_progress: str,
+    deliveries_per_batch: int = 8,
 ) -> None:
     """Keep a per-day summary (requests, unique hosts, 404s, bytes) up to date as deliveries land.
 
@@ -278,18 +307,23 @@ def daily_summary_upsert(
     per file line, so each line counts once however often it is delivered).
     The days that batch touched are then recomputed from the store - late
     lines update their own day - and merged into the summary by replacing
-    just those ``log_date`` partitions.
+    just those ``log_date`` partitions. The summary keeps its own progress
+    record, so after a stop between the two steps the next run first brings
+    the summary up to the ingested lines.
     """
     spark = landed.sparkSession
     while True:
-        before = _committed_through(spark, progress)[1]
         ran = ingest_next_batches(landed, lines_store, progress, deliveries_per_batch, max_batches=1)
-        if not ran:
-            break
-        after = _committed_through(spark, progress)[1]
-        batch = landed.where(F.col("landed_at") <= F.lit(after))
-        if before is not None:
-            batch = batch.where(F.col("landed_at") > F.lit(before))
+        batch_no, ingested = _committed_through(spark, progress)
+        summarized = _committed_through(spark, summary_progress)[1]
+        if ingested is None or (summarized is not None and summarized >= ingested):
+            if not ran:
+                break
+            continue
+        batch = landed.where(F.col("landed_at") <= F.lit(ingested))
+        if summarized is not None:
+            batch = batch.where(F.col("landed_at") > F.lit(summarized))
         days = touched_days(with_time_keys(parse_access_log(batch)))
         touched = read_ingested(spark, lines_store).where(F.col("log_date").isin(days))
         _replace_partitions(spark, daily_traffic_summary(touched), summary, "log_date")
+        _record_progress(spark, summary_progress, batch_no, ingested)

@@ -55,11 +55,35 @@ def test_upsert_ignores_batch_size(spark, small_tables):
     results = []
     for per_batch in (5, 50):
         target = scratch_path(spark, "t-upsert")
-        tables.upsert_parsed_requests(landed, target, deliveries_per_batch=per_batch)
+        tables.upsert_parsed_requests(landed, target, scratch_path(spark, "t-up-progress"), deliveries_per_batch=per_batch)
         results.append(_bag(tables.read_upserted(spark, target)))
     assert results[0] == results[1]
 
 
+def test_upsert_redone_after_a_lost_progress_record_changes_nothing(spark, small_tables):
+    landed = jobs.access_landed(spark, small_tables)
+    target = scratch_path(spark, "t-upsert")
+    tables.upsert_parsed_requests(landed, target, scratch_path(spark, "t-up-progress"), deliveries_per_batch=30)
+    once = _bag(tables.read_upserted(spark, target))
+    # A rerun that does not see the progress record merges every batch a second time.
+    tables.upsert_parsed_requests(landed, target, scratch_path(spark, "t-up-progress"), deliveries_per_batch=30)
+    assert _bag(tables.read_upserted(spark, target)) == once
+
+
+def test_daily_summary_catches_up_after_a_stop(spark, small_tables):
+    landed = jobs.access_landed(spark, small_tables)
+    summary, store = scratch_path(spark, "t-sum"), scratch_path(spark, "t-sum-lines")
+    progress, merged = scratch_path(spark, "t-sum-progress"), scratch_path(spark, "t-sum-merged")
+    # A stop right after the first ingest batch, before the summary saw it.
+    tables.ingest_next_batches(landed, store, progress, 20, max_batches=1)
+    tables.daily_summary_upsert(landed, summary, store, progress, merged, deliveries_per_batch=20)
+    full = scratch_path(spark, "t-sum-full")
+    tables.daily_summary_upsert(
+        landed, full, scratch_path(spark, "t-l"), scratch_path(spark, "t-p"), scratch_path(spark, "t-m"), 20
+    )
+    assert _bag(tables.read_daily_summary(spark, summary)) == _bag(tables.read_daily_summary(spark, full))
+
+
 def test_stream_dedup_and_ingest_across_restarts(spark):
     # Made-up deliveries: one file delivered twice, with one line doubled inside a delivery.
     line = 'h{n} - - [01/Jun/2026:10:00:0{n} -0400] "GET /{n} HTTP/1.0" 200 1'
