@@ -135,9 +135,8 @@ def daily_request_forecast(logs: DataFrame, horizon: int = 7) -> DataFrame:
         .groupBy(F.dayofweek("d").alias("dow"))
         .agg(F.coalesce(F.avg("ratio"), F.lit(1.0)).alias("factor"))
     )
-    last = daily.agg(F.max("d")).scalar()
-    future = daily.limit(1).select(
-        F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon))).alias("d")
+    future = daily.agg(F.max("d").alias("last")).select(
+        F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("d")
     )
     return (
         future.withColumn("x", F.datediff("d", origin).cast("double"))

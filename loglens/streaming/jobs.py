@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from loglens.functions.keys import calendar_stamp
+from loglens.functions.keys import calendar_stamp, file_day
 from loglens.operators.ingest import accepted, parse_access_log, parsed_requests, with_time_keys
 from loglens.plans.tables import INGEST_COLUMNS, INGEST_DDL
 from loglens.sources.lines import LANDED_LINES_SCHEMA
@@ -93,21 +93,23 @@ def stream_dedup_lines(
 
     Each micro-batch keeps its earliest copy of every line, then drops lines
     the sink already holds; the sink itself is the durable memory of what was
-    emitted. A batch is written to its own folder, replaced on retry, and the
-    check against the sink skips that folder, so a retried batch writes the
-    same rows again and nothing twice.
+    emitted. The sink is partitioned by the file's day and the batch id: a
+    line's file always has the same day, so the check reads only the days
+    the batch touches, and a retried batch replaces exactly its own
+    partitions (the check skips them), so nothing is written twice.
     """
     root = sink.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         firsts = batch.groupBy("file", "line_no").agg(
             F.min("landed_at").alias("landed_at"), F.min_by("value", "landed_at").alias("value")
-        )
+        ).withColumn("file_day", F.coalesce(file_day("file"), F.lit("none")))
+        days = [r[0] for r in firsts.select("file_day").distinct().collect()]
         try:
             emitted = (
-                spark.read.schema("file STRING, line_no BIGINT, batch_id BIGINT")
+                spark.read.schema(DEDUP_SINK_SCHEMA)
                 .parquet(root)
-                .where(F.col("batch_id") != batch_id)
+                .where(F.col("file_day").isin(days) & (F.col("batch_id") != batch_id))
                 .select("file", "line_no")
             )
             fresh = firsts.join(emitted, ["file", "line_no"], "left_anti")
@@ -115,16 +117,23 @@ def stream_dedup_lines(
             if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
                 raise
             fresh = firsts
-        fresh.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        (
+            fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_day", "batch_id")
+            .parquet(root)
+        )
 
     writer = landed_stream(spark, landing).writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now)
 
 
+DEDUP_SINK_SCHEMA = "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value STRING, file_day STRING, batch_id BIGINT"
+
+
 def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(
-        "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value STRING, batch_id BIGINT"
-    ).parquet(sink).select("file", "line_no", "landed_at", "value")
+    return spark.read.schema(DEDUP_SINK_SCHEMA).parquet(sink).select("file", "line_no", "landed_at", "value")
 
 
 def stream_hourly_requests(spark, landing, sink, checkpoint, available_now=True) -> StreamingQuery:
