@@ -1,8 +1,8 @@
 """Learned views of the traffic: bot scoring, host segments and a daily volume forecast.
 
 Host features are aggregates of a host's own requests, computed in one
-grouped pass; models are Spark ML estimators, so training and scoring run on
-the executors.
+grouped pass and checkpointed; models are Spark ML estimators, so training
+and scoring run on the executors.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.keys import log_date, normalized_host
 from loglens.operators.labels import current_host_labels
+from loglens.plans.iterate import Checkpointer
 
 FEATURES = [
     "log_requests",
@@ -66,6 +67,16 @@ def host_features(logs: DataFrame) -> DataFrame:
     )
 
 
+def _materialized(features: DataFrame) -> DataFrame:
+    """The per-host feature table written once as a checkpoint.
+
+    Fitting the scaler and the model and then scoring each read the features
+    again; from the checkpoint they read one small row per host instead of
+    re-parsing every log line each time.
+    """
+    return Checkpointer(features.sparkSession).cut(features, force=True)
+
+
 def _assembled(features: list[str]) -> list:
     return [
         VectorAssembler(inputCols=features, outputCol="raw_features", handleInvalid="keep"),
@@ -83,7 +94,7 @@ def bot_host_classifier(
     on ``host_features``, which never look at the name. Training data is one
     row per labelled host, so it stays small however large the logs grow.
     """
-    feats = host_features(logs).withColumn("norm_host", normalized_host("host"))
+    feats = _materialized(host_features(logs).withColumn("norm_host", normalized_host("host")))
     current = current_host_labels(host_labels).select(
         F.col("host").alias("norm_host"), (F.col("label") == "bot").cast("double").alias("label")
     )
@@ -97,7 +108,7 @@ def bot_host_classifier(
 
 def host_behavior_clusters(logs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Segments of hosts by behaviour (volume, hours, error share, endpoint spread) with k-means."""
-    feats = host_features(logs)
+    feats = _materialized(host_features(logs))
     model = Pipeline(stages=_assembled(FEATURES) + [KMeans(k=k, seed=seed, featuresCol="features")]).fit(feats)
     return model.transform(feats).select(
         "host",
