@@ -1,28 +1,37 @@
 """Shared storage for jobs: the cluster's checkpoint folder, lineage cuts and scratch tables.
 
 Iterative jobs (label propagation, link rank) and jobs that write tables need
-a folder every executor can reach. It is the one the cluster names in
-``spark.checkpoint.dir``; nothing here invents a machine-local folder.
+a folder every executor can reach. On a cluster it is the one named in
+``spark.checkpoint.dir``; only a local-mode session, whose one machine is the
+whole cluster, gets a temporary folder when it names none.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, from the SparkContext or ``spark.checkpoint.dir``."""
+    """The session's checkpoint folder, from the SparkContext or ``spark.checkpoint.dir``.
+
+    A session in local mode runs on one machine, so when it names no folder
+    a fresh temporary folder is the shared folder. On a cluster the setting
+    is required.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "this job needs a shared folder: set spark.checkpoint.dir to a location every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "this job needs a shared folder: set spark.checkpoint.dir to a location every executor can reach"
+            )
+        configured = tempfile.mkdtemp(prefix="loglens-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
