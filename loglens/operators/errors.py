@@ -71,13 +71,22 @@ def hourly_not_found_spikes(logs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     Cells are the (day, hour) pairs with any traffic, so hours without a 404
     pull the mean down as they should. The mean and deviation are scalar
     subqueries over the per-cell table, which has at most 24 rows per day.
+    Both come from exact integer sums (count, sum, sum of squares) divided
+    once, so they do not depend on how the cells are partitioned.
     """
     cells = logs.groupBy(log_date().alias("log_date"), log_hour().alias("log_hour")).agg(
         F.count_if(F.col("response_code") == 404).alias("not_found")
     )
-    level = cells.agg(
-        F.avg(F.col("not_found").cast("double")).alias("mean"),
-        F.stddev_pop(F.col("not_found").cast("double")).alias("stddev"),
+    x = F.col("not_found").cast("decimal(38,0)")
+    sums = cells.agg(
+        F.count(F.lit(1)).cast("decimal(38,0)").alias("n"), F.sum(x).alias("s1"), F.sum(x * x).alias("s2")
+    )
+    level = sums.select(
+        (F.col("s1").cast("double") / F.col("n").cast("double")).alias("mean"),
+        F.sqrt(
+            (F.col("n") * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
+            / (F.col("n") * F.col("n")).cast("double")
+        ).alias("stddev"),
     )
     mean = level.select("mean").scalar()
     stddev = level.select("stddev").scalar()
@@ -115,7 +124,16 @@ cells AS (
   SELECT log_date, log_hour, count(*) FILTER (WHERE response_code = 404) AS not_found
   FROM keyed GROUP BY log_date, log_hour
 ),
-level AS (SELECT avg(not_found) AS mean, stddev_pop(not_found) AS stddev FROM cells)
+sums AS (
+  SELECT CAST(count(*) AS HUGEINT) AS n, CAST(sum(not_found) AS HUGEINT) AS s1,
+         CAST(sum(CAST(not_found AS HUGEINT) * not_found) AS HUGEINT) AS s2
+  FROM cells
+),
+level AS (
+  SELECT CAST(s1 AS DOUBLE) / CAST(n AS DOUBLE) AS mean,
+         sqrt(CAST(n * s2 - s1 * s1 AS DOUBLE) / CAST(n * n AS DOUBLE)) AS stddev
+  FROM sums
+)
 SELECT log_date, log_hour, not_found, mean, stddev FROM cells, level
 WHERE not_found > mean + 3 * stddev"""
 
