@@ -223,7 +223,6 @@ FILE_COUNTS_SCHEMA = "file STRING, lines BIGINT, parsed_lines BIGINT, unparsed_l
 
 SESSION_STATE_SCHEMA = "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, counts ARRAY<BIGINT>"
 SESSION_OUTPUT_SCHEMA = "host STRING, session_start_s BIGINT, session_end_s BIGINT, requests BIGINT"
-SESSIONS_SCHEMA = "host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, requests BIGINT"
 
 
 def _session_merger(gap: int):
@@ -263,10 +262,12 @@ def _session_merger(gap: int):
 def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 1800, available_now=True):
     """Sessions per host with a ``gap_seconds`` inactivity gap, kept as per-host state.
 
-    Requests are first reduced within the micro-batch to (host, second)
-    counts; the stateful step merges them with the host's stored sessions and
-    emits the host's full session list, which replaces the previous one in
-    the change-log sink (``read_session_sink``).
+    Each request enters the stateful step as its epoch second; the step
+    merges a host's new requests with its stored sessions and emits the
+    host's full session list, which replaces the previous one in the
+    change-log sink (``read_session_sink``). A late request that falls
+    between or next to stored sessions joins or extends them, as the batch
+    rule says.
     """
     secs = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
     rows = (
