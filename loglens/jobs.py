@@ -307,6 +307,10 @@ def run_bot_traffic_share(spark, tables_dir):
     return labels.bot_traffic_share(access_records(spark, tables_dir), host_labels(spark, tables_dir))
 
 
+def run_bot_share_by_hour(spark, tables_dir):
+    return labels.bot_share_by_hour(access_records(spark, tables_dir), host_labels(spark, tables_dir))
+
+
 def run_bot_host_classifier(spark, tables_dir):
     return models.bot_host_classifier(access_records(spark, tables_dir), host_labels(spark, tables_dir))
 

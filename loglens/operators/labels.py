@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import log_date, normalized_host
+from loglens.functions.keys import log_date, log_hour, normalized_host
 
 
 def current_host_labels(host_labels: DataFrame) -> DataFrame:
@@ -44,6 +44,27 @@ def bot_traffic_share(logs: DataFrame, host_labels: DataFrame) -> DataFrame:
     )
 
 
+def bot_share_by_hour(logs: DataFrame, host_labels: DataFrame) -> DataFrame:
+    """Per (day, hour): requests, those from hosts currently labelled 'bot', and their share.
+
+    Requests are reduced to (day, hour, normalised host) counts before the
+    join with the label table, so the join sees one row per host and hour.
+    """
+    per_host_hour = logs.groupBy(
+        log_date().alias("log_date"), log_hour().alias("log_hour"), normalized_host("host").alias("host")
+    ).agg(F.count(F.lit(1)).alias("requests"))
+    bots = current_host_labels(host_labels).where(F.col("label") == "bot").select("host", F.lit(True).alias("bot"))
+    return (
+        per_host_hour.join(bots, "host", "left")
+        .groupBy("log_date", "log_hour")
+        .agg(
+            F.sum("requests").cast("bigint").alias("requests"),
+            F.coalesce(F.sum(F.when(F.col("bot"), F.col("requests"))), F.lit(0)).cast("bigint").alias("bot_requests"),
+        )
+        .withColumn("bot_share", F.col("bot_requests").cast("double") / F.col("requests").cast("double"))
+    )
+
+
 # Reference SQL (DuckDB), over the tables registered under their own names.
 _NORMALIZED_SQL = (
     "translate(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
@@ -66,3 +87,13 @@ BOT_TRAFFIC_SHARE_SQL = f"""{ACCESS_PARSED_SQL},
 SELECT k.log_date, coalesce(c.label, 'unknown') AS label, count(*) AS requests
 FROM keyed k LEFT JOIN current_labels c ON c.host = {_NORMALIZED_SQL.format(c="k.host")}
 GROUP BY 1, 2"""
+
+BOT_SHARE_BY_HOUR_SQL = f"""{ACCESS_PARSED_SQL},
+{_CURRENT_LABELS_CTE},
+joined AS (
+  SELECT k.log_date, k.log_hour, coalesce(c.label = 'bot', false) AS bot
+  FROM keyed k LEFT JOIN current_labels c ON c.host = {_NORMALIZED_SQL.format(c="k.host")}
+)
+SELECT log_date, log_hour, count(*) AS requests, count(*) FILTER (WHERE bot) AS bot_requests,
+       CAST(count(*) FILTER (WHERE bot) AS DOUBLE) / count(*) AS bot_share
+FROM joined GROUP BY 1, 2"""
