@@ -93,17 +93,22 @@ def bot_host_classifier(
     at least ``min_requests`` parsed requests; the model is a random forest
     on ``host_features``, which never look at the name. Training data is one
     row per labelled host, so it stays small however large the logs grow.
+    Without any labelled host every host gets 0.5.
     """
     feats = _materialized(host_features(logs).withColumn("norm_host", normalized_host("host")))
     current = current_host_labels(host_labels).select(
         F.col("host").alias("norm_host"), (F.col("label") == "bot").cast("double").alias("label")
     )
     train = feats.join(current, "norm_host").where(F.col("requests") >= min_requests)
+    if train.isEmpty():
+        return feats.select("host", F.lit(0.5).alias("bot_probability"))
     model = Pipeline(
         stages=_assembled(FEATURES) + [RandomForestClassifier(numTrees=100, maxDepth=5, seed=seed)]
     ).fit(train)
     scored = model.transform(feats)
-    return scored.select("host", vector_to_array(F.col("probability"))[1].alias("bot_probability"))
+    # With only 'human' labels the model knows one class, so the bot column may be missing.
+    bot = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
+    return scored.select("host", bot.alias("bot_probability"))
 
 
 def host_behavior_clusters(logs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

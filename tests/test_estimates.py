@@ -181,3 +181,18 @@ def test_top_k_per_group_matches_sorting(spark):
         best = sorted([r for r in rows if r[0] == d], key=lambda r: (-r[2], r[1]))[:3]
         expected += [(d, i + 1, r[1], r[2]) for i, r in enumerate(best)]
     assert got == sorted(expected)
+
+
+def test_bot_classifier_with_one_class_or_no_labels(spark, logs):
+    # Made-up label histories: only humans, then none that match the logs.
+    hosts_seen = [r.host for r in logs.select("host").distinct().limit(5).collect()]
+    at = datetime(2026, 6, 1)
+    humans = spark.createDataFrame(
+        [(h, "human", at, "rules") for h in hosts_seen], "host STRING, label STRING, labeled_at TIMESTAMP_NTZ, labeler STRING"
+    )
+    scores = models.bot_host_classifier(logs, humans)
+    assert scores.where(~F.col("bot_probability").between(0, 1)).count() == 0
+    nobody = spark.createDataFrame(
+        [("nobody.example", "bot", at, "rules")], "host STRING, label STRING, labeled_at TIMESTAMP_NTZ, labeler STRING"
+    )
+    assert {r.bot_probability for r in models.bot_host_classifier(logs, nobody).collect()} == {0.5}
