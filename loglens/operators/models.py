@@ -114,6 +114,8 @@ def bot_host_classifier(
 def host_behavior_clusters(logs: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Segments of hosts by behaviour (volume, hours, error share, endpoint spread) with k-means."""
     feats = _materialized(host_features(logs))
+    if feats.isEmpty():
+        return feats.select("host", F.lit(0).alias("segment"), "requests", "endpoint_spread", "error_share", "night_share")
     model = Pipeline(stages=_assembled(FEATURES) + [KMeans(k=k, seed=seed, featuresCol="features")]).fit(feats)
     return model.transform(feats).select(
         "host",

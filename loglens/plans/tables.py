@@ -76,9 +76,10 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """An ingest table with its columns in record order.
 
     Read with the fixed schema: inferring the partition column would turn
-    '2026-06-01' into a DATE and fail on well-formed but impossible days.
+    '2026-06-01' into a DATE and fail on well-formed but impossible days. A
+    table not written yet (nothing was ingested) reads as empty.
     """
-    return spark.read.schema(INGEST_DDL).parquet(path).select(*INGEST_COLUMNS)
+    return _existing(spark, path, INGEST_DDL).select(*INGEST_COLUMNS)
 
 
 def quarantine_unparsable_lines(landed: DataFrame, output: str) -> None:
@@ -186,14 +187,12 @@ SUMMARY_DDL = "requests BIGINT, unique_hosts BIGINT, not_found BIGINT, bytes DEC
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """The upserted request table, read with its fixed schema."""
-    return spark.read.schema(UPSERT_DDL).parquet(path).select(*UPSERT_COLUMNS)
+    return _existing(spark, path, UPSERT_DDL).select(*UPSERT_COLUMNS)
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
     """The per-day summary table, read with its fixed schema."""
-    return spark.read.schema(SUMMARY_DDL).parquet(path).select(
-        "log_date", "requests", "unique_hosts", "not_found", "bytes"
-    )
+    return _existing(spark, path, SUMMARY_DDL).select("log_date", "requests", "unique_hosts", "not_found", "bytes")
 
 
 def _replace_partitions(spark: SparkSession, merged: DataFrame, target: str, partition_by: str) -> None:
