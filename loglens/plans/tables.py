@@ -79,7 +79,7 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     '2026-06-01' into a DATE and fail on well-formed but impossible days. A
     table not written yet (nothing was ingested) reads as empty.
     """
-    return _existing(spark, path, INGEST_DDL).select(*INGEST_COLUMNS)
+    return read_or_empty(spark, path, INGEST_DDL).select(*INGEST_COLUMNS)
 
 
 def quarantine_unparsable_lines(landed: DataFrame, output: str) -> None:
@@ -96,17 +96,12 @@ PROGRESS_SCHEMA = T.StructType(
 
 def _committed_through(spark: SparkSession, progress: str):
     """The landed_at up to which input has been ingested, or None before the first batch."""
-    try:
-        df = spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
-        row = df.agg(F.max("batch").alias("b"), F.max("through").alias("t")).first()
-    except Exception as err:  # the progress table does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return -1, None
-        raise
+    df = read_or_empty(spark, progress, PROGRESS_SCHEMA)
+    row = df.agg(F.max("batch").alias("b"), F.max("through").alias("t")).first()
     return (row["b"] if row["b"] is not None else -1), row["t"]
 
 
-def _existing(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The table at ``path`` read with ``schema``, or an empty one before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -162,7 +157,7 @@ def ingest_next_batches(
         records = with_time_keys(parse_access_log(first_copies, keep=PROVENANCE))
         days = touched_days(records)
         seen = (
-            _existing(spark, target, INGEST_DDL)
+            read_or_empty(spark, target, INGEST_DDL)
             .where(F.col("log_date").isin(days))
             .select("log_date", "file", "line_no")
         )
@@ -187,12 +182,12 @@ SUMMARY_DDL = "requests BIGINT, unique_hosts BIGINT, not_found BIGINT, bytes DEC
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     """The upserted request table, read with its fixed schema."""
-    return _existing(spark, path, UPSERT_DDL).select(*UPSERT_COLUMNS)
+    return read_or_empty(spark, path, UPSERT_DDL).select(*UPSERT_COLUMNS)
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
     """The per-day summary table, read with its fixed schema."""
-    return _existing(spark, path, SUMMARY_DDL).select("log_date", "requests", "unique_hosts", "not_found", "bytes")
+    return read_or_empty(spark, path, SUMMARY_DDL).select("log_date", "requests", "unique_hosts", "not_found", "bytes")
 
 
 def _replace_partitions(spark: SparkSession, merged: DataFrame, target: str, partition_by: str) -> None:
@@ -267,7 +262,7 @@ def upsert_parsed_requests(
         incoming = with_time_keys(
             parse_access_log(summary, keep=["file", "line_no", "first_landed_at", "last_landed_at", "deliveries"])
         ).select(*UPSERT_COLUMNS, "log_date")
-        current = _existing(spark, target, UPSERT_DDL).select(*UPSERT_COLUMNS, "log_date")
+        current = read_or_empty(spark, target, UPSERT_DDL).select(*UPSERT_COLUMNS, "log_date")
         touched = current.where(F.col("log_date").isin(touched_days(incoming)))
         old = touched.alias("o")
         new = incoming.alias("n")

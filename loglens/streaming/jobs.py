@@ -26,7 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loglens.functions.keys import calendar_stamp, file_day
 from loglens.operators.ingest import accepted, parse_access_log, parsed_requests, with_time_keys
-from loglens.plans.tables import INGEST_COLUMNS, INGEST_DDL
+from loglens.plans.tables import INGEST_COLUMNS, INGEST_DDL, read_or_empty
 from loglens.sources.lines import LANDED_LINES_SCHEMA
 
 
@@ -58,7 +58,7 @@ def changelog_writer(sink: str):
 
 def read_changelog(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> DataFrame:
     """The current table of a change-log sink: each key's row from its latest batch."""
-    log = spark.read.schema(f"{schema}, batch_id BIGINT").parquet(sink)
+    log = read_or_empty(spark, sink, f"{schema}, batch_id BIGINT")
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch_id").alias("r"))
     return latest.select(*keys, "r.*").select(*cols)
@@ -83,7 +83,7 @@ def stream_ingest_access_log(
 
 def read_stream_ingest(spark: SparkSession, sink: str) -> DataFrame:
     """The streaming ingest sink (only files its commit log lists), with the fixed schema."""
-    return spark.read.schema(INGEST_DDL).parquet(sink).select(*INGEST_COLUMNS)
+    return read_or_empty(spark, sink, INGEST_DDL).select(*INGEST_COLUMNS)
 
 
 def stream_dedup_lines(
@@ -105,18 +105,12 @@ def stream_dedup_lines(
             F.min("landed_at").alias("landed_at"), F.min_by("value", "landed_at").alias("value")
         ).withColumn("file_day", F.coalesce(file_day("file"), F.lit("none")))
         days = [r[0] for r in firsts.select("file_day").distinct().collect()]
-        try:
-            emitted = (
-                spark.read.schema(DEDUP_SINK_SCHEMA)
-                .parquet(root)
-                .where(F.col("file_day").isin(days) & (F.col("batch_id") != batch_id))
-                .select("file", "line_no")
-            )
-            fresh = firsts.join(emitted, ["file", "line_no"], "left_anti")
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
-            fresh = firsts
+        emitted = (
+            read_or_empty(spark, root, DEDUP_SINK_SCHEMA)
+            .where(F.col("file_day").isin(days) & (F.col("batch_id") != batch_id))
+            .select("file", "line_no")
+        )
+        fresh = firsts.join(emitted, ["file", "line_no"], "left_anti")
         (
             fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -133,7 +127,7 @@ DEDUP_SINK_SCHEMA = "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value
 
 
 def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.schema(DEDUP_SINK_SCHEMA).parquet(sink).select("file", "line_no", "landed_at", "value")
+    return read_or_empty(spark, sink, DEDUP_SINK_SCHEMA).select("file", "line_no", "landed_at", "value")
 
 
 def stream_hourly_requests(spark, landing, sink, checkpoint, available_now=True) -> StreamingQuery:
@@ -289,7 +283,7 @@ def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 18
 
 def read_session_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Current sessions: for each host, the session list of its latest batch."""
-    log = spark.read.schema(f"{SESSION_OUTPUT_SCHEMA}, batch_id BIGINT").parquet(sink)
+    log = read_or_empty(spark, sink, f"{SESSION_OUTPUT_SCHEMA}, batch_id BIGINT")
     latest = log.groupBy("host").agg(F.max("batch_id").alias("batch_id"))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return log.join(latest, ["host", "batch_id"]).select(

@@ -125,3 +125,13 @@ def test_stream_counts_survive_restarts(spark):
     expected = _bag(ingest.with_time_keys(ingest.parse_access_log(spark.createDataFrame(rows, schema)))
                     .groupBy("log_date", "log_hour").count())
     assert got == expected
+
+
+def test_stream_sinks_read_empty_before_any_input(spark):
+    landing = scratch_path(spark, "t-empty-landing")
+    spark.createDataFrame([], "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value STRING").write.parquet(landing)
+    sink, checkpoint = scratch_path(spark, "t-sink"), scratch_path(spark, "t-ckpt")
+    streams.stream_hourly_requests(spark, landing, sink, checkpoint).awaitTermination()
+    assert streams.read_changelog(spark, sink, streams.HOURLY_SCHEMA, ["log_date", "log_hour"]).count() == 0
+    assert streams.read_session_sink(spark, scratch_path(spark, "t-none")).count() == 0
+    assert streams.read_dedup_sink(spark, scratch_path(spark, "t-none")).count() == 0
