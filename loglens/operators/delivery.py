@@ -53,11 +53,14 @@ def repeat_delivery_files(landed: DataFrame) -> DataFrame:
 def late_line_counts(records: DataFrame) -> DataFrame:
     """Per file with parsed rows: all of them, and those stamped before the file's own day.
 
-    Needs parsed records that keep the ``file`` column.
+    Needs parsed records that keep the ``file`` column. Lines are counted
+    per (file, day) first, so the file's day is cut from each name once.
     """
-    late = log_date() < file_day()
-    return records.groupBy("file").agg(
-        F.count(F.lit(1)).alias("parsed_lines"), F.count_if(late).alias("late_lines")
+    per_day = records.groupBy("file", log_date().alias("log_date")).agg(F.count(F.lit(1)).alias("n"))
+    late = F.col("log_date") < file_day()
+    return per_day.groupBy("file").agg(
+        F.sum("n").cast("bigint").alias("parsed_lines"),
+        F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_lines"),
     )
 
 

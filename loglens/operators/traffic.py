@@ -61,17 +61,28 @@ def response_code_counts_by_day(logs: DataFrame) -> DataFrame:
 
 
 def status_counts_by_server(logs: DataFrame) -> DataFrame:
-    """Status-code histogram of each web server; needs the ``file`` provenance column."""
-    return logs.groupBy(file_server().alias("server"), "response_code").agg(_count().alias("requests"))
+    """Status-code histogram of each web server; needs the ``file`` provenance column.
+
+    Counts are taken per file first, so the server is cut from each file name
+    once rather than from every line.
+    """
+    per_file = logs.groupBy("file", "response_code").agg(_count().alias("n"))
+    return per_file.groupBy(file_server().alias("server"), "response_code").agg(
+        F.sum("n").cast("bigint").alias("requests")
+    )
 
 
 def bytes_by_server_day(logs: DataFrame) -> DataFrame:
     """Exact bytes served and requests per web server and day, for capacity planning.
 
     Needs the ``file`` provenance column; sizes logged as '-' count as 0.
+    Sums are taken per file first, so each file name is parsed once.
     """
-    return logs.groupBy(file_server().alias("server"), log_date().alias("log_date")).agg(
-        F.sum(F.col("content_size").cast("decimal(38,0)")).alias("bytes"), _count().alias("requests")
+    per_file = logs.groupBy("file", log_date().alias("log_date")).agg(
+        F.sum(F.col("content_size").cast("decimal(38,0)")).alias("bytes"), _count().alias("n")
+    )
+    return per_file.groupBy(file_server().alias("server"), "log_date").agg(
+        F.sum("bytes").cast("decimal(38,0)").alias("bytes"), F.sum("n").cast("bigint").alias("requests")
     )
 
 
