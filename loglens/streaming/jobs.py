@@ -253,11 +253,23 @@ def _session_merger(gap: int):
     return merge
 
 
+def _per_second_counts():
+    """A stateless step that collapses each Arrow batch to (host, second, count) rows."""
+
+    def collapse(batches):
+        for pdf in batches:
+            yield pdf.groupby(["host", "secs"], as_index=False, sort=False)["n"].sum()
+
+    return collapse
+
+
 def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 1800, available_now=True):
     """Sessions per host with a ``gap_seconds`` inactivity gap, kept as per-host state.
 
-    Each request enters the stateful step as its epoch second; the step
-    merges a host's new requests with its stored sessions and emits the
+    Requests are first collapsed, batch by batch inside each task, to
+    (host, second, count) rows - a stateless step, so a busy host reaches
+    the stateful step as at most one row per second per task. The stateful
+    step merges a host's new requests with its stored sessions and emits the
     host's full session list, which replaces the previous one in the
     change-log sink (``read_session_sink``). A late request that falls
     between or next to stored sessions joins or extends them, as the batch
@@ -269,6 +281,7 @@ def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 18
         .select("host", calendar_stamp().alias("ts"))
         .where(F.col("ts").isNotNull())
         .select("host", secs.alias("secs"), F.lit(1).cast("bigint").alias("n"))
+        .mapInPandas(_per_second_counts(), "host STRING, secs BIGINT, n BIGINT")
     )
     sessions = rows.groupBy("host").applyInPandasWithState(
         _session_merger(gap_seconds),
