@@ -90,3 +90,23 @@ def test_reports(lines):
     sections = [r.section for r in full.select("section").distinct().collect()]
     assert sorted(sections) == sorted(report.LOG_REPORT_SECTIONS)
     assert report.not_found_report(lines).count() == 11
+
+
+def test_caller_supplied_parser(spark):
+    """A caller's parser for lines that start with a virtual-host field (made up for the test)."""
+    from pyspark.sql import functions as F
+
+    from loglens.functions.grammar import clf_record
+
+    def vhost_parser(line):
+        rest = F.substring(line, F.instr(line, " ") + 1, 1 << 30)
+        return F.when(F.instr(line, " ") > 0, clf_record(rest))
+
+    lines = lines_df(spark, ["www.example.org " + g for g in GOLDEN_LOG] + ["no-space-at-all"])
+    parsed = ingest.parse_with(lines, vhost_parser)
+    assert parsed.count() == 10
+    assert parsed.columns == ingest.RECORD_COLUMNS
+    assert values(ingest.parse_counts(lines, vhost_parser)) == [(10, 3)]
+    rep = {(r.section, r.position): (r.item, r.value) for r in report.log_report(lines, parser=vhost_parser).collect()}
+    assert rep[("top_hosts", 1)] == ("a.example", 4)
+    assert rep[("parse_counts", 2)] == ("unparsed_lines", 3)
