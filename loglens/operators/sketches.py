@@ -19,18 +19,27 @@ from loglens.functions.keys import log_date
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_daily_unique_hosts(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct hosts per day (HyperLogLog++, relative standard deviation ``rsd``)."""
+def _distinct_estimate(col: str, lg_k: int):
+    """HyperLogLog distinct-count estimate (DataSketches, 2^lg_k buckets).
+
+    The sketch keeps exact coupon lists while a group is small and switches
+    to the bucket array only as it grows, so small groups come out exact and
+    large ones within about 1.04 / sqrt(2^lg_k) relative standard error
+    (0.8 % for lg_k = 14). Sketches merge, so each task sends one per group.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def approx_daily_unique_hosts(logs: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct hosts per day."""
     return logs.groupBy(log_date().alias("log_date")).agg(
-        F.approx_count_distinct("host", rsd).cast("double").alias("unique_hosts_estimate")
+        _distinct_estimate("host", lg_k).alias("unique_hosts_estimate")
     )
 
 
-def approx_distinct_endpoints_per_host(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of different endpoints per host (HyperLogLog++)."""
-    return logs.groupBy("host").agg(
-        F.approx_count_distinct("endpoint", rsd).cast("double").alias("distinct_endpoints_estimate")
-    )
+def approx_distinct_endpoints_per_host(logs: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated number of different endpoints per host."""
+    return logs.groupBy("host").agg(_distinct_estimate("endpoint", lg_k).alias("distinct_endpoints_estimate"))
 
 
 def approx_top_endpoints(

@@ -30,6 +30,16 @@ def test_approx_daily_unique_hosts_within_five_percent(logs):
     assert all(abs(est[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
+def test_distinct_estimates_within_five_percent_at_larger_scale(spark):
+    logs = jobs.access_records(spark, data_dir("sf0.1"))
+    exact = {r.host: r.distinct_endpoints for r in hosts.distinct_endpoints_per_host(logs).collect()}
+    est = {r.host: r.distinct_endpoints_estimate for r in sketches.approx_distinct_endpoints_per_host(logs).collect()}
+    assert all(abs(est[h] - exact[h]) <= 0.05 * exact[h] for h in exact)
+    days = {r.log_date: r.unique_hosts for r in traffic.daily_unique_hosts(logs).collect()}
+    day_est = {r.log_date: r.unique_hosts_estimate for r in sketches.approx_daily_unique_hosts(logs).collect()}
+    assert all(abs(day_est[d] - days[d]) <= 0.05 * days[d] for d in days)
+
+
 def test_approx_distinct_endpoints_within_five_percent(logs):
     exact = {r.host: r.distinct_endpoints for r in hosts.distinct_endpoints_per_host(logs).collect()}
     est = {r.host: r.distinct_endpoints_estimate for r in sketches.approx_distinct_endpoints_per_host(logs).collect()}
