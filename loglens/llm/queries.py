@@ -4,16 +4,49 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.decontaminate import find_passages
+from loglens.llm.html_text import extract_text, learn_content
 from loglens.llm.near_duplicates import near_duplicates
+from loglens.llm.page_examples import labelled_pages
 from loglens.llm.pieces import round_trip
+from loglens.llm.quality import QualityModel, learn_quality, quality_score
+from loglens.llm.suffix_tree_lm import score_texts
 from loglens.llm.token_counts import count_tokens
+from loglens.llm.url_rules import judge_urls
+from loglens.llm.vector_search import search_vectors
 from loglens.sources.lines import read_table, table_path
 
 
+#: The score from which a text counts as good.
+GOOD_SCORE = 0.7
+
+#: Parts of sites that are always allowed or blocked.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def part_of(key: str, parts: int) -> Column:
+    """The part, from 0, that a row belongs to by the CRC-32 of its key as text; a null key is in part 0."""
+    return F.coalesce(F.crc32(F.col(key).cast("string")) % parts, F.lit(0))
+
+
+def quality_model(spark: SparkSession, tables_dir: str) -> QualityModel:
+    """Learned from three quarters of the labelled documents; part 2 of 4 stays unseen, to measure it on."""
+    labels = read_table(spark, table_path(tables_dir, "labels")).where((part_of("doc_id", 4) != 2) & F.col("quality").isNotNull())
+    docs = read_table(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
+    return learn_quality(docs.join(labels.select("doc_id", (F.col("quality") == 1).alias("good")).distinct(), "doc_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to be worth training on, and whether the model has seen its part."""
+    model = quality_model(spark, tables_dir)
+    docs = read_table(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
+    scored = docs.select("doc_id", (part_of("doc_id", 4) == 2).alias("held_out"), quality_score(docs["text"], model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
+
+
 def piece_model() -> bytes:
     """The SentencePiece model in the folder that TOKENIZER_DIR names; the session sends it to the executors."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -55,3 +88,28 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read_table(spark, table_path(tables_dir, "pages")).select("page_id", "url", "html")
+    return extract_text(pages, learn_content(labelled_pages())).drop("html")
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model learned from six sevenths of them."""
+    docs = read_table(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
+    docs = docs.withColumn("held_out", part_of("doc_id", 7) == 2)
+    return score_texts(docs, ~F.col("held_out")).drop("text")
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages to use, by rules for parts of sites and by the links between hosts."""
+    pages = read_table(spark, table_path(tables_dir, "pages")).select("page_id", "url", "html")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest rows, by inner product, of every hundredth embedding among all of them."""
+    vectors = read_table(spark, table_path(tables_dir, "embeddings"))
+    return search_vectors(vectors, F.col("vec_id") % 100 == 0, k=10)

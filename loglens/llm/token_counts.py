@@ -50,20 +50,11 @@ def _counter(model: bytes) -> PartCounter:
 
 
 def frequent_parts(docs: DataFrame, model: bytes, text: str, sample_rows: int, size: int) -> dict[str, int]:
-    """Token counts of the size most frequent words of sample_rows documents; they only save time."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for x in batch.column(0):
-                seen.update(p for p in text_parts(x.as_py() or "") if len(p) <= CACHE_LENGTH)
-                if len(seen) > 20 * size:
-                    seen = Counter(dict(seen.most_common(size)))
-        top = [p for p, _ in seen.most_common(size)]
-        yield pa.record_batch([pa.array(top, pa.string()), pa.array([_counter(model).count(p) for p in top], pa.int32())], ["part", "n"])
-
-    rows = docs.select(text).limit(sample_rows).mapInArrow(count, "part string, n int").limit(size).collect()
-    return {r.part: r.n for r in rows}
+    """Token counts of the size most frequent words of sample_rows short documents; they only save time."""
+    sample = docs.select(F.col(text).alias("text")).where(F.octet_length("text") < 20_000).take(sample_rows)
+    seen = Counter(p for r in sample for p in text_parts(r.text) if len(p) <= CACHE_LENGTH)
+    counter = PartCounter(model)
+    return {p: counter.count(p) for p, _ in seen.most_common(size)}
 
 
 def count_tokens(
