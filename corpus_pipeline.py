@@ -12,11 +12,17 @@ from pyspark.sql import functions as F
 from loglens.llm.decontaminate import remove_contaminated
 from loglens.llm.near_duplicates import drop_near_duplicates
 from loglens.llm.pieces import round_trip
-from loglens.llm.queries import piece_model
+from loglens.llm.quality import quality_score
+from loglens.llm.queries import GOOD_SCORE, piece_model, quality_model
 from loglens.plans.iterate import scratch_path
 from loglens.sources.lines import read_table, table_path
 
 
+def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier, learned from the labels beside them, doesn't reject."""
+    return docs.where(quality_score(docs["text"], quality_model(spark, sf_dir), spark) >= GOOD_SCORE)
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: five-word shingles, similarity of 0.8 or more."""
     return drop_near_duplicates(docs)
@@ -33,6 +39,7 @@ def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", good_documents),
     ("MinHash near-dedup", one_of_each),
     ("benchmark decontamination", without_benchmark),
     ("SentencePiece encoding and decoding", as_tokens),
