@@ -21,10 +21,9 @@ from loglens.llm.rows import packed
 from loglens.llm.words import NOT_SPACE, mix, split_words, windows
 from loglens.plans.iterate import Checkpointer
 
-#: Of two sets with a similarity of 0.85, all 32 bands of 6 MinHash values differ once in 4 million pairs.
-BANDS, ROWS = 32, 6
+SAMPLES = 192
 SAMPLE_BITS, SET_BITS = 1024, 2048
-_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SEEDS = np.random.default_rng(5).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Compared with each other at once: members of a bucket in a task.
 BLOCK = 512
 _PROFILE = "struct<n_shingles: bigint, print: bigint, bands: array<bigint>, sample_bits: binary, set_bits: binary>"
@@ -46,8 +45,14 @@ def _sets(texts: pa.Array, size: int) -> Iterator[list[np.ndarray]]:
             yield rows[i : i + 256]
 
 
-def profile(size: int):
-    """An Arrow function: from texts to set size, fingerprint, band keys and the two parity bitmaps."""
+def profile(size: int, percent: int):
+    """An Arrow function: from texts to set size, fingerprint, band keys and the two parity bitmaps.
+
+    A band has 6 MinHash values, or 5 if less than 85 % has to be shared: of two sets just similar enough,
+    all bands differ once in 4 million pairs.
+    """
+    in_band = 6 if percent >= 85 else 5
+    n_bands = SAMPLES // in_band
 
     def of(texts: pa.Array) -> pa.Array:
         n_shingles, prints, bands, splits, sampled, whole = [], [], [], [], [], []
@@ -56,26 +61,26 @@ def profile(size: int):
             full = np.flatnonzero(n)
             n_shingles.append(n)
             prints.append(np.zeros(len(n), np.uint64))
-            part = np.zeros((len(n), BANDS), np.int64)
+            part = np.zeros((len(n), n_bands), np.int64)
             sample = whole_set = [b""] * len(n)
             if len(full):
                 hashes = np.concatenate(sets)
                 starts = (np.cumsum(n) - n)[full]
                 prints[-1][full] = mix(np.add.reduceat(mix(hashes ^ np.uint64(0x5BD1E995)), starts) + n[full].astype(np.uint64))
-                least = np.empty((len(full), BANDS * ROWS), np.uint64)
+                least = np.empty((len(full), SAMPLES), np.uint64)
                 for k, seed in enumerate(_SEEDS):
                     least[:, k] = np.minimum.reduceat(hashes * seed, starts)
-                keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(full), 1))
-                for r in range(ROWS):
-                    keys = mix(keys * np.uint64(31) + least[:, r::ROWS])
+                keys = np.tile(np.arange(n_bands, dtype=np.uint64), (len(full), 1))
+                for r in range(in_band):
+                    keys = mix(keys * np.uint64(31) + least[:, r : n_bands * in_band : in_band])
                 part[full] = keys.view(np.int64)
-                rows = np.repeat(np.arange(len(full)), BANDS * ROWS)
-                values = mix(least + np.arange(BANDS * ROWS, dtype=np.uint64)).ravel() % np.uint64(SAMPLE_BITS)
+                rows = np.repeat(np.arange(len(full)), SAMPLES)
+                values = mix(least + np.arange(SAMPLES, dtype=np.uint64)).ravel() % np.uint64(SAMPLE_BITS)
                 sample = _spread(_parity(rows, values, len(full), SAMPLE_BITS), full, len(n))
                 rows = np.repeat(np.arange(len(full)), n[full])
                 whole_set = _spread(_parity(rows, mix(hashes) % np.uint64(SET_BITS), len(full), SET_BITS), full, len(n))
             bands.append(part[full].ravel())
-            splits.append(np.where(n > 0, BANDS, 0))
+            splits.append(np.where(n > 0, n_bands, 0))
             sampled += sample
             whole += whole_set
         join = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
@@ -136,9 +141,8 @@ def may_be_similar(n_a, n_b, sample_a, sample_b, set_a, set_b, percent: int) ->
     out = 100 * small >= percent * large
     differ = np.bitwise_count(set_a ^ set_b).sum(-1, dtype=np.int64)
     out &= (200 - (100 - percent)) * differ <= (100 - percent) * (n_a + n_b)
-    samples = BANDS * ROWS
     apart = 1 - percent / 100
-    worst = 2 * (samples * apart + 6 * np.sqrt(samples * apart * (1 - apart)))
+    worst = 2 * (SAMPLES * apart + 6 * np.sqrt(SAMPLES * apart * (1 - apart)))
     return out & (np.bitwise_count(sample_a ^ sample_b).sum(-1, dtype=np.int64) <= worst)
 
 
@@ -207,7 +211,7 @@ def near_duplicates(
     spark = docs.sparkSession
     cut = Checkpointer(spark).cut
     named = docs.select(F.col(doc_id).cast("bigint").alias("node"), F.col(text).alias("text"))
-    profiles = cut(named.select("node", profile(shingle)("text").alias("p")).select("node", "p.*"))
+    profiles = cut(named.select("node", profile(shingle, percent)("text").alias("p")).select("node", "p.*"))
     copies = profiles.where("n_shingles > 0 and node is not null").groupBy("print", "n_shingles").agg(F.min("node").alias("first"))
     first = cut(
         profiles.join(copies.select("print", F.col("first").alias("node")), ["print", "node"], "left_semi").dropDuplicates(
