@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUERIES_PER_BLOCK, VECTORS_PER_BLOCK = 1024, 4096
+#: Vectors that a group of queries meets in one task.
+VECTORS_PER_TASK = 16_384
 SCALE, LARGEST = 1024, 10_000
 
 
@@ -94,12 +96,16 @@ def search_vectors(
     rows = vectors.select(F.col(vec_id).cast("bigint").alias("id"), whole_components(F.col(vector)).alias("v"), queries.alias("wanted"))
     rows = rows.where("id is not null and v is not null")
     wanted = rows.where("wanted").select("id", "v").dropDuplicates(["id"])
-    blocks = -(-wanted.count() // QUERIES_PER_BLOCK)
+    blocks, parts = -(-wanted.count() // QUERIES_PER_BLOCK), -(-rows.count() // VECTORS_PER_TASK)
     if not blocks:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    asked = wanted.repartition(blocks, "id").mapInArrow(_pack, "size int, ids binary, flat binary")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    packed = "size int, ids binary, flat binary"
+    asked = wanted.repartition(blocks, "id").mapInArrow(_pack, packed)
     asked = asked.select("size", F.col("ids").alias("query_ids"), F.col("flat").alias("query_flat"))
-    held = rows.select("id", "v").mapInArrow(_pack, "size int, ids binary, flat binary")
-    found = held.join(asked, "size").mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_ids"), F.lit(blocks))).withColumn("part", every(parts))
+    held = rows.select("id", "v").mapInArrow(_pack, packed)
+    held = held.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).withColumn("block", every(blocks))
+    found = held.join(asked, ["size", "block", "part"]).mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
