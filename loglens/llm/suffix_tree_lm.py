@@ -50,11 +50,33 @@ def letters(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         row = last
 
 
-def _counted(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(grams)
-    grams, counts = grams[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1])))
-    return grams[first], np.add.reduceat(counts, first)
+class Tally:
+    """Sums counts by key; as long as it grows, it holds each distinct key at most about twice."""
+
+    def __init__(self) -> None:
+        self.parts = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+        self.waiting = 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((keys, counts))
+        self.waiting += len(keys)
+        if self.waiting > max(2_000_000, len(self.parts[0][0])):
+            self.total()
+
+    def total(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct keys in order, and their sums."""
+        if self.waiting:
+            keys, counts = (np.concatenate(x) for x in zip(*self.parts))
+            order = np.argsort(keys)
+            keys = keys[order]
+            first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+            self.parts, self.waiting = [(keys[first], np.add.reduceat(counts[order], first))], 0
+        return self.parts[0]
+
+
+def _batches(name: str, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(keys), 100_000):
+        yield pa.record_batch([pa.array(keys[i : i + 100_000].view(np.int64)), pa.array(counts[i : i + 100_000])], [name, "n"])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,46 +84,45 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A gram holds the letter in its lowest byte, the context above it, and its length in the highest byte.
     """
-    grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    tally = Tally()
     for batch in batches:
         for _, out, splits in letters(batch.column(0)):
             out = np.concatenate((np.full(DEPTH, END, np.uint8), out)).astype(np.uint64)
             gram = np.zeros(len(out) - DEPTH, np.uint64)
             for i in range(DEPTH + 1):
                 gram = (gram << np.uint64(8)) | out[i : len(out) - DEPTH + i]
-            pads = (splits[1:, None] - np.arange(1, DEPTH)).ravel()
-            gram = np.sort(np.delete(gram, pads))
-            first = np.flatnonzero(np.concatenate(([True], gram[1:] != gram[:-1])))
-            waiting.append((gram[first], np.diff(np.append(first, len(gram)))))
-            if sum(len(g) for g, _ in waiting) > max(2_000_000, len(grams)):
-                grams, counts = _counted(*(np.concatenate(x) for x in zip((grams, counts), *waiting)))
-                waiting = []
-    if waiting:
-        grams, counts = _counted(*(np.concatenate(x) for x in zip((grams, counts), *waiting)))
-    for size in range(DEPTH + 1, 0, -1) if len(grams) else ():
-        if size <= DEPTH:
-            grams, counts = _counted(grams & np.uint64((1 << (8 * size)) - 1), counts)
-        keys = (grams | np.uint64(size << 56)).view(np.int64)
-        for i in range(0, len(keys), 100_000):
-            yield pa.record_batch([pa.array(keys[i : i + 100_000]), pa.array(counts[i : i + 100_000])], ["gram", "n"])
+            tally.add(*np.unique(np.delete(gram, (splits[1:, None] - np.arange(1, DEPTH)).ravel()), return_counts=True))
+    for size in range(DEPTH + 1, 0, -1):
+        grams, counts = tally.total()
+        yield from _batches("gram", grams | np.uint64(size << 56), counts)
+        tally = Tally()
+        tally.add(grams & np.uint64((1 << (8 * size - 8)) - 1), counts)
+
+
+def _frequent_grams(least: float):
+    """From all counts of some contexts, those of contexts that occur at least so often, summed."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
+        for batch in batches:
+            tally.add(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy())
+        grams, counts = tally.total()
+        if len(grams):
+            contexts = grams >> np.uint64(8)
+            first = np.flatnonzero(np.concatenate(([True], contexts[1:] != contexts[:-1])))
+            often = np.add.reduceat(counts, first) >= least
+            keep = np.repeat(often, np.diff(np.append(first, len(grams))))
+            yield from _batches("gram", grams[keep], counts[keep])
+
+    return pick
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+    tally = Tally()
     for batch in batches:
         for part in split_words(batch.column(0), NOT_SPACE):
-            waiting.append(np.unique(part.hashes, return_counts=True))
-            if sum(len(w) for w, _ in waiting) > max(1_000_000, len(words)):
-                words, counts = _counted(*(np.concatenate(x) for x in zip((words, counts), *waiting)))
-                waiting = []
-    if waiting:
-        words, counts = _counted(*(np.concatenate(x) for x in zip((words, counts), *waiting))) if sum(
-            len(w) for w, _ in waiting
-        ) + len(words) else (words, counts)
-    for i in range(0, len(words), 100_000):
-        yield pa.record_batch([pa.array(words[i : i + 100_000].view(np.int64)), pa.array(counts[i : i + 100_000])], ["word", "n"])
+            tally.add(*np.unique(part.hashes, return_counts=True))
+    yield from _batches("word", *tally.total())
 
 
 @dataclass
@@ -179,25 +200,22 @@ def grow_tree(rows: list[tuple[bytes, bytes, list[int]]], divergence: float) ->
 
 
 def learn_tree(texts: DataFrame, least_share: float = 5e-5, divergence: float = 12.0) -> SuffixTree:
-    """The tree of a one-column table of texts. At most DEPTH / least_share contexts reach the driver."""
-    grams = Checkpointer(texts.sparkSession).cut(
-        texts.mapInArrow(_count_grams, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    )
-    total = grams.where(F.shiftrightunsigned("gram", 56) == 1).agg(F.sum("n")).first()[0] or 0
-    contexts = grams.groupBy(F.shiftrightunsigned("gram", 8).alias("context")).agg(F.sum("n").alias("total"))
-    contexts = contexts.where((F.col("total") >= least_share * total) & (F.col("total") > 1))
-    rows = (
-        grams.withColumn("context", F.shiftrightunsigned("gram", 8))
-        .join(contexts, "context")
-        .groupBy("context")
-        .agg(F.sort_array(F.collect_list(F.struct(F.col("gram").bitwiseAND(255).alias("letter"), "n"))).alias("after"))
-        .collect()
-    )
-    unpacked = []
-    for r in rows:
-        size = (r.context >> 48) - 1
-        unpacked.append(((r.context & ((1 << 48) - 1)).to_bytes(6, "big")[DEPTH - size :], bytes(x.letter for x in r.after), [x.n for x in r.after]))
-    return grow_tree(unpacked, divergence)
+    """The tree of a table with the column text, from contexts that make up least_share of its bytes.
+
+    At most DEPTH / least_share contexts reach the driver, with the letters that follow them.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counts = texts.select("text").mapInArrow(_count_grams, "gram bigint, n bigint")
+    counts = counts.repartition(F.shiftrightunsigned("gram", 8))
+    found = counts.mapInArrow(_frequent_grams(max(2.0, least_share * size)), "gram bigint, n bigint").toArrow()
+    after: dict[int, list[tuple[int, int]]] = {}
+    for gram, n in zip(found["gram"].to_pylist(), found["n"].to_pylist()):
+        after.setdefault(gram >> 8, []).append((gram & 255, n))
+    rows = []
+    for context, following in after.items():
+        letters_before = (context & ((1 << 48) - 1)).to_bytes(DEPTH, "big")[DEPTH + 1 - (context >> 48) :]
+        rows.append((letters_before, bytes(x for x, _ in following), [n for _, n in following]))
+    return grow_tree(rows, divergence)
 
 
 def tree_score(text: Column, tree: SuffixTree, spark) -> Column:
