@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.words import ALPHANUMERIC, NOT_SPACE, mix, split_words, windows
+from loglens.plans.iterate import Checkpointer
 
 BUCKETS = 1 << 18
 MARKS = NOT_SPACE & ~ALPHANUMERIC
@@ -112,15 +113,28 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def learn_quality(
-    labelled: DataFrame, *, text: str = "text", good: str = "good", fit_rows: int = 8000, cost: float = 0.1, rounds: int = 20
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    good: str = "good",
+    count_rows: int = 20_000,
+    fit_rows: int = 8000,
+    cost: float = 0.1,
+    rounds: int = 20,
 ) -> QualityModel:
-    """The model from labelled texts: good is true, false or null (not used).
+    """The model from documents and labels (doc_id, good): good is true, false or null (not used).
 
-    All labelled rows count for the frequencies of the features. The weights are fitted on the driver to at
-    most fit_rows rows, a fifth of them held back to turn margins into odds. With labels of one class only,
-    or none, every text gets the score 0.5.
+    A sample of at most count_rows labels, spread evenly by a hash of the doc_id, goes to the documents, so
+    that no text of the others moves. Its texts give the frequencies of the features; the weights are fitted
+    on the driver to at most fit_rows of them, a fifth of those held back to turn margins into odds. With
+    labels of one class only, or none, every text gets the score 0.5.
     """
-    rows = labelled.where(F.col(good).isNotNull()).select(F.col(text).alias("text"), F.col(good).cast("boolean").alias("good"))
+    chosen = labels.select(F.col(doc_id).alias("id"), F.col(good).cast("boolean").alias("good")).dropna().distinct()
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64("id"), "id", "good").limit(count_rows))
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id").select("text", "good")
+    rows = Checkpointer(docs.sparkSession).cut(rows)
     counted = rows.mapInArrow(_count_features, "feature int, good bigint, poor bigint").groupBy("feature")
     counted = counted.agg(F.sum("good").alias("good"), F.sum("poor").alias("poor")).toArrow()
     counts = np.zeros((2, BUCKETS))
@@ -129,9 +143,9 @@ def learn_quality(
     if not counts.any(1).all():
         return QualityModel(np.zeros(BUCKETS))
 
-    features = F.arrow_udf(_feature_lists, "array<int>")
-    sample = rows.orderBy(F.xxhash64("text"), "good").limit(fit_rows)
-    sample = sample.select("good", features("text").alias("features")).toArrow()
+    features = F.arrow_udf(_feature_lists, "array<int>")("text")
+    sample = rows.select("good", features.alias("features"), F.xxhash64("text").alias("order"))
+    sample = sample.orderBy("order", "good").limit(fit_rows).toArrow()
     own = [x.values.to_numpy() for x in sample["features"]]
     signs = np.where(sample["good"].to_numpy(zero_copy_only=False), 1.0, -1.0)
     held = np.arange(len(own)) % 5 == 4

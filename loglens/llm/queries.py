@@ -34,9 +34,9 @@ def part_of(key: str, parts: int) -> Column:
 
 def quality_model(spark: SparkSession, tables_dir: str) -> QualityModel:
     """Learned from three quarters of the labelled documents; part 2 of 4 stays unseen, to measure it on."""
-    labels = read_table(spark, table_path(tables_dir, "labels")).where((part_of("doc_id", 4) != 2) & F.col("quality").isNotNull())
+    labels = read_table(spark, table_path(tables_dir, "labels")).where(part_of("doc_id", 4) != 2)
     docs = read_table(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
-    return learn_quality(docs.join(labels.select("doc_id", (F.col("quality") == 1).alias("good")).distinct(), "doc_id"))
+    return learn_quality(docs, labels.select("doc_id", (F.col("quality") == 1).alias("good")))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
