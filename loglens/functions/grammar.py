@@ -33,10 +33,11 @@ CLF_PATTERN = (
 # Combined Log Format: a whole CLF line (group 1, without its end anchor)
 # optionally followed by ' "referer" "user agent"'. The referer holds no
 # double quote; in the agent a double quote is written as \" (backslash
-# escapes). Groups: 1 the CLF core, 2-10 the CLF groups inside it,
+# escapes). The possessive repeats keep Java from recursing once per character
+# of a long agent. Groups: 1 the CLF core, 2-10 the CLF groups inside it,
 # 11 referer, 12 user agent.
 COMBINED_PATTERN = (
-    r"\A(" + CLF_PATTERN[2:-2] + r')(?: "([^"]*)" "((?:[^"\\]|\\.)*)")?\z'
+    r"\A(" + CLF_PATTERN[2:-2] + r')(?: "([^"]*)" "((?:[^"\\]++|\\.)*+)")?\z'
 )
 COMBINED_REFERER_GROUP = 11
 COMBINED_AGENT_GROUP = 12
@@ -247,12 +248,14 @@ ACCESS_PARSED_SQL = "WITH " + _parsed_cte_sql("access_lines", CLF_PATTERN, "valu
 _COMBINED_TAIL_ONLY = re.sub(r"\((?!\?)", "(?:", CLF_PATTERN[2:-2])
 COMBINED_TAIL_PATTERN = r"\A" + _COMBINED_TAIL_ONLY + r'(?: "([^"]*)" "((?:[^"\\]|\\.)*)")?\z'
 
-_CORE_SQL = f"regexp_extract(value, '{COMBINED_PATTERN}', 1)"
+# DuckDB's expressions never backtrack and have no possessive repeats.
+_COMBINED_SQL = COMBINED_PATTERN.replace("++", "+").replace("*+", "*")
+_CORE_SQL = f"regexp_extract(value, '{_COMBINED_SQL}', 1)"
 
 # The same over the proxy lines, accepting the optional referer/agent tail.
 PROXY_PARSED_SQL = "WITH " + _parsed_cte_sql(
     "proxy_lines",
-    COMBINED_PATTERN,
+    _COMBINED_SQL,
     _CORE_SQL,
     extra=(
         f",\n         CASE WHEN length(value) > length({_CORE_SQL})"

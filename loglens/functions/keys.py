@@ -16,17 +16,21 @@ def log_hour(hour: Column | str = "hour") -> Column:
     return _c(hour).cast("string")
 
 
-def stamp_text() -> Column:
-    """'YYYY-MM-DD hh:mm:ss' with every field zero-padded; its string order is stamp order."""
-    return F.format_string(
-        "%04d-%02d-%02d %02d:%02d:%02d",
-        F.col("year"),
-        F.col("month"),
-        F.col("day"),
-        F.col("hour"),
-        F.col("minute"),
-        F.col("second"),
-    )
+_STAMP_FIELDS = ("year", "month", "day", "hour", "minute", "second")
+
+
+def stamp_number() -> Column:
+    """The stamp as one BIGINT, two digits a field after the year; its order is stamp order."""
+    number = F.col("year").cast("bigint")
+    for name in _STAMP_FIELDS[1:]:
+        number = number * 100 + F.col(name)
+    return number
+
+
+def stamp_text(number: Column) -> Column:
+    """A ``stamp_number`` as 'YYYY-MM-DD hh:mm:ss' with every field zero-padded."""
+    digits = F.lpad(number.cast("string"), 14, "0")
+    return F.regexp_replace(digits, r"(\d+)(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3 $4:$5:$6")
 
 
 def calendar_stamp() -> Column:

@@ -14,9 +14,9 @@ def landing_delay_by_file(landed: DataFrame) -> DataFrame:
     """Per delivery (file, landed_at): seconds after the end of the file's day, and its rows.
 
     The delay is floored to whole seconds, so a delivery half a second before
-    midnight gives -1.
+    midnight gives -1. It is NULL where the file's name holds no real date.
     """
-    day_end = F.date_add(F.to_date(file_day()), 1).cast("timestamp_ntz")
+    day_end = F.date_add(file_day().try_cast("date"), 1).cast("timestamp_ntz")
     micros = F.expr("timestampdiff(MICROSECOND, _day_end, landed_at)")
     return (
         landed.groupBy("file", "landed_at")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import calendar_stamp, log_date, stamp_text
+from loglens.functions.keys import calendar_stamp, log_date, stamp_number, stamp_text
 from loglens.plans.iterate import Checkpointer
 
 
@@ -28,27 +28,27 @@ def distinct_endpoints_per_host(logs: DataFrame) -> DataFrame:
 def host_first_last_seen(logs: DataFrame) -> DataFrame:
     """Per host: requests and the smallest and largest stamp as 'YYYY-MM-DD hh:mm:ss'.
 
-    The stamp text is fixed-width and zero-padded, so its string order is the
-    order of (year, month, day, hour, minute, second).
+    Stamps are compared as numbers and written out once per host.
     """
-    stamp = stamp_text()
-    return logs.groupBy("host").agg(
-        _count().alias("requests"), F.min(stamp).alias("first_seen"), F.max(stamp).alias("last_seen")
+    stamp = stamp_number()
+    seen = logs.groupBy("host").agg(_count().alias("requests"), F.min(stamp).alias("first"), F.max(stamp).alias("last"))
+    return seen.select(
+        "host", "requests", stamp_text(F.col("first")).alias("first_seen"), stamp_text(F.col("last")).alias("last_seen")
     )
 
 
 def daily_new_hosts(logs: DataFrame) -> DataFrame:
     """Per day: hosts whose first day it is (possibly 0) and the day's distinct hosts.
 
-    One shuffle builds the (day, host) table; each host's first day comes from
-    it, and both counts are aggregates of that table, joined per day.
+    The log is read once: each host's first day comes from a window over the
+    table of its distinct days.
     """
-    day_host = logs.groupBy(log_date().alias("log_date"), "host").agg(_count().alias("n"))
-    first_day = day_host.groupBy("host").agg(F.min("log_date").alias("log_date"))
-    new = first_day.groupBy("log_date").agg(_count().alias("new_hosts"))
-    unique = day_host.groupBy("log_date").agg(_count().alias("unique_hosts"))
-    return unique.join(new, "log_date", "left").select(
-        "log_date", F.coalesce("new_hosts", F.lit(0)).cast("bigint").alias("new_hosts"), "unique_hosts"
+    day_host = logs.groupBy("host", log_date().alias("log_date")).agg(_count().alias("n"))
+    first = F.min("log_date").over(Window.partitionBy("host"))
+    return (
+        day_host.select("log_date", (F.col("log_date") == first).alias("is_new"))
+        .groupBy("log_date")
+        .agg(F.count_if("is_new").alias("new_hosts"), _count().alias("unique_hosts"))
     )
 
 

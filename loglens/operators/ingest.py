@@ -100,11 +100,11 @@ def dedup_lines(landed: DataFrame) -> DataFrame:
     """One row per (file, line_no): its first delivery's landed_at and its (unchanging) value.
 
     The aggregation combines copies map-side before the shuffle, so a file
-    delivered many times costs little more than once.
+    delivered many times costs little more than once. The value is part of the
+    key, because aggregating a string would sort all rows.
     """
-    return landed.groupBy("file", "line_no").agg(
-        F.min("landed_at").alias("landed_at"), F.any_value("value").alias("value")
-    )
+    first = landed.groupBy("file", "line_no", "value").agg(F.min("landed_at").alias("landed_at"))
+    return first.select("file", "line_no", "landed_at", "value")
 
 
 __all__ = [

@@ -31,17 +31,20 @@ STATUS_CODES_SCHEMA = T.StructType(
 )
 
 
-def read_log_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: str = "\n") -> DataFrame:
+def read_log_lines(
+    spark: SparkSession, paths: str | Sequence[str], line_sep: str = "\n", partitions: int | None = None
+) -> DataFrame:
     """One row per line of the given text files, as ``value STRING``.
 
     Directories, globs, lists of paths and compressed files (gzip, bzip2, ...)
     are read by Spark's text source. Lines end at ``line_sep`` only, so a
     carriage return before it stays part of the line, exactly as written;
-    blank lines are kept. Bytes that are not UTF-8 become U+FFFD.
+    blank lines are kept. Bytes that are not UTF-8 become U+FFFD. A gzip file is
+    read by one task; ``partitions`` deals the lines out to that many.
     """
     if isinstance(paths, str):
         paths = [paths]
-    return spread(spark.read.option("lineSep", line_sep).text(list(paths)))
+    return _dealt(spark.read.option("lineSep", line_sep).text(list(paths)), partitions)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -52,23 +55,17 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A landed-lines table (file, line_no, landed_at, value) with its fixed schema."""
-    return spread(read_table(spark, path, LANDED_LINES_SCHEMA))
+def read_landed_lines(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """A landed-lines table (file, line_no, landed_at, value) with its fixed schema.
 
+    ``partitions`` deals the rows out to that many tasks; it only pays for a
+    table of few, large row groups.
+    """
+    return _dealt(read_table(spark, path, LANDED_LINES_SCHEMA), partitions)
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has task slots.
 
-    A single large Parquet row group or gzip file is read by one task, and the
-    parse that follows would then run on one core. Only then are the rows
-    dealt round-robin to the task slots; a scan that already has enough
-    splits is returned untouched, so large inputs are never shuffled here.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+def _dealt(df: DataFrame, partitions: int | None) -> DataFrame:
+    return df.repartition(partitions) if partitions else df
 
 
 def lines_of(landed: DataFrame) -> DataFrame:
