@@ -24,7 +24,11 @@ MARKS = NOT_SPACE & ~ALPHANUMERIC
 
 
 def text_features(texts: pa.Array) -> list[np.ndarray]:
-    """The distinct feature numbers of each text, in order."""
+    """The distinct feature numbers of each text, in order. Few texts at a time have their words in memory."""
+    return [x for i in range(0, len(texts), 128) for x in _features(texts.slice(i, 128))]
+
+
+def _features(texts: pa.Array) -> list[np.ndarray]:
     found: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
     for in_word, sizes, salt in ((ALPHANUMERIC, (1, 2), 1), (MARKS, (1, 2, 3), 2)):
         for part in split_words(texts, in_word):
