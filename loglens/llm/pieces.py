@@ -10,9 +10,10 @@ ids of the parts that it has seen.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain, groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Entries of a worker's cache, and the longest part that it keeps.
-CACHE_PARTS, CACHE_LENGTH = 300_000, 48
+CACHE_PARTS, CACHE_LENGTH = 120_000, 48
 _PARTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
@@ -53,10 +54,13 @@ class PieceEncoder:
         self.scores = {p: library.get_score(i) for p, i in self.ids.items()}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.cache: dict[str, bytes] = {}
+        self.letters = {p for p in self.ids if len(p) == 1}
+        made = {p for p in self.ids if self.merged(p) == [p]}
+        #: For each piece the longest other one that it starts with, or "".
+        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in made), "") for p in made}
         self.automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            if self.merged(piece) == [piece]:
-                self.automaton.add_word(piece, piece)
+        for piece in made:
+            self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.raw = [b"" if i in special else library.id_to_piece(i).replace(SPACE, " ").encode() for i in range(n)]
         for value, i in self.bytes.items():
@@ -86,44 +90,40 @@ class PieceEncoder:
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of a text all of whose characters are pieces."""
-        greedy = [piece for _, piece in self.automaton.iter_long(text)]
-        if all(self.fits(a, b) for a, b in pairwise(greedy)):
-            return greedy
-        at: list[list[str]] = [[] for _ in text]
-        for end, piece in self.automaton.iter(text):
-            at[end + 1 - len(piece)].append(piece)
+        longest, shorter, known = self.automaton.iter_long, self.shorter, self.pairs.get
         failed = bytearray(len(text) + 1)
         found: list[str] = []
-        left: list[int] = [len(at[0])]  # for each place on the way: how many of its pieces are untried
-        start = 0
-        while start < len(text):
-            options = at[start]
-            while left[-1]:
-                left[-1] -= 1
-                piece = options[left[-1]]
-                if not failed[start + len(piece)] and (not found or self.fits(found[-1], piece)):
-                    found.append(piece)
-                    start += len(piece)
-                    left.append(len(at[start]) if start < len(text) else 0)
-                    break
+        start, last, piece = 0, "", next(longest(text))[1]
+        while True:
+            while piece:
+                end = start + len(piece)
+                if not failed[end]:
+                    fits = known((last, piece)) if last else True
+                    if fits or fits is None and self.fits(last, piece):
+                        break
+                piece = shorter[piece]
+            if piece:
+                found.append(piece)
+                if end == len(text):
+                    return found
+                start, last, piece = end, piece, next(longest(text, end))[1]
             else:
                 failed[start] = 1
-                left.pop()
-                start -= len(found.pop())
-        return found
+                start, piece = start - len(last), shorter[found.pop()]
+                last = found[-1] if found else ""
 
     def encode_part(self, part: str) -> bytes:
         """The ids of one part, as 32-bit integers in a row; characters without a piece become bytes."""
         ids: list[int] = []
-        known = "".join(c if c in self.ids else "\n" for c in part)
-        start = 0
-        for run in re.split("(\n)", known):
-            if run == "\n":
-                ids += [self.bytes[b] for b in part[start].encode("utf-8", "surrogatepass")]
-            elif run:
-                ids += [self.ids[p] for p in self.pieces(run)]
-            start += len(run)
-        return np.array(ids, np.int32).tobytes()
+        if self.letters.issuperset(part):
+            ids = [self.ids[p] for p in self.pieces(part)]
+        else:
+            for known, run in groupby(part, self.letters.__contains__):
+                if known:
+                    ids += [self.ids[p] for p in self.pieces("".join(run))]
+                else:
+                    ids += [self.bytes[b] for c in run for b in c.encode()]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         parts = text_parts(text)
