@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Entries of a worker's cache, and the longest part that it keeps.
-CACHE_PARTS, CACHE_LENGTH = 120_000, 48
+#: Entries of a worker's caches of parts and of pairs of pieces, and the longest part that it keeps.
+CACHE_PARTS, CACHE_PAIRS, CACHE_LENGTH = 200_000, 300_000, 48
 _PARTS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 
@@ -83,7 +83,7 @@ class PieceEncoder:
         """Whether the merges leave the two neighbouring pieces as they are."""
         known = self.pairs.get((a, b))
         if known is None:
-            if len(self.pairs) >= CACHE_PARTS:
+            if len(self.pairs) >= CACHE_PAIRS:
                 self.pairs.clear()
             known = self.pairs[a, b] = self.merged(a + b) == [a, b]
         return known
