@@ -6,21 +6,29 @@ same partition, and merges and duplicate checks read only the days a batch
 touches (partition pruning).
 
 Merges follow the usual pattern for plain Parquet: compute the new content of
-the touched partitions into a staging folder, then replace exactly those
-partitions with a dynamic partition overwrite.
+the touched days into a staging folder, then replace exactly those partitions
+with a dynamic partition overwrite. ``DayReplacer`` notes each replacement, so
+that one that was cut short is carried out by the next run.
+
+Jobs that run again and again keep a progress folder: the deliveries - pairs
+of file and landed_at - that they have taken in. A file that shows up late, with
+a landed_at already passed, is therefore not missed.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.grammar import RECORD_COLUMNS
-from loglens.operators.ingest import PROVENANCE, parse_access_log, parsed_requests, unparsable_lines, with_time_keys
+from loglens.operators.ingest import PROVENANCE, dedup_lines, parse_access_log, parsed_requests, unparsable_lines, with_time_keys
 from loglens.operators.traffic import daily_traffic_summary
 from loglens.plans.iterate import scratch_path
 
@@ -88,18 +96,18 @@ def quarantine_unparsable_lines(landed: DataFrame, output: str) -> None:
     unparsable_lines(landed).write.mode("overwrite").parquet(output)
 
 
-# Incremental ingest ----------------------------------------------------------------
+# Progress ---------------------------------------------------------------------------
+
+DELIVERY_DDL = "file STRING, landed_at TIMESTAMP_NTZ"
 
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("batch", T.LongType()), T.StructField("through", T.TimestampNTZType())]
-)
 
+def _deliveries(spark: SparkSession, progress: str) -> DataFrame:
+    """The deliveries that a job has taken in."""
+    return read_or_empty(spark, f"{progress}/deliveries", DELIVERY_DDL)
 
-def _committed_through(spark: SparkSession, progress: str):
-    """The landed_at up to which input has been ingested, or None before the first batch."""
-    df = read_or_empty(spark, progress, PROGRESS_SCHEMA)
-    row = df.agg(F.max("batch").alias("b"), F.max("through").alias("t")).first()
-    return (row["b"] if row["b"] is not None else -1), row["t"]
+
+def _record_deliveries(deliveries: DataFrame, progress: str) -> None:
+    deliveries.coalesce(1).write.mode("append").parquet(f"{progress}/deliveries")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
@@ -112,6 +120,31 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) ->
         raise
 
 
+def _pending_batches(landed: DataFrame, progress: str, deliveries_per_batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The lines and the deliveries of each batch that the progress folder lacks.
+
+    A batch is the next ``deliveries_per_batch`` distinct landed_at values. The
+    deliveries are listed once, from two columns of the landed table; each batch
+    then reads its own span of landed_at, which Parquet statistics can prune.
+    """
+    spark = landed.sparkSession
+    listed = scratch_path(spark, "pending")
+    known = _deliveries(spark, progress)
+    landed.select("file", "landed_at").distinct().join(known, ["file", "landed_at"], "left_anti").write.parquet(listed)
+    pending = spark.read.schema(DELIVERY_DDL).parquet(listed)
+    while True:
+        times = pending.select("landed_at").distinct().orderBy("landed_at").limit(deliveries_per_batch)
+        first, last = times.agg(F.min("landed_at"), F.max("landed_at")).first()
+        if last is None:
+            return
+        batch = pending.where(F.col("landed_at") <= F.lit(last))
+        span = landed.where(F.col("landed_at").between(F.lit(first), F.lit(last)))
+        yield span.join(batch, ["file", "landed_at"], "left_semi"), batch
+        pending = pending.where(F.col("landed_at") > F.lit(last))
+
+
+# Incremental ingest -----------------------------------------------------------------
+
 INGEST_DDL = (
     "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, host STRING, client_id STRING, user_id STRING, "
     "year INT, month INT, day INT, hour INT, minute INT, second INT, method STRING, endpoint STRING, "
@@ -119,71 +152,63 @@ INGEST_DDL = (
 )
 
 
-def ingest_next_batches(
-    landed: DataFrame, target: str, progress: str, deliveries_per_batch: int, max_batches: int | None = None
-) -> int:
-    """Ingest the next batches of landed deliveries, in landed_at order; return how many ran.
-
-    A batch is the next ``deliveries_per_batch`` distinct landed_at values
-    after the recorded progress. Its lines are reduced to one row per
-    (file, line_no) with the earliest landed_at, parsed, and anti-joined
-    against the target on (log_date, file, line_no), so redelivered files and
-    doubled lines add nothing; the target is read only in the batch's days
-    (partition pruning). Rows
-    are appended; progress is recorded durably afterwards. A run stopped
-    between the append and the progress record redoes the batch on restart,
-    and the anti-join makes that a no-op, so lines are neither lost nor
-    repeated.
-    """
+def _ingest_batches(landed: DataFrame, target: str, progress: str, deliveries_per_batch: int) -> Iterator[None]:
+    """Ingest one pending batch for each step of the iterator."""
     spark = landed.sparkSession
-    ran = 0
-    while max_batches is None or ran < max_batches:
-        batch_no, through = _committed_through(spark, progress)
-        pending = landed if through is None else landed.where(F.col("landed_at") > F.lit(through))
-        bounds = (
-            pending.select("landed_at")
-            .distinct()
-            .orderBy("landed_at")
-            .limit(deliveries_per_batch)
-            .agg(F.max("landed_at").alias("hi"), F.count(F.lit(1)).alias("n"))
-            .first()
-        )
-        if not bounds["n"]:
-            break
-        hi = bounds["hi"]
-        batch = pending.where(F.col("landed_at") <= F.lit(hi))
-        first_copies = batch.groupBy("file", "line_no").agg(
-            F.min("landed_at").alias("landed_at"), F.any_value("value").alias("value")
-        )
-        records = with_time_keys(parse_access_log(first_copies, keep=PROVENANCE))
-        days = touched_days(records)
+    parsed = scratch_path(spark, "batch")
+    for lines, deliveries in _pending_batches(landed, progress, deliveries_per_batch):
+        with_time_keys(parse_access_log(dedup_lines(lines), keep=PROVENANCE)).write.mode("overwrite").parquet(parsed)
+        records = spark.read.schema(INGEST_DDL).parquet(parsed)
         seen = (
             read_or_empty(spark, target, INGEST_DDL)
-            .where(F.col("log_date").isin(days))
+            .where(F.col("log_date").isin(touched_days(records)))
             .select("log_date", "file", "line_no")
         )
         fresh = records.join(seen, ["log_date", "file", "line_no"], "left_anti").select(*INGEST_COLUMNS)
         write_partitioned(fresh, target, "log_date", mode="append")
-        _record_progress(spark, progress, batch_no + 1, hi)
-        ran += 1
-    return ran
+        _record_deliveries(deliveries, progress)
+        yield
+
+
+def ingest_next_batches(
+    landed: DataFrame, target: str, progress: str, deliveries_per_batch: int, max_batches: int | None = None
+) -> int:
+    """Ingest the next batches of landed deliveries, in landed_at order; return how many ran.
+
+    A batch is the next ``deliveries_per_batch`` distinct landed_at values among
+    the deliveries not yet recorded. Its lines are reduced to one row per
+    (file, line_no) with the earliest landed_at, parsed once into a scratch
+    table, and anti-joined against the target on (log_date, file, line_no), so
+    redelivered files and doubled lines add nothing; the target is read only in
+    the batch's days (partition pruning). Rows are appended; the deliveries are
+    recorded durably afterwards. A run stopped between the append and the record
+    redoes the batch on restart, and the anti-join makes that a no-op, so lines
+    are neither lost nor repeated. A line keeps the landed_at it was ingested
+    with, also if an older delivery of its file shows up later.
+    """
+    return sum(1 for _ in islice(_ingest_batches(landed, target, progress, deliveries_per_batch), max_batches))
 
 
 # Upserts ------------------------------------------------------------------------
 
 UPSERT_COLUMNS = ["file", "line_no", "first_landed_at", "last_landed_at", "deliveries"] + RECORD_COLUMNS
 UPSERT_DDL = (
-    "file STRING, line_no BIGINT, first_landed_at TIMESTAMP_NTZ, last_landed_at TIMESTAMP_NTZ, "
-    "deliveries BIGINT, host STRING, client_id STRING, user_id STRING, year INT, month INT, day INT, "
-    "hour INT, minute INT, second INT, method STRING, endpoint STRING, protocol STRING, "
+    "file STRING, line_no BIGINT, landings ARRAY<TIMESTAMP_NTZ>, host STRING, client_id STRING, user_id STRING, "
+    "year INT, month INT, day INT, hour INT, minute INT, second INT, method STRING, endpoint STRING, protocol STRING, "
     "response_code INT, content_size BIGINT, log_date STRING"
 )
 SUMMARY_DDL = "requests BIGINT, unique_hosts BIGINT, not_found BIGINT, bytes DECIMAL(38,0), log_date STRING"
+REPLACEMENT_DDL = "replacement STRING, staging STRING, finished BOOLEAN"
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted request table, read with its fixed schema."""
-    return read_or_empty(spark, path, UPSERT_DDL).select(*UPSERT_COLUMNS)
+    """The upserted request table, with the first, the last and the number of each line's deliveries."""
+    landings = {
+        "first_landed_at": F.array_min("landings"),
+        "last_landed_at": F.array_max("landings"),
+        "deliveries": F.size("landings").cast("bigint"),
+    }
+    return read_or_empty(spark, path, UPSERT_DDL).withColumns(landings).select(*UPSERT_COLUMNS)
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -191,39 +216,38 @@ def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, SUMMARY_DDL).select("log_date", "requests", "unique_hosts", "not_found", "bytes")
 
 
-def _replace_partitions(spark: SparkSession, merged: DataFrame, target: str, partition_by: str) -> None:
-    """Replace the partitions of ``target`` that ``merged`` covers, through a staging copy.
+class DayReplacer:
+    """Replaces whole days of a table partitioned by ``log_date``, so that a stop at any point loses none.
 
-    The staging folder is written first because a job may not overwrite the
-    folder it reads; it is a fresh folder under the shared checkpoint folder.
+    Spark deletes a day's old folder before it moves the new one in. The new days are therefore written to a
+    staging folder beside the progress record, and noted there, before the table is touched. A new replacer
+    first carries out what an earlier one noted but did not finish. Each run keeps one staging folder.
     """
-    staging = scratch_path(spark, "staging")
-    merged.write.mode("overwrite").partitionBy(partition_by).parquet(staging)
-    staged = spark.read.schema(merged.schema).parquet(staging)
-    (
-        _balanced(staged, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by)
-        .parquet(target)
-    )
-
-
-def _delivery_batches(landed: DataFrame, deliveries_per_batch: int) -> list:
-    """Upper landed_at bound of each batch of consecutive deliveries (a short list of timestamps)."""
-    numbered = (
-        landed.select("landed_at")
-        .distinct()
-        .withColumn("b", F.floor((F.dense_rank().over(Window.orderBy("landed_at")) - 1) / deliveries_per_batch))
-        .groupBy("b")
-        .agg(F.max("landed_at").alias("hi"))
-        .orderBy("b")
-    )
-    return [r["hi"] for r in numbered.collect()]
-
-
-def _record_progress(spark: SparkSession, progress: str, batch_no: int, through) -> None:
-    spark.createDataFrame([(batch_no, through)], PROGRESS_SCHEMA).write.mode("append").parquet(progress)
+
+    def __init__(self, spark: SparkSession, target: str, progress: str, schema: str):
+        self.spark, self.target, self.schema = spark, target, schema
+        self.notes = f"{progress}/replacements"
+        self.staging = f"{progress}/days-{uuid.uuid4().hex}"
+        notes = read_or_empty(spark, self.notes, REPLACEMENT_DDL).groupBy("replacement", "staging")
+        for note in notes.agg(F.bool_or("finished").alias("finished")).where("NOT finished").collect():
+            self._move_in(note["replacement"], note["staging"])
+
+    def replace(self, days: DataFrame) -> None:
+        """Put ``days``, which may be computed from the table itself, in the place of the same days there."""
+        _balanced(days, "log_date").write.mode("overwrite").partitionBy("log_date").parquet(self.staging)
+        replacement = uuid.uuid4().hex
+        self._note(replacement, self.staging, False)
+        self._move_in(replacement, self.staging)
+
+    def _move_in(self, replacement: str, staging: str) -> None:
+        staged = read_or_empty(self.spark, staging, self.schema)
+        writer = _balanced(staged, "log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("log_date").parquet(self.target)
+        self._note(replacement, staging, True)
+
+    def _note(self, replacement: str, staging: str, finished: bool) -> None:
+        note = self.spark.createDataFrame([(replacement, staging, finished)], REPLACEMENT_DDL)
+        note.coalesce(1).write.mode("append").parquet(self.notes)
 
 
 def upsert_parsed_requests(
@@ -231,61 +255,34 @@ def upsert_parsed_requests(
 ) -> None:
     """Merge deliveries, in landed_at order, into a table keyed by (file, line_no).
 
-    For each batch of deliveries the lines are summarised per (file,
-    line_no) - first and last landed_at and the number of distinct deliveries
-    - and parsed; then they are merged with the target rows of the same days:
-    lines seen before get their first/last landed_at and delivery count
-    updated, new lines are inserted. Only the touched ``log_date``
-    partitions are rewritten.
-
-    The merge is idempotent: deliveries are applied in landed_at order, so a
-    target row whose last landed_at is not before the batch's copies already
-    holds them and is kept as it is. With the progress record, a stopped run
-    resumes after its last finished batch, and a batch redone after a stop
-    between its merge and its progress record changes nothing.
+    Each batch's lines are parsed once, with the set of landed_at values they
+    came with, and merged with the target rows of the same days: lines seen
+    before get the new values added to their set, new lines are inserted. Only
+    the touched ``log_date`` partitions are rewritten.
+
+    Sets make the merge idempotent and independent of the order of deliveries:
+    a batch redone after a stop changes nothing, and a delivery that shows up
+    late is counted like any other.
     """
     spark = landed.sparkSession
-    done_batch, through = _committed_through(spark, progress)
-    lo = through
-    for batch_no, hi in enumerate(_delivery_batches(landed, deliveries_per_batch)):
-        if through is not None and hi <= through:
-            continue
-        window = landed.where(F.col("landed_at") <= F.lit(hi))
-        if lo is not None:
-            window = window.where(F.col("landed_at") > F.lit(lo))
-        lo = hi
-        summary = window.groupBy("file", "line_no").agg(
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-            F.count_distinct("landed_at").alias("deliveries"),
-            F.any_value("value").alias("value"),
-        )
-        incoming = with_time_keys(
-            parse_access_log(summary, keep=["file", "line_no", "first_landed_at", "last_landed_at", "deliveries"])
-        ).select(*UPSERT_COLUMNS, "log_date")
-        current = read_or_empty(spark, target, UPSERT_DDL).select(*UPSERT_COLUMNS, "log_date")
-        touched = current.where(F.col("log_date").isin(touched_days(incoming)))
-        old = touched.alias("o")
-        new = incoming.alias("n")
-        applied = F.col("o.last_landed_at") >= F.col("n.first_landed_at")
-        fresh = F.col("n.file").isNotNull() & (F.col("o.file").isNull() | ~applied)
-
-        def pick(c: str, merged):
-            return F.when(fresh, merged).otherwise(F.col(f"o.{c}"))
-
-        merged = old.join(new, ["log_date", "file", "line_no"], "full_outer").select(
+    replacer = DayReplacer(spark, target, progress, UPSERT_DDL)
+    parsed = scratch_path(spark, "batch")
+    for lines, deliveries in _pending_batches(landed, progress, deliveries_per_batch):
+        landings = lines.groupBy("file", "line_no", "value").agg(F.collect_set("landed_at").alias("landings"))
+        records = with_time_keys(parse_access_log(landings, keep=["file", "line_no", "landings"]))
+        records.write.mode("overwrite").parquet(parsed)
+        new = spark.read.schema(UPSERT_DDL).parquet(parsed)
+        old = read_or_empty(spark, target, UPSERT_DDL).where(F.col("log_date").isin(touched_days(new)))
+        none = F.array().cast("array<timestamp_ntz>")
+        merged = old.alias("o").join(new.alias("n"), ["log_date", "file", "line_no"], "full_outer").select(
             "file",
             "line_no",
-            pick("first_landed_at", F.least("o.first_landed_at", "n.first_landed_at")).alias("first_landed_at"),
-            pick("last_landed_at", F.greatest("o.last_landed_at", "n.last_landed_at")).alias("last_landed_at"),
-            pick(
-                "deliveries", F.coalesce("o.deliveries", F.lit(0)) + F.coalesce("n.deliveries", F.lit(0))
-            ).cast("bigint").alias("deliveries"),
+            F.array_union(F.coalesce("o.landings", none), F.coalesce("n.landings", none)).alias("landings"),
             *[F.coalesce(f"o.{c}", f"n.{c}").alias(c) for c in RECORD_COLUMNS],
             "log_date",
         )
-        _replace_partitions(spark, merged, target, "log_date")
-        _record_progress(spark, progress, batch_no, hi)
+        replacer.replace(merged)
+        _record_deliveries(deliveries, progress)
 
 
 def daily_summary_upsert(
@@ -300,25 +297,25 @@ def daily_summary_upsert(
 
     Each batch of deliveries is first ingested into ``lines_store`` (one row
     per file line, so each line counts once however often it is delivered).
-    The days that batch touched are then recomputed from the store - late
-    lines update their own day - and merged into the summary by replacing
+    The days to which that added lines are then recomputed from the store -
+    late lines update their own day - and merged into the summary by replacing
     just those ``log_date`` partitions. The summary keeps its own progress
     record, so after a stop between the two steps the next run first brings
     the summary up to the ingested lines.
     """
     spark = landed.sparkSession
-    while True:
-        ran = ingest_next_batches(landed, lines_store, progress, deliveries_per_batch, max_batches=1)
-        batch_no, ingested = _committed_through(spark, progress)
-        summarized = _committed_through(spark, summary_progress)[1]
-        if ingested is None or (summarized is not None and summarized >= ingested):
-            if not ran:
-                break
-            continue
-        batch = landed.where(F.col("landed_at") <= F.lit(ingested))
-        if summarized is not None:
-            batch = batch.where(F.col("landed_at") > F.lit(summarized))
-        days = touched_days(with_time_keys(parse_access_log(batch)))
-        touched = read_ingested(spark, lines_store).where(F.col("log_date").isin(days))
-        _replace_partitions(spark, daily_traffic_summary(touched), summary, "log_date")
-        _record_progress(spark, summary_progress, batch_no, ingested)
+    replacer = DayReplacer(spark, summary, summary_progress, SUMMARY_DDL)
+
+    def catch_up() -> None:
+        pair = ["file", "landed_at"]
+        unsummed = _deliveries(spark, progress).join(_deliveries(spark, summary_progress), pair, "left_anti")
+        if unsummed.isEmpty():
+            return
+        store = read_or_empty(spark, lines_store, INGEST_DDL)
+        days = touched_days(store.join(unsummed, pair, "left_semi"))
+        replacer.replace(daily_traffic_summary(store.where(F.col("log_date").isin(days))))
+        _record_deliveries(unsummed, summary_progress)
+
+    catch_up()
+    for _ in _ingest_batches(landed, lines_store, progress, deliveries_per_batch):
+        catch_up()

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from loglens import jobs
@@ -70,6 +73,48 @@ def test_upsert_redone_after_a_lost_progress_record_changes_nothing(spark, small
     assert _bag(tables.read_upserted(spark, target)) == once
 
 
+def test_upsert_stopped_while_it_replaces_days_loses_none(spark, small_tables, monkeypatch):
+    landed = jobs.access_landed(spark, small_tables)
+    whole, target, progress = (scratch_path(spark, f"t-{name}") for name in ("whole", "upsert", "up-progress"))
+    tables.upsert_parsed_requests(landed, whole, scratch_path(spark, "t-up-progress"), deliveries_per_batch=30)
+    move_in, moves = tables.DayReplacer._move_in, []
+
+    def stop_at_second(replacer, replacement, staging):
+        moves.append(staging)
+        if len(moves) == 2:
+            day = next(Path(staging.removeprefix("file:")).glob("log_date=*")).name
+            shutil.rmtree(Path(target.removeprefix("file:")) / day, ignore_errors=True)
+            raise InterruptedError("stopped between deleting a day and moving the new one in")
+        move_in(replacer, replacement, staging)
+
+    monkeypatch.setattr(tables.DayReplacer, "_move_in", stop_at_second)
+    with pytest.raises(InterruptedError):
+        tables.upsert_parsed_requests(landed, target, progress, deliveries_per_batch=30)
+    tables.upsert_parsed_requests(landed, target, progress, deliveries_per_batch=30)
+    assert _bag(tables.read_upserted(spark, target)) == _bag(tables.read_upserted(spark, whole))
+
+
+def test_files_that_show_up_late_are_taken_in(spark):
+    # Made-up deliveries: file b becomes visible after file a, but with an earlier landed_at.
+    line = 'h - - [01/Jun/2026:10:00:00 -0400] "GET / HTTP/1.0" 200 1'
+    early, late = dt.datetime(2026, 6, 2, 0, 5), dt.datetime(2026, 6, 3, 0, 5)
+    schema = "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value STRING"
+    rows = [("a", 1, late, line), ("b", 1, early, line), ("b", 2, late, line), ("a", 1, early, line)]
+    ingested, summary, upserted = (scratch_path(spark, f"t-{name}") for name in ("late", "late-sum", "late-up"))
+    progress, summed, merged = (scratch_path(spark, f"t-{name}-progress") for name in ("late", "late-sum", "late-up"))
+    for seen in (rows[:1], rows):
+        landed = spark.createDataFrame(seen, schema)
+        tables.daily_summary_upsert(landed, summary, ingested, progress, summed, deliveries_per_batch=1)
+        tables.upsert_parsed_requests(landed, upserted, merged, deliveries_per_batch=1)
+    assert [r[:3] for r in _bag(tables.read_ingested(spark, ingested))] == [("a", 1, late), ("b", 1, early), ("b", 2, late)]
+    assert _bag(tables.read_daily_summary(spark, summary)) == [("2026-06-01", 3, 1, 0, 3)]
+    assert [r[:5] for r in _bag(tables.read_upserted(spark, upserted))] == [
+        ("a", 1, early, late, 2),
+        ("b", 1, early, early, 1),
+        ("b", 2, late, late, 1),
+    ]
+
+
 def test_daily_summary_catches_up_after_a_stop(spark, small_tables):
     landed = jobs.access_landed(spark, small_tables)
     summary, store = scratch_path(spark, "t-sum"), scratch_path(spark, "t-sum-lines")
