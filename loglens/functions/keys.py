@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +13,12 @@ def log_date(year: Column | str = "year", month: Column | str = "month", day: Co
     return F.format_string("%d-%02d-%02d", _c(year), _c(month), _c(day))
 
 
+def by_day(logs: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregates per day and ``keys``; days are grouped as integers and written out once per group."""
+    groups = logs.groupBy("year", "month", "day", *keys).agg(*aggregates)
+    return groups.select(log_date().alias("log_date"), *groups.columns[3:])
+
+
 def log_hour(hour: Column | str = "hour") -> Column:
     """Hour-of-day key as an unpadded string ('9', not '09')."""
     return _c(hour).cast("string")

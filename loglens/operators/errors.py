@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL, RECORD_COLUMNS_SQL
 
-from loglens.functions.keys import log_date, log_hour
+from loglens.functions.keys import by_day, log_date, log_hour
 
 
 def error_requests(logs: DataFrame) -> DataFrame:
@@ -40,29 +40,21 @@ def error_rate_by_endpoint(logs: DataFrame) -> DataFrame:
 
 def daily_error_rate(logs: DataFrame) -> DataFrame:
     """Per day: requests, non-200 responses and their share."""
-    return (
-        logs.groupBy(log_date().alias("log_date"))
-        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("response_code") != 200).alias("errors"))
-        .withColumn("error_rate", F.col("errors").cast("double") / F.col("requests").cast("double"))
-    )
+    errors = F.count_if(F.col("response_code") != 200).alias("errors")
+    daily = by_day(logs, [], F.count(F.lit(1)).alias("requests"), errors)
+    return daily.withColumn("error_rate", F.col("errors").cast("double") / F.col("requests").cast("double"))
 
 
 def not_found_by_endpoint_day(logs: DataFrame) -> DataFrame:
     """404 counts per (endpoint, day)."""
-    return (
-        not_found_requests(logs)
-        .groupBy("endpoint", log_date().alias("log_date"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    daily = by_day(not_found_requests(logs), ["endpoint"], F.count(F.lit(1)).alias("requests"))
+    return daily.select("endpoint", "log_date", "requests")
 
 
 def not_found_by_day_hour(logs: DataFrame) -> DataFrame:
     """404 counts per (day, hour of day): the heat map of broken links."""
-    return (
-        not_found_requests(logs)
-        .groupBy(log_date().alias("log_date"), log_hour().alias("log_hour"))
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    hourly = by_day(not_found_requests(logs), ["hour"], F.count(F.lit(1)).alias("requests"))
+    return hourly.select("log_date", log_hour().alias("log_hour"), "requests")
 
 
 def hourly_not_found_spikes(logs: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -19,20 +19,21 @@ def link_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     round's ranks are checkpointed to the shared folder next to the previous
     ones, so lineage never grows and the convergence test is one aggregate.
 
-    The edges are checkpointed hash-partitioned by source and the ranks by
+    The edges are checkpointed first, so the log behind them is read once, and then hash-partitioned by source and the ranks by
     node, into the same number of partitions, and checkpoints keep that
     partitioning: the edge-rank join then moves no data, and a round shuffles
     only the per-target contributions, which combine map-side.
     """
     spark = edges.sparkSession
+    ckpt = Checkpointer(spark)
     e = edges.select(
         F.col("source_path").alias("src"), F.col("endpoint").alias("dst"), F.col("requests").cast("double").alias("w")
     )
+    e = ckpt.cut(e, force=True)
     out_weight = e.groupBy("src").agg(F.sum("w").alias("out_w"))
     norm = e.join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p"))
     nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
-    ckpt = Checkpointer(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     norm = ckpt.cut(norm.repartition(parts, "src"), force=True)
     nodes = nodes.select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))

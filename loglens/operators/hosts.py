@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import calendar_stamp, log_date, stamp_number, stamp_text
+from loglens.functions.keys import by_day, calendar_stamp, stamp_number, stamp_text
 from loglens.plans.iterate import Checkpointer
 
 
@@ -43,7 +43,7 @@ def daily_new_hosts(logs: DataFrame) -> DataFrame:
     The log is read once: each host's first day comes from a window over the
     table of its distinct days.
     """
-    day_host = logs.groupBy("host", log_date().alias("log_date")).agg(_count().alias("n"))
+    day_host = by_day(logs, ["host"], _count().alias("n"))
     first = F.min("log_date").over(Window.partitionBy("host"))
     return (
         day_host.select("log_date", (F.col("log_date") == first).alias("is_new"))
@@ -116,22 +116,21 @@ def host_user_components(logs: DataFrame) -> DataFrame:
     propagation: every user takes the smallest label among its hosts, every
     host the smallest label among its users, until no label changes. Each
     round is two joins and two aggregations over the deduplicated edges, so
-    a user shared by many hosts is combined map-side. The edges are kept
-    twice, checkpointed by host and by user, so neither join moves them.
+    a user shared by many hosts is combined map-side. The edges are
+    checkpointed once, so the log is read once, and left unpartitioned, so
+    adaptive execution can split a name that very many hosts share.
     Labels only shrink, so the loop ends after at most (graph diameter + 1)
     rounds; each round's labels are a reliable checkpoint, which cuts the
     lineage.
     """
     spark = logs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = logs.where(F.col("user_id") != "-").select("host", "user_id").distinct()
     ckpt = Checkpointer(spark)
-    by_host = ckpt.cut(edges.repartition(parts, "host"))
-    by_user = ckpt.cut(edges.repartition(parts, "user_id"))
-    labels = ckpt.cut(by_host.select("host").distinct().withColumn("component", F.col("host")).repartition(parts, "host"))
+    edges = ckpt.cut(edges)
+    labels = ckpt.cut(edges.select("host").distinct().withColumn("component", F.col("host")))
     while True:
-        user_label = by_host.join(labels, "host").groupBy("user_id").agg(F.min("component").alias("ulabel"))
-        new_labels = by_user.join(user_label, "user_id").groupBy("host").agg(F.min("ulabel").alias("component"))
+        user_label = edges.join(labels, "host").groupBy("user_id").agg(F.min("component").alias("ulabel"))
+        new_labels = edges.join(user_label, "user_id").groupBy("host").agg(F.min("ulabel").alias("component"))
         new_labels = ckpt.cut(new_labels)
         changed = new_labels.join(labels.withColumnRenamed("component", "old"), "host").where(
             F.col("component") != F.col("old")

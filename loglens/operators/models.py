@@ -133,7 +133,7 @@ def daily_request_forecast(logs: DataFrame, horizon: int = 7) -> DataFrame:
     Daily totals (one row per calendar day, at most a few thousand rows for
     years of logs) are fitted with a least-squares trend using the SQL
     aggregates ``regr_slope`` and ``regr_intercept``, scaled by each weekday's
-    mean ratio of actual to trend. Days whose stamp is not a calendar date are
+    mean ratio of actual to trend; they are checkpointed, so the log is read once. Days whose stamp is not a calendar date are
     left out of the fit.
     """
     daily = (
@@ -142,6 +142,7 @@ def daily_request_forecast(logs: DataFrame, horizon: int = 7) -> DataFrame:
         .groupBy(F.to_date("ts").alias("d"))
         .agg(F.count(F.lit(1)).cast("double").alias("y"))
     )
+    daily = Checkpointer(logs.sparkSession).cut(daily, force=True)
     origin = daily.agg(F.min("d")).scalar()
     daily = daily.withColumn("x", F.datediff("d", origin).cast("double"))
     fit = daily.agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("icept"))

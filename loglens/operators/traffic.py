@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import file_server, log_date, log_hour
+from loglens.functions.keys import by_day, file_server, log_hour
 
 
 def _count():
@@ -57,7 +57,7 @@ def response_code_counts_labeled(logs: DataFrame, status_codes: DataFrame) -> Da
 
 def response_code_counts_by_day(logs: DataFrame) -> DataFrame:
     """Status-code histogram of each day."""
-    return logs.groupBy(log_date().alias("log_date"), "response_code").agg(_count().alias("requests"))
+    return by_day(logs, ["response_code"], _count().alias("requests"))
 
 
 def status_counts_by_server(logs: DataFrame) -> DataFrame:
@@ -78,9 +78,8 @@ def bytes_by_server_day(logs: DataFrame) -> DataFrame:
     Needs the ``file`` provenance column; sizes logged as '-' count as 0.
     Sums are taken per file first, so each file name is parsed once.
     """
-    per_file = logs.groupBy("file", log_date().alias("log_date")).agg(
-        F.sum(F.col("content_size").cast("decimal(38,0)")).alias("bytes"), _count().alias("n")
-    )
+    size = F.col("content_size").cast("decimal(38,0)")
+    per_file = by_day(logs, ["file"], F.sum(size).alias("bytes"), _count().alias("n"))
     return per_file.groupBy(file_server().alias("server"), "log_date").agg(
         F.sum("bytes").cast("decimal(38,0)").alias("bytes"), F.sum("n").cast("bigint").alias("requests")
     )
@@ -98,9 +97,8 @@ def protocol_counts(logs: DataFrame) -> DataFrame:
 
 def hourly_requests(logs: DataFrame) -> DataFrame:
     """Requests per (day, hour of day) that occurs."""
-    return logs.groupBy(log_date().alias("log_date"), log_hour().alias("log_hour")).agg(
-        _count().alias("requests")
-    )
+    hourly = by_day(logs, ["hour"], _count().alias("requests"))
+    return hourly.select("log_date", log_hour().alias("log_hour"), "requests")
 
 
 def peak_hour_per_day(logs: DataFrame) -> DataFrame:
@@ -108,7 +106,7 @@ def peak_hour_per_day(logs: DataFrame) -> DataFrame:
 
     Picked with ``max_by`` in an aggregate, so no window sorts a day's rows.
     """
-    hourly = logs.groupBy(log_date().alias("log_date"), F.col("hour")).agg(_count().alias("requests"))
+    hourly = by_day(logs, ["hour"], _count().alias("requests"))
     best = F.max_by(F.struct("hour", "requests"), F.struct(F.col("requests"), -F.col("hour")))
     return (
         hourly.groupBy("log_date")
@@ -119,7 +117,7 @@ def peak_hour_per_day(logs: DataFrame) -> DataFrame:
 
 def daily_host_requests(logs: DataFrame) -> DataFrame:
     """Requests per (day, host); hosts compare exactly."""
-    return logs.groupBy(log_date().alias("log_date"), "host").agg(_count().alias("requests"))
+    return by_day(logs, ["host"], _count().alias("requests"))
 
 
 def daily_unique_hosts(logs: DataFrame) -> DataFrame:
@@ -138,7 +136,9 @@ def daily_avg_requests_per_host(logs: DataFrame) -> DataFrame:
 
 def daily_traffic_summary(logs: DataFrame) -> DataFrame:
     """Per day: requests, exact distinct hosts, 404s and the exact byte total."""
-    per_host = logs.groupBy(log_date().alias("log_date"), "host").agg(
+    per_host = by_day(
+        logs,
+        ["host"],
         _count().alias("requests"),
         F.count_if(F.col("response_code") == 404).alias("not_found"),
         F.sum(F.col("content_size").cast("decimal(38,0)")).alias("bytes"),
