@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import file_day, log_date
+from loglens.functions.keys import by_day, file_day
 
 
 def landing_delay_by_file(landed: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def late_line_counts(records: DataFrame) -> DataFrame:
     Needs parsed records that keep the ``file`` column. Lines are counted
     per (file, day) first, so the file's day is cut from each name once.
     """
-    per_day = records.groupBy("file", log_date().alias("log_date")).agg(F.count(F.lit(1)).alias("n"))
+    per_day = by_day(records, ["file"], F.count(F.lit(1)).alias("n"))
     late = F.col("log_date") < file_day()
     return per_day.groupBy("file").agg(
         F.sum("n").cast("bigint").alias("parsed_lines"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL, RECORD_COLUMNS_SQL
 
-from loglens.functions.keys import by_day, log_date, log_hour
+from loglens.functions.keys import by_day, log_hour
 
 
 def error_requests(logs: DataFrame) -> DataFrame:
@@ -66,9 +66,8 @@ def hourly_not_found_spikes(logs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     Both come from exact integer sums (count, sum, sum of squares) divided
     once, so they do not depend on how the cells are partitioned.
     """
-    cells = logs.groupBy(log_date().alias("log_date"), log_hour().alias("log_hour")).agg(
-        F.count_if(F.col("response_code") == 404).alias("not_found")
-    )
+    cells = by_day(logs, ["hour"], F.count_if(F.col("response_code") == 404).alias("not_found"))
+    cells = cells.withColumn("log_hour", log_hour())
     x = F.col("not_found").cast("decimal(38,0)")
     sums = cells.agg(
         F.count(F.lit(1)).cast("decimal(38,0)").alias("n"), F.sum(x).alias("s1"), F.sum(x * x).alias("s2")

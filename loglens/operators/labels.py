@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import log_date, log_hour, normalized_host
+from loglens.functions.keys import by_day, log_hour, normalized_host
 
 
 def current_host_labels(host_labels: DataFrame) -> DataFrame:
@@ -30,12 +30,11 @@ def current_host_labels(host_labels: DataFrame) -> DataFrame:
 def bot_traffic_share(logs: DataFrame, host_labels: DataFrame) -> DataFrame:
     """Requests per (day, label), label being the host's current 'bot' or 'human', else 'unknown'.
 
-    Requests are first reduced to (day, normalised host) counts, so the join
-    with the label table sees one row per host and day, not one per request.
+    Requests are first reduced to (day, host) counts, so hosts are normalised
+    and joined with the label table once per host and day, not per request.
     """
-    per_host_day = logs.groupBy(log_date().alias("log_date"), normalized_host("host").alias("host")).agg(
-        F.count(F.lit(1)).alias("requests")
-    )
+    per_host_day = by_day(logs, ["host"], F.count(F.lit(1)).alias("requests"))
+    per_host_day = per_host_day.withColumn("host", normalized_host("host"))
     current = current_host_labels(host_labels).select("host", "label")
     return (
         per_host_day.join(current, "host", "left")
@@ -47,12 +46,11 @@ def bot_traffic_share(logs: DataFrame, host_labels: DataFrame) -> DataFrame:
 def bot_share_by_hour(logs: DataFrame, host_labels: DataFrame) -> DataFrame:
     """Per (day, hour): requests, those from hosts currently labelled 'bot', and their share.
 
-    Requests are reduced to (day, hour, normalised host) counts before the
-    join with the label table, so the join sees one row per host and hour.
+    Requests are first reduced to (day, hour, host) counts, so hosts are
+    normalised and joined with the label table once per host and hour.
     """
-    per_host_hour = logs.groupBy(
-        log_date().alias("log_date"), log_hour().alias("log_hour"), normalized_host("host").alias("host")
-    ).agg(F.count(F.lit(1)).alias("requests"))
+    per_host_hour = by_day(logs, ["hour", "host"], F.count(F.lit(1)).alias("requests"))
+    per_host_hour = per_host_hour.withColumns({"log_hour": log_hour(), "host": normalized_host("host")})
     bots = current_host_labels(host_labels).where(F.col("label") == "bot").select("host", F.lit(True).alias("bot"))
     return (
         per_host_hour.join(bots, "host", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import log_date
+from loglens.functions.keys import by_day
 
 QUANTILES = (0.5, 0.9, 0.99)
 
@@ -32,9 +32,7 @@ def _distinct_estimate(col: str, lg_k: int):
 
 def approx_daily_unique_hosts(logs: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct hosts per day."""
-    return logs.groupBy(log_date().alias("log_date")).agg(
-        _distinct_estimate("host", lg_k).alias("unique_hosts_estimate")
-    )
+    return by_day(logs, [], _distinct_estimate("host", lg_k).alias("unique_hosts_estimate"))
 
 
 def approx_distinct_endpoints_per_host(logs: DataFrame, lg_k: int = 14) -> DataFrame:
