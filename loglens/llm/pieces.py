@@ -153,31 +153,25 @@ def _encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(model)
 
 
-def encode_pieces(text: Column, model: bytes) -> Column:
-    """The ids of a text, without begin or end; a null text has none."""
+def encode_and_decode(text: Column, model: bytes) -> Column:
+    """The ids of a text, without begin or end, and the text that they decode to; a null text counts as empty.
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    One function does both, so that a task needs a single worker with a single encoder.
+    """
+
+    def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(model)
         for texts in batches:
             ids = [encoder.encode(x.as_py() or "") for x in texts]
-            splits = np.fromiter(chain([0], map(len, ids)), np.int64).cumsum()
-            flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-            yield pa.ListArray.from_arrays(pa.array(splits, pa.int32()), pa.array(flat))
-
-    return F.arrow_udf(encode, "array<int>")(text)
-
-
-def decode_pieces(ids: Column, model: bytes) -> Column:
-    """The text of an array of ids; null or empty gives an empty text."""
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(model)
-        for lists in batches:
-            yield pa.array([encoder.decode(x.values.to_numpy()) if x.is_valid and len(x) else "" for x in lists], pa.string())
+            decoded = pa.array([encoder.decode(x) if len(x) else "" for x in ids], pa.string())
+            splits = pa.array(np.fromiter(chain([0], map(len, ids)), np.int64).cumsum(), pa.int32())
+            flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
+            yield pa.StructArray.from_arrays([pa.ListArray.from_arrays(splits, flat), decoded], ["ids", "decoded"])
 
-    return F.arrow_udf(decode, "string")(ids)
+    return F.arrow_udf(convert, "ids array<int>, decoded string")(text)
 
 
 def round_trip(docs: DataFrame, model: bytes, *, text: str = "text") -> DataFrame:
     """Adds the ids of each text and the text decoded from them; they replace columns ids and decoded."""
-    return docs.withColumn("ids", encode_pieces(F.col(text), model)).withColumn("decoded", decode_pieces(F.col("ids"), model))
+    both = encode_and_decode(F.col(text), model)
+    return docs.withColumns({"ids": both["ids"], "decoded": both["decoded"]})
