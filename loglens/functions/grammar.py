@@ -265,4 +265,12 @@ PROXY_PARSED_SQL = "WITH " + _parsed_cte_sql(
     ),
 )
 
+# The same over the application servers' lines, which end in a duration.
+TIMED_PARSED_SQL = "WITH " + _parsed_cte_sql(
+    "timed_lines",
+    CLF_PATTERN[:-2] + r" (?:-|[0-9]{1,11})\z",
+    r"regexp_extract(value, '\A((?s:.*)) [^ ]*\z', 1)",
+    extra=",\n         TRY_CAST(regexp_extract(value, '[^ ]*\\z') AS BIGINT) AS duration_us",
+)
+
 RECORD_COLUMNS_SQL = ", ".join(RECORD_COLUMNS)

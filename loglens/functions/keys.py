@@ -54,6 +54,19 @@ def calendar_stamp() -> Column:
     return F.when(F.col("second").between(0, 59), ts)
 
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def since_epoch(unit: str, stamp: Column) -> Column:
+    """Whole units (SECOND or MICROSECOND) from 1970-01-01 00:00 to a wall-clock stamp, no zone involved."""
+    return F.timestamp_diff(unit, F.expr(_EPOCH), stamp)
+
+
+def instant(unit: str, number: Column | str) -> Column:
+    """The wall-clock stamp that ``since_epoch`` turned into a number."""
+    return F.timestamp_add(unit, _c(number), F.expr(_EPOCH))
+
+
 def file_day(file: Column | str = "file") -> Column:
     """A delivered file's day, 'YYYY-MM-DD', from the eight digits after 'access_log-' in its name."""
     digits = F.regexp_extract(_c(file), r"access_log-(\d{8})", 1)
@@ -79,3 +92,8 @@ def normalized_host(host: Column | str = "host") -> Column:
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+# Reference SQL (DuckDB): whether a parsed record's stamp is a real date and time.
+REAL_STAMP_SQL = """month BETWEEN 1 AND 12 AND hour BETWEEN 0 AND 23 AND minute BETWEEN 0 AND 59
+    AND second BETWEEN 0 AND 59 AND year >= 1 AND day BETWEEN 1 AND day(last_day(make_date(year, month, 1)))"""

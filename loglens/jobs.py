@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import combined, delivery, errors, graph, hosts, ingest, labels, models, ranking, sketches, traffic
-from loglens.plans import report, tables
+from loglens.operators import combined, delivery, errors, graph, hosts, ingest, labels, models, ranking, sketches, timed, traffic, visits
+from loglens.plans import exports, report, tables
 from loglens.plans.iterate import scratch_path
 from loglens.sources.lines import (
     HOST_LABELS_SCHEMA,
@@ -38,6 +38,11 @@ def proxy_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_landed_lines(spark, table_path(tables_dir, "proxy_lines"))
 
 
+def timed_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed application-server lines, which end in the time taken."""
+    return read_landed_lines(spark, table_path(tables_dir, "timed_lines"))
+
+
 def access_records(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     """Parsed access-log requests, every stored row counted (repeats included)."""
     return ingest.parse_access_log(access_landed(spark, tables_dir), keep=keep)
@@ -384,6 +389,30 @@ def run_endpoint_link_rank(spark, tables_dir):
     return graph.link_rank(combined.referer_endpoint_edges(proxy_records(spark, tables_dir)))
 
 
+# Response times and visits ----------------------------------------------------
+
+
+def run_parse_timed_log(spark, tables_dir):
+    return timed.parse_timed_log(timed_landed(spark, tables_dir))
+
+
+def run_peak_concurrent_requests(spark, tables_dir):
+    return timed.peak_concurrent_requests(timed.parse_timed_log(timed_landed(spark, tables_dir)))
+
+
+def run_entry_exit_pages(spark, tables_dir):
+    lines = ingest.dedup_lines(access_landed(spark, tables_dir))
+    return visits.entry_exit_pages(ingest.parse_access_log(lines, ["file", "line_no"]))
+
+
+def run_host_return_rate(spark, tables_dir):
+    return visits.host_return_rate(access_records(spark, tables_dir))
+
+
+def run_top_probing_hosts(spark, tables_dir):
+    return visits.top_probing_hosts(access_records(spark, tables_dir))
+
+
 # Reports ----------------------------------------------------------------------
 
 
@@ -402,6 +431,12 @@ def run_log_report_combined(spark, tables_dir):
     return _written_report(spark, rep, "report-combined")
 
 
+def run_latency_report(spark, tables_dir):
+    out = scratch_path(spark, "latency")
+    exports.write_latency_report(timed_landed(spark, tables_dir), out)
+    return spark.read.parquet(out)
+
+
 def run_not_found_report(spark, tables_dir):
     return report.not_found_report(lines_of(access_landed(spark, tables_dir)))
 
