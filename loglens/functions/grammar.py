@@ -204,7 +204,7 @@ def combined_record(line: Column, with_tail: bool = False) -> Column:
 _MONTH_LIST_SQL = "[" + ", ".join(f"'{m}'" for m in MONTHS) + "]"
 
 
-def _parsed_cte_sql(table: str, accept: str, line: str, extra: str = "") -> str:
+def parsed_cte_sql(table: str, accept: str, line: str, extra: str = "") -> str:
     """CTEs over ``table``: rows flagged by ``accept``; fields cut by CLF groups from ``line``."""
 
     def grp(i: int) -> str:
@@ -241,7 +241,7 @@ keyed AS (
 
 # CTEs lines_checked (every row with an ok flag), parsed and keyed (with
 # log_date and log_hour) over the access lines.
-ACCESS_PARSED_SQL = "WITH " + _parsed_cte_sql("access_lines", CLF_PATTERN, "value")
+ACCESS_PARSED_SQL = "WITH " + parsed_cte_sql("access_lines", CLF_PATTERN, "value")
 
 # The combined grammar with only the referer (1) and agent (2) captured, for
 # engines that number at most nine groups.
@@ -253,7 +253,7 @@ _COMBINED_SQL = COMBINED_PATTERN.replace("++", "+").replace("*+", "*")
 _CORE_SQL = f"regexp_extract(value, '{_COMBINED_SQL}', 1)"
 
 # The same over the proxy lines, accepting the optional referer/agent tail.
-PROXY_PARSED_SQL = "WITH " + _parsed_cte_sql(
+PROXY_PARSED_SQL = "WITH " + parsed_cte_sql(
     "proxy_lines",
     _COMBINED_SQL,
     _CORE_SQL,
@@ -266,7 +266,7 @@ PROXY_PARSED_SQL = "WITH " + _parsed_cte_sql(
 )
 
 # The same over the application servers' lines, which end in a duration.
-TIMED_PARSED_SQL = "WITH " + _parsed_cte_sql(
+TIMED_PARSED_SQL = "WITH " + parsed_cte_sql(
     "timed_lines",
     CLF_PATTERN[:-2] + r" (?:-|[0-9]{1,11})\z",
     r"regexp_extract(value, '\A((?s:.*)) [^ ]*\z', 1)",

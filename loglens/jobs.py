@@ -1,7 +1,7 @@
 """Runnable jobs over a tables folder.
 
 Each ``run_<name>(spark, tables_dir)`` reads the landed tables by name from
-``tables_dir`` (``access_lines``, ``proxy_lines``, ``host_labels``,
+``tables_dir`` (``access_lines``, ``proxy_lines``, ``timed_lines``, ``host_labels``,
 ``status_codes``, each a Parquet table), runs one analysis over all of it
 and returns the result DataFrame. Jobs that write tables put them under a
 fresh folder inside the session's shared checkpoint folder and return the
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import combined, delivery, errors, graph, hosts, ingest, labels, models, ranking, sketches, timed, traffic, visits
+from loglens.operators import combined, delivery, errors, graph, hosts, ingest, labels, models, ranking, rewrites, sketches, timed, traffic, visits
 from loglens.plans import exports, report, tables
 from loglens.plans.iterate import scratch_path
 from loglens.sources.lines import (
@@ -413,6 +413,28 @@ def run_top_probing_hosts(spark, tables_dir):
     return visits.top_probing_hosts(access_records(spark, tables_dir))
 
 
+# Rewritten logs ---------------------------------------------------------------
+
+
+def run_merge_server_logs(spark, tables_dir):
+    table = scratch_path(spark, "merged")
+    exports.write_merged_log(access_landed(spark, tables_dir), table, f"{table}-text", f"{table}-unplaced")
+    return spark.read.parquet(table)
+
+
+def run_publish_anonymized_log(spark, tables_dir):
+    """Publish the log with an example secret; returns the published lines with their places."""
+    landed, secret = access_landed(spark, tables_dir), "example-secret"
+    exports.publish_anonymized_log(landed, secret, scratch_path(spark, "published"))
+    return rewrites.anonymize_log(landed, secret)
+
+
+def run_recover_rejected_lines(spark, tables_dir):
+    table = scratch_path(spark, "recovered")
+    exports.recover_into(access_landed(spark, tables_dir), table, f"{table}-quarantine")
+    return tables.read_ingested(spark, table).select(*exports.RECOVERED_COLUMNS)
+
+
 # Reports ----------------------------------------------------------------------
 
 
