@@ -54,17 +54,19 @@ def calendar_stamp() -> Column:
     return F.when(F.col("second").between(0, 59), ts)
 
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+def since_epoch(stamp: Column | str) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock stamp.
 
-
-def since_epoch(unit: str, stamp: Column) -> Column:
-    """Whole units (SECOND or MICROSECOND) from 1970-01-01 00:00 to a wall-clock stamp, no zone involved."""
-    return F.timestamp_diff(unit, F.expr(_EPOCH), stamp)
+    ``timestampdiff`` would read both in the session's time zone and be an hour off across a clock change.
+    """
+    stamp = _c(stamp)
+    days = F.unix_date(stamp.cast("date")).cast("bigint")
+    return days * 86400 + F.hour(stamp) * 3600 + F.minute(stamp) * 60 + F.second(stamp)
 
 
 def instant(unit: str, number: Column | str) -> Column:
-    """The wall-clock stamp that ``since_epoch`` turned into a number."""
-    return F.timestamp_add(unit, _c(number), F.expr(_EPOCH))
+    """The wall-clock stamp so many units (SECOND or MICROSECOND) after 1970-01-01 00:00."""
+    return F.timestamp_add(unit, _c(number), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def file_day(file: Column | str = "file") -> Column:

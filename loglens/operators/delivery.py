@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import by_day, file_day
+from loglens.functions.keys import by_day, file_day, since_epoch
 
 
 def landing_delay_by_file(landed: DataFrame) -> DataFrame:
@@ -17,15 +17,13 @@ def landing_delay_by_file(landed: DataFrame) -> DataFrame:
     midnight gives -1. It is NULL where the file's name holds no real date.
     """
     day_end = F.date_add(file_day().try_cast("date"), 1).cast("timestamp_ntz")
-    micros = F.expr("timestampdiff(MICROSECOND, _day_end, landed_at)")
     return (
         landed.groupBy("file", "landed_at")
         .agg(F.count(F.lit(1)).alias("lines"))
-        .withColumn("_day_end", day_end)
         .select(
             "file",
             "landed_at",
-            F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"),
+            (since_epoch("landed_at") - since_epoch(day_end)).alias("delay_seconds"),
             "lines",
         )
     )

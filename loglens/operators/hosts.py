@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import by_day, calendar_stamp, stamp_number, stamp_text
+from loglens.functions.keys import by_day, calendar_stamp, instant, since_epoch, stamp_number, stamp_text
 from loglens.plans.iterate import Checkpointer
 
 
@@ -67,45 +67,40 @@ def host_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     The result equals a single ordered pass over each host's requests.
     """
     per_second = (
-        logs.select("host", calendar_stamp().alias("ts"))
-        .where(F.col("ts").isNotNull())
-        .groupBy("host", "ts")
-        .agg(_count().alias("n"))
-        .withColumn("secs", _epoch("ts"))
-    )
-    sliced = per_second.withColumn("slice", F.floor(F.col("secs") / 86400))
-    in_slice = Window.partitionBy("host", "slice").orderBy("secs")
-    local = (
-        sliced.withColumn("gap", F.col("secs") - F.lag("secs").over(in_slice))
-        .withColumn("brk", F.when(F.col("gap").isNull() | (F.col("gap") > gap_seconds), 1).otherwise(0))
-        .withColumn("sid", F.sum("brk").over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("host", "slice", "sid")
-        .agg(
-            F.min("secs").alias("start_secs"),
-            F.max("secs").alias("end_secs"),
-            F.min("ts").alias("session_start"),
-            F.max("ts").alias("session_end"),
-            F.sum("n").alias("requests"),
-        )
+        logs.select("host", since_epoch(calendar_stamp()).alias("secs"))
+        .where(F.col("secs").isNotNull())
+        .groupBy("host", "secs")
+        .agg(_count().alias("requests"))
     )
-    by_host = Window.partitionBy("host").orderBy("start_secs")
+    runs = per_second.select("host", F.col("secs").alias("start_secs"), F.col("secs").alias("end_secs"), "requests")
+    in_days = runs.withColumn("day", F.floor(F.col("start_secs") / 86400))
+    return with_session_stamps(join_runs(join_runs(in_days, ["host", "day"], gap_seconds), ["host"], gap_seconds))
+
+
+def join_runs(runs: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Join each key's runs of requests that are at most ``gap_seconds`` apart.
+
+    Runs have ``start_secs``, ``end_secs`` and ``requests``, and don't overlap within a key.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("start_secs")
+    gap = F.col("start_secs") - F.lag("end_secs").over(in_order)
     return (
-        local.withColumn("gap", F.col("start_secs") - F.lag("end_secs").over(by_host))
-        .withColumn("brk", F.when(F.col("gap").isNull() | (F.col("gap") > gap_seconds), 1).otherwise(0))
-        .withColumn("session", F.sum("brk").over(by_host.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("host", "session")
+        runs.withColumn("opens", F.when(gap <= gap_seconds, 0).otherwise(1))
+        .withColumn("session", F.sum("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "session")
         .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
+            F.min("start_secs").alias("start_secs"),
+            F.max("end_secs").alias("end_secs"),
             F.sum("requests").cast("bigint").alias("requests"),
         )
         .drop("session")
     )
 
 
-def _epoch(ts: str):
-    """Seconds since 1970-01-01 00:00 of a wall-clock TIMESTAMP_NTZ (no zone involved)."""
-    return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {ts})")
+def with_session_stamps(runs: DataFrame) -> DataFrame:
+    """Runs of requests as sessions: host, session_start, session_end and requests."""
+    start, end = instant("SECOND", "start_secs"), instant("SECOND", "end_secs")
+    return runs.select("host", start.alias("session_start"), end.alias("session_end"), "requests")
 
 
 def host_user_components(logs: DataFrame) -> DataFrame:

@@ -9,10 +9,10 @@ Sinks:
 
 * Append sinks are Spark's file sink, which is exactly-once with its own log.
 * Keyed results (counts per key, kept up to date) are written as a change
-  log: every micro-batch writes its updated rows into ``batch_id=<n>`` of the
-  sink, replacing that folder if the batch is retried. The current table is
-  the latest row of each key (``read_changelog``), so retries and restarts
-  never double anything.
+  log: every micro-batch writes its updated rows into a folder of its own,
+  replacing that folder if the batch is retried. The current table is
+  the latest rows of each key (``read_changelog``), so retries and restarts
+  never double anything. Snapshots keep reading it short.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from loglens.functions.keys import calendar_stamp, file_day
+from loglens.functions.keys import calendar_stamp, file_day, since_epoch
+from loglens.operators.hosts import join_runs, with_session_stamps
 from loglens.operators.ingest import accepted, parse_access_log, parsed_requests, with_time_keys
 from loglens.plans.tables import INGEST_COLUMNS, INGEST_DDL, read_or_empty
 from loglens.sources.lines import LANDED_LINES_SCHEMA
@@ -47,25 +48,57 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 # Change-log sink -------------------------------------------------------------------
 
 
-def changelog_writer(sink: str):
-    """A ``foreachBatch`` function writing each micro-batch to ``sink/batch_id=<n>`` idempotently."""
+#: Batches of a change log between two snapshots.
+SNAPSHOT_EVERY = 100
+
+
+def _changes(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The rows of the latest finished snapshot and of all later batches, with their ``batch_id``."""
+    root, schema = sink.rstrip("/"), f"{schema}, batch_id BIGINT"
+    upto = read_or_empty(spark, f"{root}/finished", "upto BIGINT").agg(F.max("upto")).first()[0]
+    changes = read_or_empty(spark, f"{root}/changes", schema)
+    if upto is None:
+        return changes
+    snapshot = spark.read.schema(schema).parquet(f"{root}/snapshots/{upto}")
+    return snapshot.unionByName(changes.where(F.col("batch_id") > upto))
+
+
+def changelog_writer(sink: str, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
+    """A ``foreachBatch`` function writing each micro-batch to ``sink/changes/batch_id=<n>`` idempotently.
+
+    Every ``snapshot_every`` batches the current rows are also written to ``sink/snapshots/<n>`` and then noted
+    in ``sink/finished``, so reading never goes through the whole history. Older batches and snapshots
+    stay; whoever keeps the sink may delete them.
+    """
+    root = sink.rstrip("/")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
+        if (batch_id + 1) % snapshot_every == 0:
+            spark = batch.sparkSession
+            done = read_or_empty(spark, f"{root}/finished", "upto BIGINT")
+            if done.where(F.col("upto") == batch_id).isEmpty():
+                _latest(_changes(spark, root, schema), keys).write.mode("overwrite").parquet(f"{root}/snapshots/{batch_id}")
+                spark.range(batch_id, batch_id + 1, 1, 1).toDF("upto").write.mode("append").parquet(f"{root}/finished")
 
     return write
 
 
+def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows that a key has in its latest batch."""
+    return changes.join(changes.groupBy(*keys).agg(F.max("batch_id").alias("batch_id")), [*keys, "batch_id"])
+
+
 def read_changelog(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a change-log sink: each key's row from its latest batch."""
-    log = read_or_empty(spark, sink, f"{schema}, batch_id BIGINT")
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cols if c not in keys]), "batch_id").alias("r"))
-    return latest.select(*keys, "r.*").select(*cols)
+    """The current table of a change-log sink: each key's rows from its latest batch."""
+    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return _latest(_changes(spark, sink, schema), keys).select(*columns)
 
 
-def _keyed_counts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
+def _keyed_counts(
+    stream: DataFrame, sink: str, checkpoint: str, available_now: bool, schema: str, keys: Sequence[str]
+) -> StreamingQuery:
+    writer = stream.writeStream.outputMode("update").foreachBatch(changelog_writer(sink, schema, keys))
     return _start(writer, checkpoint, available_now)
 
 
@@ -137,7 +170,7 @@ def stream_hourly_requests(spark, landing, sink, checkpoint, available_now=True)
         .groupBy("log_date", "log_hour")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    return _keyed_counts(counts, sink, checkpoint, available_now)
+    return _keyed_counts(counts, sink, checkpoint, available_now, HOURLY_SCHEMA, ["log_date", "log_hour"])
 
 
 HOURLY_SCHEMA = "log_date STRING, log_hour STRING, requests BIGINT"
@@ -157,7 +190,7 @@ def stream_not_found_alerts(spark, landing, sink, checkpoint, threshold: int = 5
         .agg(F.count(F.lit(1)).alias("requests"))
         .where(F.col("requests") >= threshold)
     )
-    return _keyed_counts(counts, sink, checkpoint, available_now)
+    return _keyed_counts(counts, sink, checkpoint, available_now, ALERTS_SCHEMA, ["endpoint", "log_date", "log_hour"])
 
 
 ALERTS_SCHEMA = "endpoint STRING, log_date STRING, log_hour STRING, requests BIGINT"
@@ -166,7 +199,7 @@ ALERTS_SCHEMA = "endpoint STRING, log_date STRING, log_hour STRING, requests BIG
 def stream_host_counts(spark, landing, sink, checkpoint, available_now=True) -> StreamingQuery:
     """Full per-host request counts as streaming state, for a continuously maintained ranking."""
     counts = parse_access_log(landed_stream(spark, landing)).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
-    return _keyed_counts(counts, sink, checkpoint, available_now)
+    return _keyed_counts(counts, sink, checkpoint, available_now, HOST_COUNTS_SCHEMA, ["host"])
 
 
 HOST_COUNTS_SCHEMA = "host STRING, requests BIGINT"
@@ -189,7 +222,7 @@ def stream_daily_host_pairs(spark, landing, sink, checkpoint, available_now=True
         .groupBy("log_date", "host")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    return _keyed_counts(pairs, sink, checkpoint, available_now)
+    return _keyed_counts(pairs, sink, checkpoint, available_now, DAY_HOST_SCHEMA, ["log_date", "host"])
 
 
 DAY_HOST_SCHEMA = "log_date STRING, host STRING, requests BIGINT"
@@ -207,7 +240,7 @@ def stream_parse_counts_by_file(spark, landing, sink, checkpoint, available_now=
         F.count_if(ok).alias("parsed_lines"),
         (F.count(F.lit(1)) - F.count_if(ok)).alias("unparsed_lines"),
     )
-    return _keyed_counts(counts, sink, checkpoint, available_now)
+    return _keyed_counts(counts, sink, checkpoint, available_now, FILE_COUNTS_SCHEMA, ["file"])
 
 
 FILE_COUNTS_SCHEMA = "file STRING, lines BIGINT, parsed_lines BIGINT, unparsed_lines BIGINT"
@@ -216,15 +249,15 @@ FILE_COUNTS_SCHEMA = "file STRING, lines BIGINT, parsed_lines BIGINT, unparsed_l
 # Sessions ----------------------------------------------------------------------------
 
 SESSION_STATE_SCHEMA = "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, counts ARRAY<BIGINT>"
-SESSION_OUTPUT_SCHEMA = "host STRING, session_start_s BIGINT, session_end_s BIGINT, requests BIGINT"
+SESSION_OUTPUT_SCHEMA = "host STRING, day BIGINT, start_secs BIGINT, end_secs BIGINT, requests BIGINT"
 
 
 def _session_merger(gap: int):
-    """The stateful step of ``stream_host_sessions``: fold a host's new requests into its sessions.
+    """The stateful step of ``stream_host_sessions``: fold new requests into a host's sessions of a day.
 
-    State holds the host's sessions as (start, end, count) in epoch seconds.
+    State holds the day's sessions as (start, end, count) in epoch seconds.
     Old sessions and new requests are merged in time order by the gap rule
-    and the host's full session list is emitted. The function is built here,
+    and the day's full session list is emitted. The function is built here,
     self-contained, so that Python workers can run it without this package.
     """
 
@@ -247,7 +280,7 @@ def _session_merger(gap: int):
         merged = items.groupby(sid).agg(start=("start", "min"), end=("end", "max"), n=("n", "sum"))
         state.update((merged["start"].tolist(), merged["end"].tolist(), merged["n"].tolist()))
         yield pd.DataFrame(
-            {"host": key[0], "session_start_s": merged["start"], "session_end_s": merged["end"], "requests": merged["n"]}
+            {"host": key[0], "day": key[1], "start_secs": merged["start"], "end_secs": merged["end"], "requests": merged["n"]}
         )
 
     return merge
@@ -264,45 +297,35 @@ def _per_second_counts():
 
 
 def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 1800, available_now=True):
-    """Sessions per host with a ``gap_seconds`` inactivity gap, kept as per-host state.
+    """Sessions per host with a ``gap_seconds`` inactivity gap, kept as state per host and day.
 
     Requests are first collapsed, batch by batch inside each task, to
     (host, second, count) rows - a stateless step, so a busy host reaches
     the stateful step as at most one row per second per task. The stateful
-    step merges a host's new requests with its stored sessions and emits the
-    host's full session list, which replaces the previous one in the
-    change-log sink (``read_session_sink``). A late request that falls
-    between or next to stored sessions joins or extends them, as the batch
-    rule says.
+    step merges a host's new requests with its stored sessions of the same day,
+    at most a few dozen, and emits that day's list, which replaces the previous
+    one in the change-log sink. ``read_session_sink`` joins sessions across
+    midnight. A late request that falls between or next to stored sessions
+    joins or extends them, as the batch rule says.
     """
-    secs = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)")
     rows = (
         parse_access_log(landed_stream(spark, landing))
-        .select("host", calendar_stamp().alias("ts"))
-        .where(F.col("ts").isNotNull())
-        .select("host", secs.alias("secs"), F.lit(1).cast("bigint").alias("n"))
+        .select("host", since_epoch(calendar_stamp()).alias("secs"), F.lit(1).cast("bigint").alias("n"))
+        .where(F.col("secs").isNotNull())
         .mapInPandas(_per_second_counts(), "host STRING, secs BIGINT, n BIGINT")
     )
-    sessions = rows.groupBy("host").applyInPandasWithState(
+    rows = rows.withColumn("day", F.floor(F.col("secs") / 86400))
+    sessions = rows.groupBy("host", "day").applyInPandasWithState(
         _session_merger(gap_seconds),
         SESSION_OUTPUT_SCHEMA,
         SESSION_STATE_SCHEMA,
         "update",
         GroupStateTimeout.NoTimeout,
     )
-    writer = sessions.writeStream.outputMode("update").foreachBatch(changelog_writer(sink))
-    return _start(writer, checkpoint, available_now)
-
+    return _keyed_counts(sessions, sink, checkpoint, available_now, SESSION_OUTPUT_SCHEMA, ["host", "day"])
 
-def read_session_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Current sessions: for each host, the session list of its latest batch."""
-    log = read_or_empty(spark, sink, f"{SESSION_OUTPUT_SCHEMA}, batch_id BIGINT")
-    latest = log.groupBy("host").agg(F.max("batch_id").alias("batch_id"))
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return log.join(latest, ["host", "batch_id"]).select(
-        "host",
-        F.timestamp_add("SECOND", F.col("session_start_s"), epoch).alias("session_start"),
-        F.timestamp_add("SECOND", F.col("session_end_s"), epoch).alias("session_end"),
-        "requests",
-    )
 
+def read_session_sink(spark: SparkSession, sink: str, gap_seconds: int = 1800) -> DataFrame:
+    """Current sessions: the latest list of each host and day, joined across midnight by the gap rule."""
+    runs = read_changelog(spark, sink, SESSION_OUTPUT_SCHEMA, ["host", "day"])
+    return with_session_stamps(join_runs(runs, ["host"], gap_seconds))

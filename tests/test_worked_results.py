@@ -135,3 +135,19 @@ def test_recovered_lines(spark):
     recovered = rewrites.recover_rejected_lines(table)
     assert bag(recovered, "line_no", "host", "month", "content_size") == [(i, "a", 6, 10) for i in range(2, 6)]
     assert bag(rewrites.unrecovered_lines(table), "line_no", "value") == [(i, v) for i, v in enumerate(lost, 6)]
+
+
+def test_clock_changes_do_not_matter(spark):
+    """Stamps are wall-clock times: 8 March 2026 has no 02:30 in New York, and June is an hour off January there."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        logs = records(spark, *(line("a", s) for s in ("08/Mar/2026:01:59:00", "08/Mar/2026:02:20:00", "08/Mar/2026:03:10:00")))
+        assert bag(hosts.host_sessions(logs).selectExpr("host", "string(session_start)", "string(session_end)", "requests")) == [
+            ("a", "2026-03-08 01:59:00", "2026-03-08 02:20:00", 2), ("a", "2026-03-08 03:10:00", "2026-03-08 03:10:00", 1)
+        ]
+        file = "/logs/www1/access_log-20260307-00"
+        table = landed(spark, ["x"], file).selectExpr("file", "line_no", "timestamp_ntz'2026-03-08 04:00:00' AS landed_at", "value")
+        assert bag(delivery.landing_delay_by_file(table), "delay_seconds") == [(4 * 3600,)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
