@@ -440,7 +440,7 @@ def run_recover_rejected_lines(spark, tables_dir):
 
 def _written_report(spark: SparkSession, rep: DataFrame, purpose: str) -> DataFrame:
     out = scratch_path(spark, purpose)
-    rep.write.mode("overwrite").parquet(out)
+    rep.write.parquet(out)
     return spark.read.parquet(out).select("section", "position", "item", "value")
 
 

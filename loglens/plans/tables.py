@@ -67,14 +67,14 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str, mode: str = "
 
 
 def ingest_access_log(landed: DataFrame, output: str) -> IngestCounts:
-    """Parse every landed line once and write typed records with provenance by ``log_date``.
+    """Parse every landed line once and write typed records with provenance by ``log_date``, to a new folder.
 
     Lines are validated against the grammar inside the write job itself;
     the counts come from the written table and from the input's row count,
     both answered from Parquet metadata, so the lines are parsed only once.
     """
     records = parsed_requests(landed).select(*INGEST_COLUMNS)
-    write_partitioned(records, output, "log_date", mode="overwrite")
+    write_partitioned(records, output, "log_date", mode="errorifexists")
     spark = landed.sparkSession
     parsed = read_ingested(spark, output).count()
     total = landed.count()
@@ -92,8 +92,8 @@ def read_ingested(spark: SparkSession, path: str) -> DataFrame:
 
 
 def quarantine_unparsable_lines(landed: DataFrame, output: str) -> None:
-    """Write every line that fails the grammar, with provenance, to a quarantine table."""
-    unparsable_lines(landed).write.mode("overwrite").parquet(output)
+    """Write every line that fails the grammar, with provenance, to a new quarantine table."""
+    unparsable_lines(landed).write.parquet(output)
 
 
 # Progress ---------------------------------------------------------------------------
