@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from loglens.operators import combined, delivery, errors, hosts, ingest, labels, ranking, rewrites, timed, traffic, visits
+from loglens.plans import exports, tables
+from loglens.plans.iterate import scratch_path
 
 LANDED = "file string, line_no bigint, landed_at timestamp_ntz, value string"
 FILE = "/logs/www1/access_log-20260602-00"
@@ -137,6 +139,15 @@ def test_recovered_lines(spark):
     assert bag(rewrites.unrecovered_lines(table), "line_no", "value") == [(i, v) for i, v in enumerate(lost, 6)]
 
 
+def test_recovering_twice_adds_nothing(spark):
+    good = line("a", "02/Jun/2026:10:00:00")
+    table, out = landed(spark, [good, good + " ", "cut off"]), scratch_path(spark, "recovered")
+    for run in range(2):
+        exports.recover_into(table, f"{out}/table", f"{out}/quarantine-{run}")
+    assert bag(tables.read_ingested(spark, f"{out}/table"), "line_no", "log_date") == [(2, "2026-06-02")]
+    assert bag(spark.read.parquet(f"{out}/quarantine-1"), "value") == [("cut off",)]
+
+
 def test_clock_changes_do_not_matter(spark):
     """Stamps are wall-clock times: 8 March 2026 has no 02:30 in New York, and June is an hour off January there."""
     zone = spark.conf.get("spark.sql.session.timeZone")
