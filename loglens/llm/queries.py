@@ -100,7 +100,7 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a language model learned from six sevenths of them."""
     docs = read_table(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
     docs = docs.withColumn("held_out", part_of("doc_id", 7) == 2)
-    return score_texts(docs, ~F.col("held_out")).drop("text")
+    return score_texts(docs, ~F.col("held_out"), keep_text=False)
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,30 +1,34 @@
 """A probabilistic suffix tree over letters, learned from a corpus, that scores texts.
 
-A text is its lower-cased words, joined by single spaces, and an end mark. The tree keeps the contexts of up
-to six letters after which the next letter is distributed otherwise than after the next shorter context;
-each letter is scored by the longest kept context before it. As a context has to make up a fixed share of
-all letters, the tree has a bounded size however large the corpus is, and fits every worker.
+A text is its lower-cased words, joined by single spaces, and an end mark. The tree keeps the contexts that
+occur often enough and after which the next letter is distributed otherwise than after the next shorter
+context; each letter is scored by the longest kept context before it. The tree grows with the corpus, so no
+task holds all of it: it is dealt into branches by the last three letters of the contexts. Each part of the
+texts sends every branch the runs of letters that it has, and gets back their probabilities.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.rows import packed
-from loglens.llm.words import CHUNK_BYTES, FOLD, NOT_SPACE, split_words, text_bytes
-from loglens.plans.iterate import Checkpointer
+from loglens.llm.words import CHUNK_BYTES, FOLD, NOT_SPACE, mix, split_words, text_bytes
+from loglens.plans.iterate import Checkpointer, scratch_path
 
-DEPTH = 6
+#: Letters of the longest possible context: with the letter after it, it fills 64 bits.
+DEPTH = 7
+#: Letters of the contexts that all branches share.
+TRUNK = 2
 END, SPACE = 10, 32
 _SYMBOLS = np.where(NOT_SPACE, FOLD, SPACE).astype(np.uint8)
-_LANES = 1024
 
 
 def letters(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -74,158 +78,240 @@ class Tally:
         return self.parts[0]
 
 
-def _batches(name: str, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for i in range(0, len(keys), 100_000):
-        yield pa.record_batch([pa.array(keys[i : i + 100_000].view(np.int64)), pa.array(counts[i : i + 100_000])], [name, "n"])
+def _low(grams: np.ndarray, size: int) -> np.ndarray:
+    """The last size letters of each gram."""
+    return grams & np.uint64((1 << 8 * size) - 1)
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each letter follows each context of up to DEPTH letters in a task's texts.
+def _grams(texts: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row, grams, row splits, and the places of surplus end marks, of some texts at a time.
 
-    A gram holds the letter in its lowest byte, the context above it, and its length in the highest byte.
+    A gram holds a letter in its lowest byte and the depth letters before it above.
     """
-    tally = Tally()
-    for batch in batches:
-        for _, out, splits in letters(batch.column(0)):
-            out = np.concatenate((np.full(DEPTH, END, np.uint8), out)).astype(np.uint64)
-            gram = np.zeros(len(out) - DEPTH, np.uint64)
-            for i in range(DEPTH + 1):
-                gram = (gram << np.uint64(8)) | out[i : len(out) - DEPTH + i]
-            tally.add(*np.unique(np.delete(gram, (splits[1:, None] - np.arange(1, DEPTH)).ravel()), return_counts=True))
-    for size in range(DEPTH + 1, 0, -1):
-        grams, counts = tally.total()
-        yield from _batches("gram", grams | np.uint64(size << 56), counts)
-        tally = Tally()
-        tally.add(grams & np.uint64((1 << (8 * size - 8)) - 1), counts)
+    for row, out, splits in letters(texts):
+        out = np.concatenate((np.full(DEPTH, END, np.uint8), out)).astype(np.uint64)
+        grams = np.zeros(len(out) - DEPTH, np.uint64)
+        for i in range(DEPTH - depth, DEPTH + 1):
+            grams = (grams << np.uint64(8)) | out[i : len(out) - DEPTH + i]
+        yield row, grams, splits, (splits[1:, None] - np.arange(1, DEPTH)).ravel()
 
 
-def _frequent_grams(least: float):
-    """From all counts of some contexts, those of contexts that occur at least so often, summed."""
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed; bytes of one rank stand together, as the high ones are mostly alike."""
+    return zlib.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
-        for batch in batches:
-            tally.add(batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy())
-        grams, counts = tally.total()
-        if len(grams):
-            contexts = grams >> np.uint64(8)
-            first = np.flatnonzero(np.concatenate(([True], contexts[1:] != contexts[:-1])))
-            often = np.add.reduceat(counts, first) >= least
-            keep = np.repeat(often, np.diff(np.append(first, len(grams))))
-            yield from _batches("gram", grams[keep], counts[keep])
 
-    return pick
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_sorted(keys: np.ndarray) -> bytes:
+    return _pack(np.diff(keys, prepend=np.uint64(0)))
+
+
+def _unpack_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(data, np.uint64), dtype=np.uint64)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Neighbouring rows of one part at a time, with its number."""
+    for batch in batches:
+        parts = batch.column("part").to_numpy()
+        starts = np.flatnonzero(np.diff(parts, prepend=parts[:1] - 1))
+        for start, end in zip(starts, [*starts[1:], len(parts)]):
+            yield int(parts[start]), batch.slice(start, end - start)
+
+
+def _count_grams(depth: int, branches: int):
+    """Per branch, the grams of each part's texts and how often each occurs in those to learn from.
+
+    Branch -1 has the grams of the trunk.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, own in groupby(_runs(batches), lambda run: run[0]):
+            tally = Tally()
+            for _, batch in own:
+                for learn in (True, False):
+                    texts = batch.column("text").filter(pc.equal(batch.column("learn"), learn))
+                    for _, grams, _, surplus in _grams(texts, depth):
+                        found, counts = np.unique(np.delete(grams, surplus), return_counts=True)
+                        tally.add(found, counts * learn)
+            yield from _by_branch(part, *tally.total(), branches)
+
+    return count
+
+
+def _by_branch(part: int, grams: np.ndarray, counts: np.ndarray, branches: int) -> Iterator[pa.RecordBatch]:
+    branch = (mix(_low(grams >> np.uint64(8), TRUNK + 1)) % np.uint64(branches)).astype(np.int32)
+    order = np.argsort(branch, kind="stable")
+    ends = np.searchsorted(branch[order], np.arange(branches + 1))
+    trunk = Tally()
+    trunk.add(_low(grams[counts > 0], TRUNK + 1), counts[counts > 0])
+    rows = [(-1, *trunk.total())] + [(i, grams[own], counts[own]) for i in range(branches) if len(own := order[ends[i] : ends[i + 1]])]
+    for i, own, n in rows:
+        columns = [pa.array([i], pa.int32()), pa.array([part], pa.int32()), pa.array([_pack_sorted(own)]), pa.array([_pack(n)])]
+        yield pa.record_batch(columns, ["branch", "part", "grams", "data"])
+
+
+def _sum_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     tally = Tally()
     for batch in batches:
-        for part in split_words(batch.column(0), NOT_SPACE):
-            tally.add(*np.unique(part.hashes, return_counts=True))
-    yield from _batches("word", *tally.total())
-
-
-@dataclass
-class SuffixTree:
-    """States are contexts; next and log10 have a row for each state and a column for each letter class."""
-
-    classes: np.ndarray
-    next: np.ndarray
-    log10: np.ndarray
-    contexts: list[bytes]
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each text. Many stretches of text are read side by side."""
-        totals = np.zeros(len(texts))
-        width = self.next.shape[1]
-        step, value = self.next.ravel() * width, self.log10.ravel()
-        for first, out, splits in letters(texts):
-            size = -(-len(out) // _LANES)
-            symbols = np.full(size * _LANES + DEPTH, self.classes[END], np.int32)
-            symbols[DEPTH : DEPTH + len(out)] = self.classes[out]
-            starts = np.arange(_LANES) * size
-            state = np.full(_LANES, step[self.classes[END]])
-            logs = np.empty((size, _LANES))
-            for i in range(DEPTH):
-                state = step[state + symbols[starts + i]]
-            for i in range(size):
-                at = state + symbols[starts + DEPTH + i]
-                logs[i] = value[at]
-                state = step[at]
-            logs = logs.T.ravel()[: len(out)]
-            for i in range(1, DEPTH):
-                logs[splits[1:] - i] = 0
-            totals[first : first + len(splits) - 1] = np.add.reduceat(logs, splits[:-1])
-        return totals
-
-
-def grow_tree(rows: list[tuple[bytes, bytes, list[int]]], divergence: float) -> SuffixTree:
-    """The tree from its contexts (suffixes included), with the letters that follow each and their counts.
+        for grams, data in zip(batch.column("grams").to_pylist(), batch.column("data").to_pylist()):
+            tally.add(_unpack_sorted(grams), _unpack(data, np.int64))
+    grams, counts = tally.total()
+    yield pa.record_batch([pa.array([_pack_sorted(grams)]), pa.array([_pack(counts)])], ["grams", "data"])
+
+
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key is in a sorted table that isn't empty, and whether it is there."""
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
+
+
+class Contexts:
+    """The contexts of one length that occur at least so often, and the letters that follow them."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, size: int, least: int):
+        tally = Tally()
+        tally.add(_low(grams, size + 1), counts)
+        grams, counts = tally.total()
+        contexts = grams >> np.uint64(8)
+        first = np.flatnonzero(np.diff(contexts, prepend=~contexts[:1]))
+        kinds = np.diff(first, append=len(grams))
+        totals = np.add.reduceat(counts, first) if len(first) else counts
+        often = totals >= least
+        each = np.repeat(often, kinds)
+        self.size, self.grams, self.counts = size, grams[each], counts[each]
+        self.contexts, self.kinds, self.totals = contexts[first][often], kinds[often], totals[often]
+        self.kept = np.ones(len(self.contexts), bool)
+
+    def refine(self, grams: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """The chance of each gram's letter after its context of this length, if kept, smoothed towards the given one."""
+        if not len(self.contexts):
+            return chance
+        at, known = _find(self.contexts, _low(grams >> np.uint64(8), self.size))
+        place, seen = _find(self.grams, _low(grams, self.size + 1))
+        better = (np.where(seen, self.counts[place], 0) + self.kinds[at] * chance) / (self.totals[at] + self.kinds[at])
+        return np.where(known & self.kept[at], better, chance)
+
+
+def chances(levels: list[Contexts], grams: np.ndarray) -> np.ndarray:
+    """The probability of each gram's letter after the longest kept context before it."""
+    chance = np.full(len(grams), 1 / 256)
+    for level in levels:
+        chance = level.refine(grams, chance)
+    return chance
+
+
+def grow_branch(trunk: list[Contexts], grams: np.ndarray, counts: np.ndarray, depth: int, least: int, divergence: float) -> list[Contexts]:
+    """The trunk and the contexts of a branch, by length.
 
     A context stays if counts times the Kullback-Leibler divergence from the next shorter one is over
-    divergence. Its letters' probabilities are smoothed towards those of the shorter one.
+    divergence, or if a longer one that ends with it stays. Those of the trunk always stay.
     """
-    seen = sorted({x for _, after, _ in rows for x in after} | {END})
-    classes = np.full(256, len(seen), np.int32)
-    classes[seen] = np.arange(len(seen))
-    uniform = np.full(len(seen) + 1, 1 / 256)
-    smooth: dict[bytes, np.ndarray] = {}
-    kept = {b""}
-    for context, after, counts in sorted(rows, key=lambda r: len(r[0])):
-        shorter = smooth[context[1:]] if context else uniform
-        at, n = classes[list(after)], np.array(counts, float)
-        total = n.sum()
-        smooth[context] = shorter * (len(n) / (total + len(n)))
-        smooth[context][at] += n / (total + len(n))
-        if context and (n * np.log(n / total / shorter[at])).sum() > divergence:
-            kept |= {context[i:] for i in range(len(context))}
-    smooth.setdefault(b"", uniform)
-
-    states = sorted({c[:i] for c in kept for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
-    number = {c: i for i, c in enumerate(states)}
-    following = np.zeros((len(states), len(seen) + 1), np.int32)
-    log10 = np.empty(following.shape)
-    extended: dict[bytes, list[int]] = {}
-    for context in states[1:]:
-        extended.setdefault(context[:-1], []).append(context[-1])
-    for i, context in enumerate(states):
-        if context:
-            shorter = next(number[context[k:]] for k in range(1, len(context) + 1) if context[k:] in number)
-            following[i], log10[i] = following[shorter], log10[shorter]
-        if context in kept:
-            log10[i] = np.log10(smooth[context])
-        for letter in extended.get(context, ()):
-            following[i, classes[letter]] = number[context + bytes([letter])]
-    return SuffixTree(classes, following, log10, states)
-
-
-def learn_tree(texts: DataFrame, least_share: float = 5e-5, divergence: float = 12.0) -> SuffixTree:
-    """The tree of a table with the column text, from contexts that make up least_share of its bytes.
-
-    At most DEPTH / least_share contexts reach the driver, with the letters that follow them.
+    levels, passed = list(trunk), []
+    for size in range(TRUNK + 1, depth + 1):
+        level = Contexts(grams, counts, size, least)
+        if not len(level.contexts):
+            break
+        share = level.counts / np.repeat(level.totals, level.kinds)
+        gain = level.counts * np.log(share / chances(levels, level.grams))
+        passed.append(np.add.reduceat(gain, np.cumsum(level.kinds) - level.kinds) > divergence)
+        levels.append(level)
+    longer = None
+    for level, stays in zip(reversed(levels), reversed(passed)):
+        if longer is not None:
+            stays[_find(level.contexts, _low(longer.contexts[longer.kept], level.size))[0]] = True
+        level.kept, longer = stays, level
+    return levels
+
+
+def _answer(trunk, depth: int, least: int, divergence: float):
+    """Grows each branch from the counts of all parts, then gives each part the log10 probabilities of its grams."""
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        branch = levels = None
+        tally = Tally()
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["branch"] != branch:
+                    branch, levels, tally = row["branch"], None, Tally()
+                grams = _unpack_sorted(row["grams"])
+                if row["data"] is not None:
+                    counts = _unpack(row["data"], np.int64)
+                    tally.add(grams[counts > 0], counts[counts > 0])
+                    continue
+                if levels is None:
+                    levels = grow_branch(trunk.value, *tally.total(), depth, least, divergence)
+                logs, which = np.unique(np.log10(chances(levels, grams)), return_inverse=True)
+                columns = [pa.array([row["part"]], pa.int32()), *(pa.array([x]) for x in (row["grams"], _pack(which), _pack(logs)))]
+                yield pa.record_batch(columns, ["part", "grams", "data", "logs"])
+
+    return answer
+
+
+def _add_up(depth: int):
+    """The log10 probability of each text, from those of its part's grams, which come before the texts."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, known, logs, waiting = None, None, None, []
+        for part, batch in _runs(batches):
+            if part != last:
+                last, waiting = part, []
+            answers = batch.filter(pc.is_valid(batch.column("grams")))
+            for row in answers.select(["grams", "data", "logs"]).to_pylist():
+                waiting.append((_unpack_sorted(row["grams"]), _unpack(row["logs"], np.float64)[_unpack(row["data"], np.int64)]))
+            texts = batch.slice(len(answers))
+            if len(texts):
+                if waiting:
+                    known, logs = (np.concatenate(x) for x in zip(*waiting))
+                    known, first = np.unique(known, return_index=True)
+                    known, logs, waiting = pd.Index(known), logs[first], []
+                totals = np.zeros(len(texts))
+                for first, grams, splits, surplus in _grams(texts.column("text"), depth):
+                    values = logs[known.get_indexer(grams)]
+                    values[surplus] = 0
+                    totals[first : first + len(splits) - 1] = np.add.reduceat(values, splits[:-1])
+                yield pa.record_batch([texts.column("key"), pa.array(totals)], ["key", "score"])
+
+    return add_up
+
+
+def tree_scores(texts: DataFrame, *, depth: int, least: int, divergence: float) -> DataFrame:
+    """The log10 probability of each text, as (key, score), under the tree of those for which learn is true.
+
+    texts has part, key, text and learn. It is read twice and has to be stored, so that the parts stay the same.
     """
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    counts = texts.select("text").mapInArrow(_count_grams, "gram bigint, n bigint")
-    counts = counts.repartition(F.shiftrightunsigned("gram", 8))
-    found = counts.mapInArrow(_frequent_grams(max(2.0, least_share * size)), "gram bigint, n bigint").toArrow()
-    after: dict[int, list[tuple[int, int]]] = {}
-    for gram, n in zip(found["gram"].to_pylist(), found["n"].to_pylist()):
-        after.setdefault(gram >> 8, []).append((gram & 255, n))
-    rows = []
-    for context, following in after.items():
-        letters_before = (context & ((1 << 48) - 1)).to_bytes(DEPTH, "big")[DEPTH + 1 - (context >> 48) :]
-        rows.append((letters_before, bytes(x for x, _ in following), [n for _, n in following]))
-    return grow_tree(rows, divergence)
-
+    spark = texts.sparkSession
+    branches = min(max(64, texts.rdd.getNumPartitions()), 4096)
+    used = texts.select("part", "text", "learn").mapInArrow(_count_grams(depth, branches), "branch int, part int, grams binary, data binary")
+    used = Checkpointer(spark).cut(used)
+    sums = used.where("branch < 0").coalesce(16).mapInArrow(_sum_grams, "grams binary, data binary").collect()
+    tally = Tally()
+    for r in sums:
+        tally.add(_unpack_sorted(r.grams), _unpack(r.data, np.int64))
+    trunk = spark.sparkContext.broadcast([Contexts(*tally.total(), size, least) for size in range(TRUNK + 1)])
 
-def tree_score(text: Column, tree: SuffixTree, spark) -> Column:
-    """The log10 probability of a text; a null text counts as empty."""
-    shared = spark.sparkContext.broadcast(tree)
+    used = used.where("branch >= 0")
+    asked = used.withColumn("data", F.lit(None).cast("binary"))
+    rows = used.union(asked).repartition("branch").sortWithinPartitions("branch", F.col("data").isNull())
+    answers = rows.mapInArrow(_answer(trunk, depth, least, divergence), "part int, grams binary, data binary, logs binary")
+    both = answers.unionByName(texts.select("part", "key", "text"), allowMissingColumns=True)
+    both = both.repartition("part").sortWithinPartitions("part", F.col("grams").isNull())
+    return both.mapInArrow(_add_up(depth), "key bigint, score double")
 
-    def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts), pa.float64())
 
-    return F.arrow_udf(score, "double")(text)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tally = Tally()
+    for batch in batches:
+        for part in split_words(batch.column(0), NOT_SPACE):
+            tally.add(*np.unique(part.hashes, return_counts=True))
+    words, counts = tally.total()
+    for i in range(0, len(words), 100_000):
+        yield pa.record_batch([pa.array(words[i : i + 100_000].view(np.int64)), pa.array(counts[i : i + 100_000])], ["word", "n"])
 
 
 def _known_words(words: np.ndarray, counts: np.ndarray, spark) -> object:
@@ -255,7 +341,14 @@ def _known_words(words: np.ndarray, counts: np.ndarray, spark) -> object:
 
 
 def score_texts(
-    docs: DataFrame, learn_from: Column, *, text: str = "text", least_share: float = 5e-5, divergence: float = 12.0
+    docs: DataFrame,
+    learn_from: Column,
+    *,
+    text: str = "text",
+    least: int = 100,
+    divergence: float = 12.0,
+    depth: int | None = None,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Adds to each document the score of a suffix tree and that of single words, both as log10 probabilities.
 
@@ -264,24 +357,32 @@ def score_texts(
     train_tokens, base_score (words independent of each other, counts plus one) and score (the tree's). A
     null text counts as empty: its only token is the end. With nothing to learn from, base_score is null.
 
+    The tree has the contexts of up to depth letters (at most 7; by default 6, and 7 from a gigabyte of text)
+    that occur at least so often. Without keep_text, the texts themselves are left out, which moves less.
+
     Counts of frequent words are broadcast (at most 300,000); the other words of the documents, a small part
     of all, are joined with theirs.
     """
     spark = docs.sparkSession
     cut = Checkpointer(spark).cut
-    training = docs.where(F.coalesce(learn_from, F.lit(False))).select(F.col(text).alias("text"))
-    tree = learn_tree(training, least_share, divergence)
+    learn = F.coalesce(learn_from, F.lit(False))
+    training = docs.where(learn).select(F.col(text).alias("text"))
     words = cut(training.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    ends = training.count()
+    ends, size = training.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
     frequent = words.where(F.col("n") >= max(2.0, total / 300_000)).toArrow()
     hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(hashes)
 
-    rows = packed(docs, text=text).withColumn("score", tree_score(F.col("text"), tree, spark))
-    rows = rows.withColumn("w", _known_words(hashes[order], counts[order], spark)("text")).drop("text")
-    rows = cut(rows.withColumn("key", F.monotonically_increasing_id()))
+    own = [c for c in docs.columns if c != text]
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *(docs[f"`{c}`"] for c in own)).alias("row"), docs[f"`{text}`"].alias("text"), learn.alias("learn"))
+    rows = rows.withColumn("w", _known_words(hashes[order], counts[order], spark)("text"))
+    path = scratch_path(spark, "texts")
+    rows = rows.withColumns({"key": F.monotonically_increasing_id(), "part": F.spark_partition_id()})
+    rows.write.option("compression", "zstd").parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
+    scores = tree_scores(rows, depth=depth or (6 if size < 1 << 30 else 7), least=least, divergence=divergence)
     rare = (
         rows.select("key", F.explode("w.rest").alias("word"))
         .join(words, "word")
@@ -298,5 +399,6 @@ def score_texts(
         "base_score": logs - tokens * F.lit(each).cast("double"),
         "score": F.col("score"),
     }
-    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in added]
-    return rows.join(rare, "key", "left").select(*kept, *(c.alias(name) for name, c in added.items()))
+    kept = [F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c not in added and (keep_text or c != text)]
+    rows = rows.select("key", "row", "w", *["text"] * keep_text)
+    return rows.join(scores, "key").join(rare, "key", "left").select(*kept, *(c.alias(name) for name, c in added.items()))
