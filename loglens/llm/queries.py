@@ -13,10 +13,13 @@ from loglens.llm.near_duplicates import near_duplicates
 from loglens.llm.page_examples import labelled_pages
 from loglens.llm.pieces import round_trip
 from loglens.llm.quality import QualityModel, learn_quality, quality_score
+from loglens.llm.rows import look_up
 from loglens.llm.suffix_tree_lm import score_texts
 from loglens.llm.token_counts import count_tokens
 from loglens.llm.url_rules import judge_urls
+from loglens.llm.value_codes import encode_vectors
 from loglens.llm.vector_search import search_vectors
+from loglens.plans.iterate import Checkpointer
 from loglens.sources.lines import read_table, table_path
 
 
@@ -113,3 +116,13 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest rows, by inner product, of every hundredth embedding among all of them."""
     vectors = read_table(spark, table_path(tables_dir, "embeddings"))
     return search_vectors(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding in eight bytes, what that loses, and what it loses for all rows with the same label."""
+    vectors = read_table(spark, table_path(tables_dir, "embeddings")).select("vec_id", "embedding", "label")
+    coded, books = encode_vectors(vectors, parts=8, entries=16, rounds=6)
+    coded = Checkpointer(spark).cut(coded.select("vec_id", "label", "code", "error"))
+    losses = Checkpointer(spark).cut(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    found = look_up(coded, losses, "label")
+    return found.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
