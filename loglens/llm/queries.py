@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.decontaminate import find_passages
+from loglens.llm.host_rules import judge_by_host
 from loglens.llm.html_text import extract_text, learn_content
 from loglens.llm.near_duplicates import near_duplicates
 from loglens.llm.page_examples import labelled_pages
@@ -19,6 +20,7 @@ from loglens.llm.token_counts import count_tokens
 from loglens.llm.url_rules import judge_urls
 from loglens.llm.value_codes import encode_vectors
 from loglens.llm.vector_search import search_vectors
+from loglens.llm.word_codes import draw_like_target
 from loglens.plans.iterate import Checkpointer
 from loglens.sources.lines import read_table, table_path
 
@@ -126,3 +128,15 @@ def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     losses = Checkpointer(spark).cut(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
     found = look_up(coded, losses, "label")
     return found.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep by simple rules, applied to each text and to the whole of its source."""
+    docs = read_table(spark, table_path(tables_dir, "documents")).select("doc_id", "source", "text")
+    return judge_by_host(docs, keep_text=False).drop("source")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws one document in twenty, favouring those whose words and phrases are frequent in the benchmark."""
+    docs = read_table(spark, table_path(tables_dir, "documents")).select("doc_id", "text")
+    return draw_like_target(docs, read_table(spark, table_path(tables_dir, "benchmark")))
