@@ -10,7 +10,8 @@ status and the size sit at fixed space-separated token positions of a matching
 line (none of them can hold a space), so they are cut with ``substring_index``
 and ``substring``, which cost far less than another regular-expression pass.
 Method, endpoint and protocol depend on how the pattern backtracks inside the
-quoted request, so they come from the pattern's own groups.
+quoted request, so they come from the pattern's own groups, all three in one
+pass.
 """
 
 from __future__ import annotations
@@ -33,14 +34,12 @@ CLF_PATTERN = (
 # Combined Log Format: a whole CLF line (group 1, without its end anchor)
 # optionally followed by ' "referer" "user agent"'. The referer holds no
 # double quote; in the agent a double quote is written as \" (backslash
-# escapes). The possessive repeats keep Java from recursing once per character
+# escapes, also before a line end). The possessive repeats keep Java from recursing once per character
 # of a long agent. Groups: 1 the CLF core, 2-10 the CLF groups inside it,
 # 11 referer, 12 user agent.
 COMBINED_PATTERN = (
-    r"\A(" + CLF_PATTERN[2:-2] + r')(?: "([^"]*)" "((?:[^"\\]++|\\.)*+)")?\z'
+    r"\A(" + CLF_PATTERN[2:-2] + r')(?: "([^"]*)" "((?:[^"\\]++|\\(?s:.))*+)")?\z'
 )
-COMBINED_REFERER_GROUP = 11
-COMBINED_AGENT_GROUP = 12
 
 # English month abbreviations, case-sensitive, January first.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -97,16 +96,23 @@ def matches_grammar(line: Column, pattern: str = CLF_PATTERN) -> Column:
     return line.rlike(pattern) & size_value(size_token(line)).isNotNull()
 
 
-def record_field_map(line: Column, pattern: str = CLF_PATTERN) -> dict[str, Column]:
+def request_tokens(line: Column, pattern: str = CLF_PATTERN) -> Column:
+    """Method, endpoint and protocol of a matching line with one space between them; none of them holds a space."""
+    return F.regexp_replace(line, pattern, "$5 $6 $7")
+
+
+def record_field_map(line: Column, pattern: str = CLF_PATTERN, request: Column | None = None) -> dict[str, Column]:
     """The typed record columns of a line that satisfies ``matches_grammar``, by name.
 
     ``pattern`` may be any grammar with the same nine groups in the same order
     whose host, client id, user id and stamp open the line as the first four
     space-separated tokens, and whose status and size are the last two tokens.
+    ``request`` gives the line's ``request_tokens`` where they are at hand.
     Every cast is a ``try_cast`` so that a plan in which Catalyst evaluates a
     field before the validity filter can never fail under ANSI mode.
     """
     stamp = F.substring(_token(line, 4), 2, 20)
+    request = request_tokens(line, pattern) if request is None else request
 
     def stamp_int(pos: int, length: int) -> Column:
         return F.substring(stamp, pos, length).try_cast("int")
@@ -122,9 +128,9 @@ def record_field_map(line: Column, pattern: str = CLF_PATTERN) -> dict[str, Colu
         "hour": stamp_int(13, 2),
         "minute": stamp_int(16, 2),
         "second": stamp_int(19, 2),
-        "method": F.regexp_extract(line, pattern, 5),
-        "endpoint": F.regexp_extract(line, pattern, 6),
-        "protocol": F.regexp_extract(line, pattern, 7),
+        "method": _token(request, 1),
+        "endpoint": _token(request, 2),
+        "protocol": F.substring_index(request, " ", -1),
         "response_code": status_token(line).try_cast("int"),
         "content_size": size_value(size_token(line)),
     }
@@ -171,29 +177,30 @@ def clf_record(line: Column) -> Column:
     return F.when(matches_grammar(line), F.struct(*record_fields(line)))
 
 
-def combined_core(line: Column) -> Column:
-    """The CLF part of a Combined Log Format line ('' when the line does not match)."""
-    return F.regexp_extract(line, COMBINED_PATTERN, 1)
+def combined_cores(line: Column) -> Column:
+    """The CLF part of a Combined Log Format line as an array of one, or an empty array if the line isn't one."""
+    cores = F.regexp_extract_all(line, F.lit(COMBINED_PATTERN), F.lit(1))
+    return F.filter(cores, lambda core: size_value(size_token(core)).isNotNull())
+
+
+def referer_and_agent(line: Column, core: Column) -> tuple[Column, Column]:
+    """What follows the CLF part of a matching line: a referer without quotes, and an agent; both NULL without a tail."""
+    tail = F.substring(line, F.length(core) + 3, F.length(line))
+    referer = F.substring_index(tail, '"', 1)
+    agent = F.substring(tail, F.length(referer) + 4, F.length(tail) - F.length(referer) - 4)
+    has_tail = F.length(line) > F.length(core)
+    return F.when(has_tail, referer), F.when(has_tail, agent)
 
 
-def combined_record(line: Column, with_tail: bool = False) -> Column:
+def combined_record(line: Column) -> Column:
     """A nullable struct parser accepting CLF lines with or without a referer/agent tail.
 
-    The CLF core is cut out once and then parsed with the CLF field rules, so a
-    combined line costs two pattern passes more than a plain one. With
-    ``with_tail`` the struct also carries ``referer`` and ``user_agent``, both
-    NULL when the line has no tail.
+    Array functions hand the CLF part, and then its request, to the fields as values, so that each is cut out
+    once however many fields use it.
     """
-    core = combined_core(line)
-    fields = record_fields(core)
-    if with_tail:
-        has_tail = F.length(line) > F.length(core)
-        fields = fields + [
-            F.when(has_tail, F.regexp_extract(line, COMBINED_PATTERN, COMBINED_REFERER_GROUP)).alias("referer"),
-            F.when(has_tail, F.regexp_extract(line, COMBINED_PATTERN, COMBINED_AGENT_GROUP)).alias("user_agent"),
-        ]
-    accepted = line.rlike(COMBINED_PATTERN) & size_value(size_token(core)).isNotNull()
-    return F.when(accepted, F.struct(*fields))
+    parts = F.transform(combined_cores(line), lambda core: F.struct(core.alias("core"), request_tokens(core).alias("request")))
+    fields = lambda part: [c.alias(name) for name, c in record_field_map(part["core"], request=part["request"]).items()]
+    return F.get(F.transform(parts, lambda part: F.struct(*fields(part))), F.lit(0))
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------------
@@ -246,7 +253,7 @@ ACCESS_PARSED_SQL = "WITH " + parsed_cte_sql("access_lines", CLF_PATTERN, "value
 # The combined grammar with only the referer (1) and agent (2) captured, for
 # engines that number at most nine groups.
 _COMBINED_TAIL_ONLY = re.sub(r"\((?!\?)", "(?:", CLF_PATTERN[2:-2])
-COMBINED_TAIL_PATTERN = r"\A" + _COMBINED_TAIL_ONLY + r'(?: "([^"]*)" "((?:[^"\\]|\\.)*)")?\z'
+COMBINED_TAIL_PATTERN = r"\A" + _COMBINED_TAIL_ONLY + r'(?: "([^"]*)" "((?:[^"\\]|\\(?s:.))*)")?\z'
 
 # DuckDB's expressions never backtrack and have no possessive repeats.
 _COMBINED_SQL = COMBINED_PATTERN.replace("++", "+").replace("*+", "*")

@@ -64,6 +64,15 @@ def since_epoch(stamp: Column | str) -> Column:
     return days * 86400 + F.hour(stamp) * 3600 + F.minute(stamp) * 60 + F.second(stamp)
 
 
+def with_seconds(logs: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns and ``secs``, the stamp in seconds, of requests with a real date and time.
+
+    The stamp is tested before its seconds are computed: a test of the seconds would build the stamp anew
+    for each of their parts.
+    """
+    return logs.where(calendar_stamp().isNotNull()).select(*columns, since_epoch(calendar_stamp()).alias("secs"))
+
+
 def instant(unit: str, number: Column | str) -> Column:
     """The wall-clock stamp so many units (SECOND or MICROSECOND) after 1970-01-01 00:00."""
     return F.timestamp_add(unit, _c(number), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglens.functions.grammar import combined_record
 from loglens.operators import combined, delivery, errors, graph, hosts, ingest, labels, models, ranking, rewrites, sketches, timed, traffic, visits
 from loglens.plans import exports, report, tables
 from loglens.plans.iterate import scratch_path
@@ -85,7 +86,7 @@ def run_parse_counts_by_file(spark, tables_dir):
 
 
 def run_parse_with(spark, tables_dir):
-    return ingest.parse_with(proxy_landed(spark, tables_dir), combined.combined_parser)
+    return ingest.parse_with(proxy_landed(spark, tables_dir), combined_record)
 
 
 def run_parse_combined_log(spark, tables_dir):
@@ -118,8 +119,8 @@ def run_incremental_ingest_restart(spark, tables_dir):
 
 
 def run_upsert_parsed_requests(spark, tables_dir):
-    target, progress = scratch_path(spark, "upsert"), scratch_path(spark, "upsert-progress")
-    tables.upsert_parsed_requests(access_landed(spark, tables_dir), target, progress, deliveries_per_batch=16)
+    target, store, progress = (scratch_path(spark, name) for name in ("upsert", "upsert-store", "upsert-progress"))
+    tables.upsert_parsed_requests(access_landed(spark, tables_dir), target, store, progress, deliveries_per_batch=16)
     return tables.read_upserted(spark, target)
 
 
@@ -449,7 +450,7 @@ def run_log_report(spark, tables_dir):
 
 
 def run_log_report_combined(spark, tables_dir):
-    rep = report.log_report(lines_of(proxy_landed(spark, tables_dir)), parser=combined.combined_parser)
+    rep = report.log_report(lines_of(proxy_landed(spark, tables_dir)), parser=combined_record)
     return _written_report(spark, rep, "report-combined")
 
 

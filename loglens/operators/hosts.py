@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
-from loglens.functions.keys import by_day, calendar_stamp, instant, since_epoch, stamp_number, stamp_text
+from loglens.functions.keys import by_day, instant, stamp_number, stamp_text, with_seconds
 from loglens.plans.iterate import Checkpointer
 
 
@@ -66,12 +66,7 @@ def host_sessions(logs: DataFrame, gap_seconds: int = 1800) -> DataFrame:
 
     The result equals a single ordered pass over each host's requests.
     """
-    per_second = (
-        logs.select("host", since_epoch(calendar_stamp()).alias("secs"))
-        .where(F.col("secs").isNotNull())
-        .groupBy("host", "secs")
-        .agg(_count().alias("requests"))
-    )
+    per_second = with_seconds(logs, "host").groupBy("host", "secs").agg(_count().alias("requests"))
     runs = per_second.select("host", F.col("secs").alias("start_secs"), F.col("secs").alias("end_secs"), "requests")
     in_days = runs.withColumn("day", F.floor(F.col("start_secs") / 86400))
     return with_session_stamps(join_runs(join_runs(in_days, ["host", "day"], gap_seconds), ["host"], gap_seconds))

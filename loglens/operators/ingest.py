@@ -43,15 +43,13 @@ def parse_with(lines: DataFrame, parser: LineParser | None = None, keep: Sequenc
 
     ``parser`` maps the ``value`` column to a struct column with the record
     fields, or NULL. Built-in expressions keep the parse in the JVM; a
-    struct-returning ``udf`` works as well, at Python speed.
+    struct-returning ``udf`` works as well, at Python speed. Each line is
+    parsed once: ``inline`` keeps Spark from testing for NULL in a pass of its own.
     """
     if parser is None:
         return parse_access_log(lines, keep)
-    return (
-        lines.select(*keep, parser(F.col("value")).alias("_record"))
-        .where(F.col("_record").isNotNull())
-        .select(*keep, "_record.*")
-    )
+    found = F.filter(F.array(parser(F.col("value"))), lambda record: record.isNotNull())
+    return lines.select(*keep, F.inline(found))
 
 
 def accepted(parser: LineParser | None = None) -> Column:

@@ -5,10 +5,10 @@ a line's day follows from its own text, so every copy of a line lands in the
 same partition, and merges and duplicate checks read only the days a batch
 touches (partition pruning).
 
-Merges follow the usual pattern for plain Parquet: compute the new content of
-the touched days into a staging folder, then replace exactly those partitions
-with a dynamic partition overwrite. ``DayReplacer`` notes each replacement, so
-that one that was cut short is carried out by the next run.
+What arrives is only ever appended, to a store. Tables that are kept up to date
+are computed from it: a batch recomputes the days that it touches and replaces
+exactly those partitions with a dynamic partition overwrite. Deliveries are
+recorded last, so a run that was cut short is simply done again.
 
 Jobs that run again and again keep a progress folder: the deliveries - pairs
 of file and landed_at - that they have taken in. A file that shows up late, with
@@ -17,7 +17,6 @@ a landed_at already passed, is therefore not missed.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
@@ -193,22 +192,16 @@ def ingest_next_batches(
 
 UPSERT_COLUMNS = ["file", "line_no", "first_landed_at", "last_landed_at", "deliveries"] + RECORD_COLUMNS
 UPSERT_DDL = (
-    "file STRING, line_no BIGINT, landings ARRAY<TIMESTAMP_NTZ>, host STRING, client_id STRING, user_id STRING, "
-    "year INT, month INT, day INT, hour INT, minute INT, second INT, method STRING, endpoint STRING, protocol STRING, "
-    "response_code INT, content_size BIGINT, log_date STRING"
+    "file STRING, line_no BIGINT, first_landed_at TIMESTAMP_NTZ, last_landed_at TIMESTAMP_NTZ, deliveries BIGINT, "
+    "host STRING, client_id STRING, user_id STRING, year INT, month INT, day INT, hour INT, minute INT, second INT, "
+    "method STRING, endpoint STRING, protocol STRING, response_code INT, content_size BIGINT, log_date STRING"
 )
 SUMMARY_DDL = "requests BIGINT, unique_hosts BIGINT, not_found BIGINT, bytes DECIMAL(38,0), log_date STRING"
-REPLACEMENT_DDL = "replacement STRING, staging STRING, finished BOOLEAN"
 
 
 def read_upserted(spark: SparkSession, path: str) -> DataFrame:
-    """The upserted request table, with the first, the last and the number of each line's deliveries."""
-    landings = {
-        "first_landed_at": F.array_min("landings"),
-        "last_landed_at": F.array_max("landings"),
-        "deliveries": F.size("landings").cast("bigint"),
-    }
-    return read_or_empty(spark, path, UPSERT_DDL).withColumns(landings).select(*UPSERT_COLUMNS)
+    """The upserted request table, read with its fixed schema."""
+    return read_or_empty(spark, path, UPSERT_DDL).select(*UPSERT_COLUMNS)
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -216,72 +209,40 @@ def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
     return read_or_empty(spark, path, SUMMARY_DDL).select("log_date", "requests", "unique_hosts", "not_found", "bytes")
 
 
-class DayReplacer:
-    """Replaces whole days of a table partitioned by ``log_date``, so that a stop at any point loses none.
+def replace_days(days: DataFrame, target: str) -> None:
+    """Put ``days`` in the place of the same days of a table partitioned by ``log_date``; other days stay."""
+    writer = _balanced(days, "log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("log_date").parquet(target)
 
-    Spark deletes a day's old folder before it moves the new one in. The new days are therefore written to a
-    staging folder beside the progress record, and noted there, before the table is touched. A new replacer
-    first carries out what an earlier one noted but did not finish. Each run keeps one staging folder.
-    """
-
-    def __init__(self, spark: SparkSession, target: str, progress: str, schema: str):
-        self.spark, self.target, self.schema = spark, target, schema
-        self.notes = f"{progress}/replacements"
-        self.staging = f"{progress}/days-{uuid.uuid4().hex}"
-        notes = read_or_empty(spark, self.notes, REPLACEMENT_DDL).groupBy("replacement", "staging")
-        for note in notes.agg(F.bool_or("finished").alias("finished")).where("NOT finished").collect():
-            self._move_in(note["replacement"], note["staging"])
-
-    def replace(self, days: DataFrame) -> None:
-        """Put ``days``, which may be computed from the table itself, in the place of the same days there."""
-        _balanced(days, "log_date").write.mode("overwrite").partitionBy("log_date").parquet(self.staging)
-        replacement = uuid.uuid4().hex
-        self._note(replacement, self.staging, False)
-        self._move_in(replacement, self.staging)
-
-    def _move_in(self, replacement: str, staging: str) -> None:
-        staged = read_or_empty(self.spark, staging, self.schema)
-        writer = _balanced(staged, "log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("log_date").parquet(self.target)
-        self._note(replacement, staging, True)
 
-    def _note(self, replacement: str, staging: str, finished: bool) -> None:
-        note = self.spark.createDataFrame([(replacement, staging, finished)], REPLACEMENT_DDL)
-        note.coalesce(1).write.mode("append").parquet(self.notes)
+def merged_deliveries(store: DataFrame) -> DataFrame:
+    """One row per file line of a store of deliveries: its record, its first and last landing, and how many it had."""
+    return store.groupBy("log_date", "file", "line_no", *RECORD_COLUMNS).agg(
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.count_distinct("landed_at").alias("deliveries"),
+    )
 
 
 def upsert_parsed_requests(
-    landed: DataFrame, target: str, progress: str, deliveries_per_batch: int = 8
+    landed: DataFrame, target: str, store: str, progress: str, deliveries_per_batch: int = 8
 ) -> None:
     """Merge deliveries, in landed_at order, into a table keyed by (file, line_no).
 
-    Each batch's lines are parsed once, with the set of landed_at values they
-    came with, and merged with the target rows of the same days: lines seen
-    before get the new values added to their set, new lines are inserted. Only
-    the touched ``log_date`` partitions are rewritten.
+    Each batch's lines are parsed once and appended to ``store``, one row for each delivery of a line. The days
+    that they belong to are then merged anew from the store and replace those days in ``target``.
 
-    Sets make the merge idempotent and independent of the order of deliveries:
-    a batch redone after a stop changes nothing, and a delivery that shows up
-    late is counted like any other.
+    A batch that is redone after a stop only repeats rows in the store, which changes no merged line; a day that
+    the stop left out of the target comes back with it. The order of deliveries doesn't matter either.
     """
     spark = landed.sparkSession
-    replacer = DayReplacer(spark, target, progress, UPSERT_DDL)
-    parsed = scratch_path(spark, "batch")
     for lines, deliveries in _pending_batches(landed, progress, deliveries_per_batch):
-        landings = lines.groupBy("file", "line_no", "value").agg(F.collect_set("landed_at").alias("landings"))
-        records = with_time_keys(parse_access_log(landings, keep=["file", "line_no", "landings"]))
-        records.write.mode("overwrite").parquet(parsed)
-        new = spark.read.schema(UPSERT_DDL).parquet(parsed)
-        old = read_or_empty(spark, target, UPSERT_DDL).where(F.col("log_date").isin(touched_days(new)))
-        none = F.array().cast("array<timestamp_ntz>")
-        merged = old.alias("o").join(new.alias("n"), ["log_date", "file", "line_no"], "full_outer").select(
-            "file",
-            "line_no",
-            F.array_union(F.coalesce("o.landings", none), F.coalesce("n.landings", none)).alias("landings"),
-            *[F.coalesce(f"o.{c}", f"n.{c}").alias(c) for c in RECORD_COLUMNS],
-            "log_date",
-        )
-        replacer.replace(merged)
+        parsed = scratch_path(spark, "batch")
+        parsed_requests(lines.distinct()).write.parquet(parsed)
+        records = spark.read.schema(INGEST_DDL).parquet(parsed)
+        write_partitioned(records, store, "log_date")
+        days = read_or_empty(spark, store, INGEST_DDL).where(F.col("log_date").isin(touched_days(records)))
+        replace_days(merged_deliveries(days), target)
         _record_deliveries(deliveries, progress)
 
 
@@ -304,7 +265,6 @@ def daily_summary_upsert(
     the summary up to the ingested lines.
     """
     spark = landed.sparkSession
-    replacer = DayReplacer(spark, summary, summary_progress, SUMMARY_DDL)
 
     def catch_up() -> None:
         pair = ["file", "landed_at"]
@@ -313,7 +273,7 @@ def daily_summary_upsert(
             return
         store = read_or_empty(spark, lines_store, INGEST_DDL)
         days = touched_days(store.join(unsummed, pair, "left_semi"))
-        replacer.replace(daily_traffic_summary(store.where(F.col("log_date").isin(days))))
+        replace_days(daily_traffic_summary(store.where(F.col("log_date").isin(days))), summary)
         _record_deliveries(unsummed, summary_progress)
 
     catch_up()

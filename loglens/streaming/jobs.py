@@ -8,23 +8,20 @@ restarts where it left off. Rows may arrive days late; no job drops them.
 Sinks:
 
 * Append sinks are Spark's file sink, which is exactly-once with its own log.
-* Keyed results (counts per key, kept up to date) are written as a change
-  log: every micro-batch writes its updated rows into a folder of its own,
-  replacing that folder if the batch is retried. The current table is
-  the latest rows of each key (``read_changelog``), so retries and restarts
-  never double anything. Snapshots keep reading it short.
+* Counts per key are Spark's own state. Every micro-batch writes the whole
+  current table in the place of the last one, so a retried batch doubles nothing.
+* Sessions are written by batch: each micro-batch has a folder of its own,
+  which a retry replaces, with the hosts and days whose sessions changed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from loglens.functions.keys import calendar_stamp, file_day, since_epoch
+from loglens.functions.keys import file_day, with_seconds
 from loglens.operators.hosts import join_runs, with_session_stamps
 from loglens.operators.ingest import accepted, parse_access_log, parsed_requests, with_time_keys
 from loglens.plans.tables import INGEST_COLUMNS, INGEST_DDL, read_or_empty
@@ -45,61 +42,18 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-# Change-log sink -------------------------------------------------------------------
-
-
-#: Batches of a change log between two snapshots.
-SNAPSHOT_EVERY = 100
-
-
-def _changes(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """The rows of the latest finished snapshot and of all later batches, with their ``batch_id``."""
-    root, schema = sink.rstrip("/"), f"{schema}, batch_id BIGINT"
-    upto = read_or_empty(spark, f"{root}/finished", "upto BIGINT").agg(F.max("upto")).first()[0]
-    changes = read_or_empty(spark, f"{root}/changes", schema)
-    if upto is None:
-        return changes
-    snapshot = spark.read.schema(schema).parquet(f"{root}/snapshots/{upto}")
-    return snapshot.unionByName(changes.where(F.col("batch_id") > upto))
+def _keyed_counts(stream: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep ``sink`` equal to the stream's aggregate over everything that has landed."""
 
+    def write(counts: DataFrame, batch_id: int) -> None:
+        counts.write.mode("overwrite").parquet(sink)
 
-def changelog_writer(sink: str, schema: str, keys: Sequence[str], snapshot_every: int = SNAPSHOT_EVERY):
-    """A ``foreachBatch`` function writing each micro-batch to ``sink/changes/batch_id=<n>`` idempotently.
-
-    Every ``snapshot_every`` batches the current rows are also written to ``sink/snapshots/<n>`` and then noted
-    in ``sink/finished``, so reading never goes through the whole history. Older batches and snapshots
-    stay; whoever keeps the sink may delete them.
-    """
-    root = sink.rstrip("/")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
-        if (batch_id + 1) % snapshot_every == 0:
-            spark = batch.sparkSession
-            done = read_or_empty(spark, f"{root}/finished", "upto BIGINT")
-            if done.where(F.col("upto") == batch_id).isEmpty():
-                _latest(_changes(spark, root, schema), keys).write.mode("overwrite").parquet(f"{root}/snapshots/{batch_id}")
-                spark.range(batch_id, batch_id + 1, 1, 1).toDF("upto").write.mode("append").parquet(f"{root}/finished")
+    return _start(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
-    return write
 
-
-def _latest(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows that a key has in its latest batch."""
-    return changes.join(changes.groupBy(*keys).agg(F.max("batch_id").alias("batch_id")), [*keys, "batch_id"])
-
-
-def read_changelog(spark: SparkSession, sink: str, schema: str, keys: Sequence[str]) -> DataFrame:
-    """The current table of a change-log sink: each key's rows from its latest batch."""
-    columns = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return _latest(_changes(spark, sink, schema), keys).select(*columns)
-
-
-def _keyed_counts(
-    stream: DataFrame, sink: str, checkpoint: str, available_now: bool, schema: str, keys: Sequence[str]
-) -> StreamingQuery:
-    writer = stream.writeStream.outputMode("update").foreachBatch(changelog_writer(sink, schema, keys))
-    return _start(writer, checkpoint, available_now)
+def read_counts(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The current table of a keyed count; empty before the first batch."""
+    return read_or_empty(spark, sink, schema)
 
 
 # Jobs ------------------------------------------------------------------------------
@@ -164,13 +118,13 @@ def read_dedup_sink(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def stream_hourly_requests(spark, landing, sink, checkpoint, available_now=True) -> StreamingQuery:
-    """Requests per (day, hour), kept up to date in a change-log sink."""
+    """Requests per (day, hour), kept up to date."""
     counts = (
         with_time_keys(parse_access_log(landed_stream(spark, landing)))
         .groupBy("log_date", "log_hour")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    return _keyed_counts(counts, sink, checkpoint, available_now, HOURLY_SCHEMA, ["log_date", "log_hour"])
+    return _keyed_counts(counts, sink, checkpoint, available_now)
 
 
 HOURLY_SCHEMA = "log_date STRING, log_hour STRING, requests BIGINT"
@@ -179,9 +133,8 @@ HOURLY_SCHEMA = "log_date STRING, log_hour STRING, requests BIGINT"
 def stream_not_found_alerts(spark, landing, sink, checkpoint, threshold: int = 5, available_now=True):
     """Alerts for (endpoint, day, hour) cells whose 404 count reaches ``threshold``.
 
-    An alert is emitted in the micro-batch where its count reaches the
-    threshold and updated as more 404s arrive; counts only grow, so an alert
-    is never withdrawn.
+    The sink holds all current alerts. Counts only grow, so an alert is never
+    withdrawn.
     """
     counts = (
         with_time_keys(parse_access_log(landed_stream(spark, landing)))
@@ -190,7 +143,7 @@ def stream_not_found_alerts(spark, landing, sink, checkpoint, threshold: int = 5
         .agg(F.count(F.lit(1)).alias("requests"))
         .where(F.col("requests") >= threshold)
     )
-    return _keyed_counts(counts, sink, checkpoint, available_now, ALERTS_SCHEMA, ["endpoint", "log_date", "log_hour"])
+    return _keyed_counts(counts, sink, checkpoint, available_now)
 
 
 ALERTS_SCHEMA = "endpoint STRING, log_date STRING, log_hour STRING, requests BIGINT"
@@ -199,7 +152,7 @@ ALERTS_SCHEMA = "endpoint STRING, log_date STRING, log_hour STRING, requests BIG
 def stream_host_counts(spark, landing, sink, checkpoint, available_now=True) -> StreamingQuery:
     """Full per-host request counts as streaming state, for a continuously maintained ranking."""
     counts = parse_access_log(landed_stream(spark, landing)).groupBy("host").agg(F.count(F.lit(1)).alias("requests"))
-    return _keyed_counts(counts, sink, checkpoint, available_now, HOST_COUNTS_SCHEMA, ["host"])
+    return _keyed_counts(counts, sink, checkpoint, available_now)
 
 
 HOST_COUNTS_SCHEMA = "host STRING, requests BIGINT"
@@ -211,7 +164,7 @@ def top_hosts_from_counts(counts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def stream_daily_host_pairs(spark, landing, sink, checkpoint, available_now=True) -> StreamingQuery:
-    """Exact distinct hosts per day: per (day, host) counts kept as state in a change-log sink.
+    """Exact distinct hosts per day: per (day, host) counts kept as state.
 
     Spark does not run distinct aggregates on streams, so the state is the
     set of (day, host) pairs with their counts; the number of distinct hosts
@@ -222,7 +175,7 @@ def stream_daily_host_pairs(spark, landing, sink, checkpoint, available_now=True
         .groupBy("log_date", "host")
         .agg(F.count(F.lit(1)).alias("requests"))
     )
-    return _keyed_counts(pairs, sink, checkpoint, available_now, DAY_HOST_SCHEMA, ["log_date", "host"])
+    return _keyed_counts(pairs, sink, checkpoint, available_now)
 
 
 DAY_HOST_SCHEMA = "log_date STRING, host STRING, requests BIGINT"
@@ -240,7 +193,7 @@ def stream_parse_counts_by_file(spark, landing, sink, checkpoint, available_now=
         F.count_if(ok).alias("parsed_lines"),
         (F.count(F.lit(1)) - F.count_if(ok)).alias("unparsed_lines"),
     )
-    return _keyed_counts(counts, sink, checkpoint, available_now, FILE_COUNTS_SCHEMA, ["file"])
+    return _keyed_counts(counts, sink, checkpoint, available_now)
 
 
 FILE_COUNTS_SCHEMA = "file STRING, lines BIGINT, parsed_lines BIGINT, unparsed_lines BIGINT"
@@ -304,14 +257,12 @@ def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 18
     the stateful step as at most one row per second per task. The stateful
     step merges a host's new requests with its stored sessions of the same day,
     at most a few dozen, and emits that day's list, which replaces the previous
-    one in the change-log sink. ``read_session_sink`` joins sessions across
+    one when the sink is read. ``read_session_sink`` joins sessions across
     midnight. A late request that falls between or next to stored sessions
     joins or extends them, as the batch rule says.
     """
     rows = (
-        parse_access_log(landed_stream(spark, landing))
-        .select("host", since_epoch(calendar_stamp()).alias("secs"), F.lit(1).cast("bigint").alias("n"))
-        .where(F.col("secs").isNotNull())
+        with_seconds(parse_access_log(landed_stream(spark, landing)), "host", F.lit(1).cast("bigint").alias("n"))
         .mapInPandas(_per_second_counts(), "host STRING, secs BIGINT, n BIGINT")
     )
     rows = rows.withColumn("day", F.floor(F.col("secs") / 86400))
@@ -322,10 +273,16 @@ def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 18
         "update",
         GroupStateTimeout.NoTimeout,
     )
-    return _keyed_counts(sessions, sink, checkpoint, available_now, SESSION_OUTPUT_SCHEMA, ["host", "day"])
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+
+    return _start(sessions.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def read_session_sink(spark: SparkSession, sink: str, gap_seconds: int = 1800) -> DataFrame:
     """Current sessions: the latest list of each host and day, joined across midnight by the gap rule."""
-    runs = read_changelog(spark, sink, SESSION_OUTPUT_SCHEMA, ["host", "day"])
+    lists = read_or_empty(spark, sink, f"{SESSION_OUTPUT_SCHEMA}, batch_id BIGINT")
+    latest = lists.groupBy("host", "day").agg(F.max("batch_id").alias("batch_id"))
+    runs = lists.join(latest, ["host", "day", "batch_id"]).drop("batch_id")
     return with_session_stamps(join_runs(runs, ["host"], gap_seconds))

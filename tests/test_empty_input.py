@@ -19,6 +19,7 @@ def empty_tables(spark):
     for name, schema in (
         ("access_lines", LANDED_LINES_SCHEMA),
         ("proxy_lines", LANDED_LINES_SCHEMA),
+        ("timed_lines", LANDED_LINES_SCHEMA),
         ("host_labels", HOST_LABELS_SCHEMA),
         ("status_codes", STATUS_CODES_SCHEMA),
     ):

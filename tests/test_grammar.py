@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from conftest import lines_df
 from fixtures import EDGE_LINES
-from loglens.functions.grammar import CLF_PATTERN, matches_grammar, record_fields_by_groups
-from loglens.operators.ingest import parse_access_log, parse_counts, with_time_keys
+from loglens.functions.grammar import CLF_PATTERN, combined_record, matches_grammar, record_fields_by_groups
+from loglens.operators.combined import parse_combined_log
+from loglens.operators.ingest import parse_access_log, parse_counts, parse_with, with_time_keys
 from loglens.sources.lines import read_landed_lines, table_path
 
 
@@ -54,3 +55,17 @@ def test_token_cut_fields_equal_pattern_groups(spark, odd_tables):
     assert fast.exceptAll(slow).count() == 0
     assert slow.exceptAll(fast).count() == 0
     assert fast.count() == valid.count()
+
+
+def test_combined_tails(spark):
+    """Referers without quotes and agents with escapes, also before what ends a line elsewhere."""
+    core = 'h - u [01/Jul/1995:00:00:01 -0400] "GET /a  HTTP/1.0" 200 1'
+    agents = ["", "-", r"a \"b\" c", "a\\\\", *(f"x\\{end}y" for end in "\r\x85\u2028\u2029\x0b"), "é" * 9000]
+    tails = {f'{core} "{referer}" "{agent}"': (referer, agent) for agent in agents for referer in ("", "http://x/\r\u2028")}
+    bad = [f'{core} ""', f'{core} "a" "b" ', f'{core} "a" "b"c"', f'{core} "a" "\\"', core + "x", core[:-1] + "9" * 20 + ' "a" "b"', None, ""]
+    lines = lines_df(spark, [core, *tails, *bad])
+    got = parse_combined_log(lines, keep=["value"]).collect()
+    assert {r["value"]: (r.referer, r.user_agent) for r in got} == {core: (None, None), **tails} and len(got) == len(tails) + 1
+    assert all((r.host, r.user_id, r.endpoint, r.protocol, r.content_size) == ("h", "u", "/a", "HTTP/1.0", 1) for r in got)
+    same = parse_with(lines, combined_record, keep=["value"])
+    assert sorted(tuple(r) for r in same.collect()) == sorted(tuple(r)[: len(same.columns)] for r in got)

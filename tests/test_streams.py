@@ -27,14 +27,9 @@ def test_late_request_joins_sessions_across_midnight(spark):
     assert got == [("a", datetime(2026, 6, 2, 23, 40), datetime(2026, 6, 3, 0, 20), 3)]
 
 
-def test_snapshots_replace_the_history(spark):
-    """After batch 1 a snapshot exists; the current table then needs no earlier batch."""
-    sink = scratch_path(spark, "sink")
-    write = streams.changelog_writer(sink, "host STRING, requests BIGINT", ["host"], snapshot_every=2)
-    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)]]
-    for n, rows in enumerate(batches):
-        write(spark.createDataFrame(rows, "host string, requests bigint"), n)
-    write(spark.createDataFrame([("c", 6)], "host string, requests bigint"), 2)
-    table = streams.read_changelog(spark, sink, "host STRING, requests BIGINT", ["host"])
-    assert sorted(map(tuple, table.collect())) == [("a", 2), ("b", 1), ("c", 6)]
-    assert any("/snapshots/1/" in f for f in table.inputFiles())
+def test_alerts_grow_with_what_lands(spark):
+    landing, sink, state = (scratch_path(spark, p) for p in ("landing", "sink", "state"))
+    for number, alerts in enumerate([[], [("/", "2026-06-02", "9", 6)], [("/", "2026-06-02", "9", 9)]]):
+        land(spark, landing, number, *["02/Jun/2026:09:40:00"] * 3)
+        streams.stream_not_found_alerts(spark, landing, sink, state, threshold=5).awaitTermination()
+        assert [tuple(r) for r in streams.read_counts(spark, sink, streams.ALERTS_SCHEMA).collect()] == alerts

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import shutil
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,44 +51,47 @@ def test_rerun_after_a_lost_progress_record_adds_nothing(spark, small_tables):
     assert tables.read_ingested(spark, target).count() == before
 
 
+def _upsert_folders(spark):
+    return scratch_path(spark, "t-up-store"), scratch_path(spark, "t-up-progress")
+
+
 def test_upsert_ignores_batch_size(spark, small_tables):
     landed = jobs.access_landed(spark, small_tables)
     results = []
     for per_batch in (5, 50):
         target = scratch_path(spark, "t-upsert")
-        tables.upsert_parsed_requests(landed, target, scratch_path(spark, "t-up-progress"), deliveries_per_batch=per_batch)
+        tables.upsert_parsed_requests(landed, target, *_upsert_folders(spark), deliveries_per_batch=per_batch)
         results.append(_bag(tables.read_upserted(spark, target)))
     assert results[0] == results[1]
 
 
 def test_upsert_redone_after_a_lost_progress_record_changes_nothing(spark, small_tables):
     landed = jobs.access_landed(spark, small_tables)
-    target = scratch_path(spark, "t-upsert")
-    tables.upsert_parsed_requests(landed, target, scratch_path(spark, "t-up-progress"), deliveries_per_batch=30)
+    target, (store, progress) = scratch_path(spark, "t-upsert"), _upsert_folders(spark)
+    tables.upsert_parsed_requests(landed, target, store, progress, deliveries_per_batch=30)
     once = _bag(tables.read_upserted(spark, target))
     # A rerun that does not see the progress record merges every batch a second time.
-    tables.upsert_parsed_requests(landed, target, scratch_path(spark, "t-up-progress"), deliveries_per_batch=30)
+    tables.upsert_parsed_requests(landed, target, store, scratch_path(spark, "t-up-progress"), deliveries_per_batch=30)
     assert _bag(tables.read_upserted(spark, target)) == once
 
 
 def test_upsert_stopped_while_it_replaces_days_loses_none(spark, small_tables, monkeypatch):
     landed = jobs.access_landed(spark, small_tables)
-    whole, target, progress = (scratch_path(spark, f"t-{name}") for name in ("whole", "upsert", "up-progress"))
-    tables.upsert_parsed_requests(landed, whole, scratch_path(spark, "t-up-progress"), deliveries_per_batch=30)
-    move_in, moves = tables.DayReplacer._move_in, []
-
-    def stop_at_second(replacer, replacement, staging):
-        moves.append(staging)
-        if len(moves) == 2:
-            day = next(Path(staging.removeprefix("file:")).glob("log_date=*")).name
-            shutil.rmtree(Path(target.removeprefix("file:")) / day, ignore_errors=True)
-            raise InterruptedError("stopped between deleting a day and moving the new one in")
-        move_in(replacer, replacement, staging)
-
-    monkeypatch.setattr(tables.DayReplacer, "_move_in", stop_at_second)
+    whole, target, (store, progress) = scratch_path(spark, "t-whole"), scratch_path(spark, "t-upsert"), _upsert_folders(spark)
+    tables.upsert_parsed_requests(landed, whole, *_upsert_folders(spark), deliveries_per_batch=30)
+    replace, calls = tables.replace_days, []
+
+    def stop_at_second(days, path):
+        calls.append(path)
+        if len(calls) == 2:
+            replace(days.where(F.col("host") < "h"), path)
+            raise InterruptedError("stopped with the days half replaced")
+        replace(days, path)
+
+    monkeypatch.setattr(tables, "replace_days", stop_at_second)
     with pytest.raises(InterruptedError):
-        tables.upsert_parsed_requests(landed, target, progress, deliveries_per_batch=30)
-    tables.upsert_parsed_requests(landed, target, progress, deliveries_per_batch=30)
+        tables.upsert_parsed_requests(landed, target, store, progress, deliveries_per_batch=30)
+    tables.upsert_parsed_requests(landed, target, store, progress, deliveries_per_batch=30)
     assert _bag(tables.read_upserted(spark, target)) == _bag(tables.read_upserted(spark, whole))
 
 
@@ -102,10 +103,11 @@ def test_files_that_show_up_late_are_taken_in(spark):
     rows = [("a", 1, late, line), ("b", 1, early, line), ("b", 2, late, line), ("a", 1, early, line)]
     ingested, summary, upserted = (scratch_path(spark, f"t-{name}") for name in ("late", "late-sum", "late-up"))
     progress, summed, merged = (scratch_path(spark, f"t-{name}-progress") for name in ("late", "late-sum", "late-up"))
+    store = scratch_path(spark, "t-late-store")
     for seen in (rows[:1], rows):
         landed = spark.createDataFrame(seen, schema)
         tables.daily_summary_upsert(landed, summary, ingested, progress, summed, deliveries_per_batch=1)
-        tables.upsert_parsed_requests(landed, upserted, merged, deliveries_per_batch=1)
+        tables.upsert_parsed_requests(landed, upserted, store, merged, deliveries_per_batch=1)
     assert [r[:3] for r in _bag(tables.read_ingested(spark, ingested))] == [("a", 1, late), ("b", 1, early), ("b", 2, late)]
     assert _bag(tables.read_daily_summary(spark, summary)) == [("2026-06-01", 3, 1, 0, 3)]
     assert [r[:5] for r in _bag(tables.read_upserted(spark, upserted))] == [
@@ -166,7 +168,7 @@ def test_stream_counts_survive_restarts(spark):
     for i in range(3):
         spark.createDataFrame(rows[i * 6:(i + 1) * 6], schema).write.parquet(f"{landing}/d{i}")
         streams.stream_hourly_requests(spark, landing, sink, checkpoint).awaitTermination()
-    got = _bag(streams.read_changelog(spark, sink, streams.HOURLY_SCHEMA, ["log_date", "log_hour"]))
+    got = _bag(streams.read_counts(spark, sink, streams.HOURLY_SCHEMA))
     expected = _bag(ingest.with_time_keys(ingest.parse_access_log(spark.createDataFrame(rows, schema)))
                     .groupBy("log_date", "log_hour").count())
     assert got == expected
@@ -177,6 +179,6 @@ def test_stream_sinks_read_empty_before_any_input(spark):
     spark.createDataFrame([], "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value STRING").write.parquet(landing)
     sink, checkpoint = scratch_path(spark, "t-sink"), scratch_path(spark, "t-ckpt")
     streams.stream_hourly_requests(spark, landing, sink, checkpoint).awaitTermination()
-    assert streams.read_changelog(spark, sink, streams.HOURLY_SCHEMA, ["log_date", "log_hour"]).count() == 0
+    assert streams.read_counts(spark, sink, streams.HOURLY_SCHEMA).count() == 0
     assert streams.read_session_sink(spark, scratch_path(spark, "t-none")).count() == 0
     assert streams.read_dedup_sink(spark, scratch_path(spark, "t-none")).count() == 0
