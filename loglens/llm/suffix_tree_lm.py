@@ -4,7 +4,8 @@ A text is its lower-cased words, joined by single spaces, and an end mark. The t
 occur often enough and after which the next letter is distributed otherwise than after the next shorter
 context; each letter is scored by the longest kept context before it. The tree grows with the corpus, so no
 task holds all of it: it is dealt into branches by the last three letters of the contexts. Each part of the
-texts sends every branch the runs of letters that it has, and gets back their probabilities.
+texts sends every branch the runs of letters that it has, and gets back their probabilities. The texts themselves
+travel once, as compressed letters.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ DEPTH = 7
 #: Letters of the contexts that all branches share.
 TRUNK = 2
 END, SPACE = 10, 32
+#: Logarithms travel as whole numbers of this fraction: sorted, they compress well, and their sums are exact.
+UNIT = float(1 << 40)
+#: Words whose counts every worker gets.
+FREQUENT = 300_000
 _SYMBOLS = np.where(NOT_SPACE, FOLD, SPACE).astype(np.uint8)
 
 
@@ -83,17 +88,16 @@ def _low(grams: np.ndarray, size: int) -> np.ndarray:
     return grams & np.uint64((1 << 8 * size) - 1)
 
 
-def _grams(texts: pa.Array, depth: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row, grams, row splits, and the places of surplus end marks, of some texts at a time.
+def _grams(out: np.ndarray, splits: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of the letters of some texts, and the places of surplus end marks.
 
     A gram holds a letter in its lowest byte and the depth letters before it above.
     """
-    for row, out, splits in letters(texts):
-        out = np.concatenate((np.full(DEPTH, END, np.uint8), out)).astype(np.uint64)
-        grams = np.zeros(len(out) - DEPTH, np.uint64)
-        for i in range(DEPTH - depth, DEPTH + 1):
-            grams = (grams << np.uint64(8)) | out[i : len(out) - DEPTH + i]
-        yield row, grams, splits, (splits[1:, None] - np.arange(1, DEPTH)).ravel()
+    out = np.concatenate((np.full(DEPTH, END, np.uint8), out)).astype(np.uint64)
+    grams = np.zeros(len(out) - DEPTH, np.uint64)
+    for i in range(DEPTH - depth, DEPTH + 1):
+        grams = (grams << np.uint64(8)) | out[i : len(out) - DEPTH + i]
+    return grams, (splits[1:, None] - np.arange(1, DEPTH)).ravel()
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -135,7 +139,8 @@ def _count_grams(depth: int, branches: int):
             for _, batch in own:
                 for learn in (True, False):
                     texts = batch.column("text").filter(pc.equal(batch.column("learn"), learn))
-                    for _, grams, _, surplus in _grams(texts, depth):
+                    for _, out, splits in letters(texts):
+                        grams, surplus = _grams(out, splits, depth)
                         found, counts = np.unique(np.delete(grams, surplus), return_counts=True)
                         tally.add(found, counts * learn)
             yield from _by_branch(part, *tally.total(), branches)
@@ -246,36 +251,46 @@ def _answer(trunk, depth: int, least: int, divergence: float):
                     continue
                 if levels is None:
                     levels = grow_branch(trunk.value, *tally.total(), depth, least, divergence)
-                logs, which = np.unique(np.log10(chances(levels, grams)), return_inverse=True)
-                columns = [pa.array([row["part"]], pa.int32()), *(pa.array([x]) for x in (row["grams"], _pack(which), _pack(logs)))]
+                logs, which = np.unique(np.rint(-np.log10(chances(levels, grams)) * UNIT).astype(np.uint64), return_inverse=True)
+                columns = [pa.array([row["part"]], pa.int32()), *(pa.array([x]) for x in (row["grams"], _pack(which), _pack_sorted(logs)))]
                 yield pa.record_batch(columns, ["part", "grams", "data", "logs"])
 
     return answer
 
 
+def _pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The letters of about a megabyte of texts in each row, compressed, with their keys."""
+    names = ["part", "letters", "sizes", "keys"]
+    for part, batch in _runs(batches):
+        keys = batch.column("key").to_numpy().view(np.uint64)
+        for row, out, splits in letters(batch.column("text")):
+            packed = zlib.compress(out.tobytes(), 1), _pack(np.diff(splits)), _pack_sorted(keys[row : row + len(splits) - 1])
+            yield pa.record_batch([pa.array([part], pa.int32()), *(pa.array([x]) for x in packed)], names)
+
+
 def _add_up(depth: int):
     """The log10 probability of each text, from those of its part's grams, which come before the texts."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, known, logs, waiting = None, None, None, []
-        for part, batch in _runs(batches):
-            if part != last:
-                last, waiting = part, []
-            answers = batch.filter(pc.is_valid(batch.column("grams")))
-            for row in answers.select(["grams", "data", "logs"]).to_pylist():
-                waiting.append((_unpack_sorted(row["grams"]), _unpack(row["logs"], np.float64)[_unpack(row["data"], np.int64)]))
-            texts = batch.slice(len(answers))
-            if len(texts):
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1).to_pylist()[0]
+                if row["part"] != last:
+                    last, waiting = row["part"], []
+                if row["letters"] is None:
+                    waiting.append((_unpack_sorted(row["grams"]), _unpack_sorted(row["logs"])[_unpack(row["data"], np.int64)]))
+                    continue
                 if waiting:
                     known, logs = (np.concatenate(x) for x in zip(*waiting))
                     known, first = np.unique(known, return_index=True)
                     known, logs, waiting = pd.Index(known), logs[first], []
-                totals = np.zeros(len(texts))
-                for first, grams, splits, surplus in _grams(texts.column("text"), depth):
-                    values = logs[known.get_indexer(grams)]
-                    values[surplus] = 0
-                    totals[first : first + len(splits) - 1] = np.add.reduceat(values, splits[:-1])
-                yield pa.record_batch([texts.column("key"), pa.array(totals)], ["key", "score"])
+                splits = np.concatenate(([0], np.cumsum(_unpack(row["sizes"], np.int64))))
+                grams, surplus = _grams(np.frombuffer(zlib.decompress(row["letters"]), np.uint8), splits, depth)
+                values = logs[known.get_indexer(grams)]
+                values[surplus] = 0
+                keys, sums = _unpack_sorted(row["keys"]).view(np.int64), np.add.reduceat(values, splits[:-1])
+                yield pa.record_batch([pa.array(keys), pa.array(sums / -UNIT)], ["key", "score"])
 
     return add_up
 
@@ -299,8 +314,8 @@ def tree_scores(texts: DataFrame, *, depth: int, least: int, divergence: float)
     asked = used.withColumn("data", F.lit(None).cast("binary"))
     rows = used.union(asked).repartition("branch").sortWithinPartitions("branch", F.col("data").isNull())
     answers = rows.mapInArrow(_answer(trunk, depth, least, divergence), "part int, grams binary, data binary, logs binary")
-    both = answers.unionByName(texts.select("part", "key", "text"), allowMissingColumns=True)
-    both = both.repartition("part").sortWithinPartitions("part", F.col("grams").isNull())
+    packed = texts.select("part", "key", "text").mapInArrow(_pack_texts, "part int, letters binary, sizes binary, keys binary")
+    both = answers.unionByName(packed, allowMissingColumns=True).repartition("part").sortWithinPartitions("part", F.col("letters").isNotNull())
     return both.mapInArrow(_add_up(depth), "key bigint, score double")
 
 
@@ -314,6 +329,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(words[i : i + 100_000].view(np.int64)), pa.array(counts[i : i + 100_000])], ["word", "n"])
 
 
+def _least_count(words: DataFrame, most: int) -> float:
+    """A count that at most so many words reach, but nearly as many. Counts are told apart to an eighth of a doubling."""
+    step = F.floor(F.log2("n") * 8)
+    steps = words.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("n")).orderBy(F.desc("step")).collect()
+    least = float("inf")
+    for row in steps:
+        most -= row.words
+        if most < 0:
+            break
+        least = float(row.n)
+    return least
+
+
 def _known_words(words: np.ndarray, counts: np.ndarray, spark) -> object:
     """An Arrow function: a text's tokens, those among the given words, the log10 of their counts plus 1, and the rest."""
     shared = spark.sparkContext.broadcast((words, np.log10(counts + 1.0)))
@@ -347,7 +375,7 @@ def score_texts(
     text: str = "text",
     least: int = 100,
     divergence: float = 12.0,
-    depth: int | None = None,
+    depth: int = 6,
     keep_text: bool = True,
 ) -> DataFrame:
     """Adds to each document the score of a suffix tree and that of single words, both as log10 probabilities.
@@ -357,10 +385,10 @@ def score_texts(
     train_tokens, base_score (words independent of each other, counts plus one) and score (the tree's). A
     null text counts as empty: its only token is the end. With nothing to learn from, base_score is null.
 
-    The tree has the contexts of up to depth letters (at most 7; by default 6, and 7 from a gigabyte of text)
-    that occur at least so often. Without keep_text, the texts themselves are left out, which moves less.
+    The tree has the contexts of up to depth letters (at most 7) that occur at least so often; both mean the
+    same for a corpus of any size. Without keep_text, the texts themselves are left out, which moves less.
 
-    Counts of frequent words are broadcast (at most 300,000); the other words of the documents, a small part
+    Counts of the most frequent words are broadcast (at most FREQUENT); the other words of the documents, a small part
     of all, are joined with theirs.
     """
     spark = docs.sparkSession
@@ -368,10 +396,10 @@ def score_texts(
     learn = F.coalesce(learn_from, F.lit(False))
     training = docs.where(learn).select(F.col(text).alias("text"))
     words = cut(training.mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")))
-    ends, size = training.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    ends = training.count()
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + ends, distinct + (ends > 0)
-    frequent = words.where(F.col("n") >= max(2.0, total / 300_000)).toArrow()
+    frequent = words.where(F.col("n") >= _least_count(words, FREQUENT)).toArrow()
     hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(hashes)
 
@@ -382,7 +410,7 @@ def score_texts(
     rows = rows.withColumns({"key": F.monotonically_increasing_id(), "part": F.spark_partition_id()})
     rows.write.option("compression", "zstd").parquet(path)
     rows = spark.read.schema(rows.schema).parquet(path)
-    scores = tree_scores(rows, depth=depth or (6 if size < 1 << 30 else 7), least=least, divergence=divergence)
+    scores = tree_scores(rows, depth=depth, least=least, divergence=divergence)
     rare = (
         rows.select("key", F.explode("w.rest").alias("word"))
         .join(words, "word")
