@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,6 +12,12 @@ def packed(table: DataFrame, **inputs: str) -> DataFrame:
     return table.select(own, *(table[f"`{column}`"].alias(name) for name, column in inputs.items()))
 
 
+def finite_vector(vector: Column, scale: int) -> Column:
+    """Whether a vector and all its components are there, and these are finite, also once multiplied by the scale."""
+    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * scale) < float("inf"), F.lit(False)))
+    return F.coalesce(vector.isNotNull() & finite, F.lit(False))
+
+
 def look_up(rows: DataFrame, found: DataFrame, key: str, largest: int = 32 << 20) -> DataFrame:
     """Adds the columns of a stored table with one row for each key, null where the key isn't in it; null keys are equal.
 

@@ -1,8 +1,8 @@
 """Allows or blocks web pages by rules for parts of sites, and by the company that a host keeps.
 
-Rules decide first. For all other pages the verdict is their host's: hosts that rules mostly allow pass
-trust on along the links from them, hosts that rules mostly block pass distrust back to those that link to
-them, and a host that receives more distrust than trust is blocked.
+Rules decide first. For all other pages the verdict is their host's: trust starts on hosts by their share of pages
+that no rule blocks and passes on along links, distrust starts by the share of blocked pages and passes back to
+those that link there. A host that ends up with more distrust than trust is blocked.
 """
 
 from __future__ import annotations
@@ -45,13 +45,19 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts of a table (host, html), as (source, target, links).
 
-    Besides hyperlinks, a host and the site that it is a subdomain of count as linking to each other.
+    Besides hyperlinks, a host and the site that it is a subdomain of count as linking to each other, level by
+    level, also where the site has no pages itself; so the subdomains of a site are connected. Names of one
+    label, such as org, connect none unless they have pages.
     """
     cited = pages.select(F.col("host").alias("source"), F.explode(F.regexp_extract_all("html", F.lit(_LINK), 1)).alias("link"))
     cited = cited.groupBy("source", host_and_path(F.concat(F.lit(":"), F.regexp_extract("link", "//.*", 0)))[0].alias("target"))
+    names = F.split("host", r"\.")
+    suffix = lambda n: F.array_join(F.slice(names, n, F.size(names)), ".")
+    levels = F.transform(F.sequence(F.lit(1), F.size(names) - 1), lambda n: F.struct(suffix(n).alias("source"), suffix(n + 1).alias("target")))
     hosts = pages.select("host").distinct()
-    parents = hosts.select(F.col("host").alias("source"), F.regexp_extract("host", r"^[^.]*\.(.*)$", 1).alias("target"))
-    parents = parents.join(hosts.select(F.col("host").alias("target")), "target", "left_semi").select("source", "target")
+    parents = hosts.where(F.size(names) > 1).select(F.inline(levels)).distinct()
+    sites = F.col("target").contains(".")
+    parents = parents.where(sites).union(parents.where(~sites).join(hosts, F.col("target") == F.col("host"), "left_semi"))
     family = parents.union(parents.select(F.col("target"), F.col("source"))).withColumn("links", F.lit(1).cast("bigint"))
     return (
         cited.agg(F.count("*").alias("links"))
@@ -62,11 +68,12 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.7, tolerance: float = 1e-3) -> DataFrame:
     """Personalised PageRank of trust along links, and of distrust against them, as (host, trust, distrust).
 
-    seeds has host, trusted and blocked (booleans). Each round is one join and one aggregation of the host
-    links for both ranks together, written to the shared folder. Hosts that nothing reaches are left out.
+    seeds has host and its weights for trust and distrust, trusted and blocked. Each round is one join and one
+    aggregation of the host links for both ranks together, written to the shared folder; they end when less
+    than the tolerance of all rank is still to move. Hosts that nothing reaches are left out.
     """
     cut = Checkpointer(links.sparkSession).cut
     both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
@@ -74,11 +81,9 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tole
     )
     out = both.groupBy("kind", "host").agg(F.sum("links").alias("all"))
     shares = cut(both.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all")).alias("share")))
-    chosen = seeds.select("host", F.explode(F.array(F.when(F.col("trusted"), "trust"), F.when(F.col("blocked"), "distrust"))).alias("kind"))
-    chosen = cut(chosen.where("kind is not null").distinct())
-    sizes = chosen.groupBy("kind").agg(F.count("*").alias("hosts"))
-    start = cut(chosen.join(sizes, "kind").select("kind", "host", ((1 - damping) / F.col("hosts")).alias("rank")))
-    ranks, left = start, 2.0
+    weights = F.array(*(F.struct(F.lit(kind).alias("kind"), ((1 - damping) * F.col(c)).alias("rank")) for kind, c in (("trust", "trusted"), ("distrust", "blocked"))))
+    start = cut(seeds.select("host", F.inline(weights)).where("rank > 0").select("kind", "host", "rank"))
+    ranks, left = start, 1.0
     while left > tolerance and not shares.isEmpty():
         passed = shares.join(ranks, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("share") * F.col("rank")).alias("rank"))
         ranks = cut(start.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
@@ -88,12 +93,13 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tole
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[tuple[str, str]], *, url: str = "url", html: str = "html", margin: float = 1.0
+    pages: DataFrame, rules: Sequence[tuple[str, str]], *, url: str = "url", html: str = "html", unruled: float = 0.5, links: bool = True
 ) -> DataFrame:
     """Adds host, path, rule (the one that decided, or null) and verdict (allow or block) to each page.
 
-    They replace columns of the same name. Where no rule fits, a host whose distrust is over margin times
-    its trust is blocked; all others, unknown and empty hosts among them, are allowed.
+    They replace columns of the same name. Where no rule fits, a host with more distrust than trust is
+    blocked; all others, unknown and empty hosts among them, are allowed. Pages without a rule count as trusted
+    with the weight unruled. Without links, each host is judged by its own pages alone.
     """
     host, path = host_and_path(F.col("url"))
     rows = packed(pages, url=url, html=html).withColumns({"host": host, "path": path})
@@ -101,9 +107,11 @@ def judge_urls(
     rows = rows.withColumns({"rule": rule, "decision": decision})
     of = lambda kind: F.count(F.when(F.col("decision") == kind, 1))
     counts = rows.where("host != ''").groupBy("host").agg(F.count("*").alias("pages"), of("allow").alias("allowed"), of("block").alias("stopped"))
-    seeds = counts.select("host", (F.col("allowed") * 2 > F.col("pages")).alias("trusted"), (F.col("stopped") * 2 > F.col("pages")).alias("blocked"))
-    ranks = spread_trust(Checkpointer(pages.sparkSession).cut(host_links(rows.select("host", "html"))), seeds)
-    bad = ranks.where(F.col("distrust") > margin * F.col("trust")).select("host", F.lit("block").alias("company"))
+    trusted = (F.col("allowed") + unruled * (F.col("pages") - F.col("allowed") - F.col("stopped"))) / F.col("pages")
+    seeds = counts.select("host", trusted.alias("trusted"), (F.col("stopped") / F.col("pages")).alias("blocked"))
+    found = host_links(rows.select("host", "html"))
+    ranks = spread_trust(Checkpointer(pages.sparkSession).cut(found if links else found.limit(0)), seeds)
+    bad = ranks.where("distrust > trust").select("host", F.lit("block").alias("company"))
     kept = [F.col(f"row.`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     verdict = F.coalesce("decision", "company", F.lit("allow")).alias("verdict")
     return rows.drop("html", "url").join(bad, "host", "left").select(*kept, "host", "path", "rule", verdict)

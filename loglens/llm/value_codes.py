@@ -14,10 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglens.llm.rows import packed
+from loglens.llm.rows import finite_vector, packed
 from loglens.plans.iterate import Checkpointer
 
 SCALE = 4096
@@ -26,12 +26,6 @@ VECTORS_PER_BLOCK = 16_384
 BASE = 1 << 32
 
 
-def usable(vector: Column) -> Column:
-    """Whether a vector and all its components are there, and these are finite, also once scaled."""
-    finite = F.forall(vector, lambda x: F.coalesce(F.abs(x.cast("double") * SCALE) < float("inf"), F.lit(False)) & ~F.isnan(x))
-    return vector.isNotNull() & F.coalesce(finite, F.lit(False))
-
-
 def whole_vectors(lists: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Places and components, floor(4096 * x), of the vectors of each length, some thousand at a time."""
     sizes = np.diff(lists.offsets.to_numpy())
@@ -166,7 +160,7 @@ def learn_codebooks(vectors: DataFrame, vec_id: str, vector: str, parts: int, en
     for each entry and dimension.
     """
     spark = vectors.sparkSession
-    own = vectors.where(usable(F.col(vector)) & (F.size(vector) > 0)).select(F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    own = vectors.where(finite_vector(F.col(vector), SCALE) & (F.size(vector) > 0)).select(F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("v"))
     first = [r.v for r in own.orderBy(F.asc_nulls_last("id"), "v").limit(entries).collect()]
     size = len(first[0]) if first else 0
     first = [v for v in first if len(v) == size]
@@ -206,7 +200,7 @@ def encode_vectors(
                 errors[places] = [e if e < 1 << 63 else None for e in map(int, np.sum(np.stack(apart).astype(object), 0))]
         return pa.StructArray.from_arrays([pa.array(codes, pa.string()), pa.array(errors, pa.int64())], ["code", "error"])
 
-    rows = packed(vectors.where(usable(F.col(vector))), vector=vector)
+    rows = packed(vectors.where(finite_vector(F.col(vector), SCALE)), vector=vector)
     found = F.arrow_udf(encode, "struct<code: string, error: bigint>")(F.col("vector").cast("array<double>"))
     own = [F.col(f"row.`{c}`") for c in vectors.columns if c not in ("code", "error")]
     return rows.select("row", found.alias("found")).select(*own, "found.code", "found.error"), books

@@ -15,10 +15,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-QUERIES_PER_BLOCK, VECTORS_PER_BLOCK = 1024, 4096
+from loglens.llm.rows import finite_vector
+
+QUERIES_PER_BLOCK, VECTORS_PER_BLOCK = 16_384, 4096
+#: Queries that are worked through at a time.
+QUERIES_AT_ONCE = 1024
 #: Vectors that a group of queries meets in one task.
 VECTORS_PER_TASK = 16_384
-SCALE, LARGEST = 1024, 10_000
+SCALE = 1024
+#: Up to here, whole components have products that float64 adds exactly.
+LARGEST = 10_000 * SCALE
+_LEAST, _MOST = -(1 << 63), (1 << 63) - 1
 
 
 def best_in_block(vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -45,8 +52,16 @@ def best_in_block(vectors: np.ndarray, queries: np.ndarray, k: int) -> Iterator[
         yield i, own, vectors[own] @ query
 
 
+def exact_scores(vectors: np.ndarray, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """All scores of each query, in Python's integers, cut off at the limits of 64 bits; for components of any size."""
+    whole = lambda x: np.array([[int(v) for v in row] for row in x], object)
+    vectors = whole(vectors)
+    for i, query in enumerate(whole(queries)):
+        yield i, np.arange(len(vectors)), np.array([min(max(s, _LEAST), _MOST) for s in vectors @ query], np.int64)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, vector) as blocks of vectors of one length."""
+    """Rows (id, vector) as blocks of whole vectors of one length, in 32 bits a component if all fit."""
     for batch in batches:
         ids, lists = batch.column(0).to_numpy(), batch.column(1)
         sizes = np.diff(lists.offsets.to_numpy())
@@ -54,7 +69,8 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = np.flatnonzero(sizes == size)
             for i in range(0, len(own), VECTORS_PER_BLOCK):
                 some = own[i : i + VECTORS_PER_BLOCK]
-                flat = lists.take(pa.array(some)).flatten().to_numpy().astype(np.int32)
+                flat = np.floor(SCALE * lists.take(pa.array(some)).flatten().to_numpy(zero_copy_only=False).astype(float))
+                flat = flat.astype(np.int32) if abs(flat).max(initial=0) <= LARGEST else flat
                 yield pa.record_batch(
                     [pa.array([int(size)], pa.int32()), pa.array([ids[some].tobytes()]), pa.array([flat.tobytes()])], ["size", "ids", "flat"]
                 )
@@ -64,37 +80,38 @@ def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                of = lambda kind: np.frombuffer(row[kind], np.int32).reshape(-1, row["size"]).astype(float)
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
-                found: list[tuple[np.ndarray, ...]] = []
-                for i, own, scores in best_in_block(of("flat"), of("query_flat"), k + 1):
-                    other = ids[own] != query_ids[i]
-                    own, scores = own[other], scores[other]
-                    best = np.lexsort((ids[own], -scores))[:k]
-                    found.append((np.full(len(best), query_ids[i]), ids[own[best]], scores[best].astype(np.int64)))
-                yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "vec_id", "score"])
+                small = len(row["flat"]) == 4 * len(ids) * row["size"], len(row["query_flat"]) == 4 * len(query_ids) * row["size"]
+                vectors, queries = (
+                    np.frombuffer(row[name], np.int32 if fits else float).reshape(-1, row["size"]).astype(float)
+                    for name, fits in zip(("flat", "query_flat"), small)
+                )
+                for first in range(0, len(queries), QUERIES_AT_ONCE):
+                    some, own_ids = queries[first : first + QUERIES_AT_ONCE], query_ids[first : first + QUERIES_AT_ONCE]
+                    found: list[tuple[np.ndarray, ...]] = []
+                    for i, own, scores in best_in_block(vectors, some, k + 1) if all(small) else exact_scores(vectors, some):
+                        scores, other = scores.astype(np.int64), ids[own] != own_ids[i]
+                        own, scores = own[other], scores[other]
+                        best = np.lexsort((ids[own], ~scores))[:k]
+                        found.append((np.full(len(best), own_ids[i]), ids[own[best]], scores[best]))
+                    yield pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], ["query_id", "vec_id", "score"])
 
     return search
 
 
-def whole_components(vector: Column) -> Column:
-    """floor(1024 * x) of each component; null if the vector is null, empty or has one that is null, not finite or over 10,000."""
-    fit = F.forall(vector, lambda x: F.coalesce(F.abs(x) <= LARGEST, F.lit(False)) & ~F.isnan(x))
-    return F.when(fit & (F.size(vector) > 0), F.transform(vector, lambda x: F.floor(SCALE * F.when(F.abs(x) <= LARGEST, x).cast("double")).cast("int")))
-
-
 def search_vectors(
     vectors: DataFrame, queries: Column, *, vec_id: str = "vec_id", vector: str = "embedding", k: int = 10
 ) -> DataFrame:
     """The k rows with the highest scores for each row for which queries is true.
 
-    Returns query_id, rank (from 1), vec_id and score, the inner product of the components as whole numbers
-    (see whole_components; vectors without them take no part, nor do rows without an id). Ties go to the
+    Returns query_id, rank (from 1), vec_id and score, the inner product of the components as whole numbers,
+    floor(1024 * x). A score that doesn't fit 64 bits becomes the nearest that does. Vectors that are null,
+    empty or hold a component that is null or not finite take no part, nor do rows without an id. Ties go to the
     smaller id. A row is never found for its own id, and only among vectors of its length. Of rows with one
     id, each can be found, but only one is searched for.
     """
-    rows = vectors.select(F.col(vec_id).cast("bigint").alias("id"), whole_components(F.col(vector)).alias("v"), queries.alias("wanted"))
-    rows = rows.where("id is not null and v is not null")
+    rows = vectors.select(F.col(vec_id).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v"), queries.alias("wanted"))
+    rows = rows.where(F.col("id").isNotNull() & finite_vector(F.col("v"), SCALE) & (F.size("v") > 0))
     wanted = rows.where("wanted").select("id", "v").dropDuplicates(["id"])
     blocks, parts = -(-wanted.count() // QUERIES_PER_BLOCK), -(-rows.count() // VECTORS_PER_TASK)
     if not blocks:

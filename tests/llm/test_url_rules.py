@@ -13,7 +13,7 @@ def test_rules(spark):
     cases = [
         ("http://a.example.NET/en/1?x=/de/", "a.example.net", "/en/1", "example.net/en/", "allow"),
         ("https://net/x", "net", "/x", "net/", "block"),
-        ("https://x.net", "x.net", "", None, "block"),  # no rule fits an empty path, but its site, net, is blocked
+        ("https://x.net", "x.net", "", None, "allow"),  # no rule fits an empty path, and half of what its site links to is trusted
         ("x://notexample.com/de/", "notexample.com", "/de/", None, "allow"),
         ("x://example.com/de/a#b", "example.com", "/de/a", "example.com/de/", "block"),
         ("a://b.org/fr/://c.net/", "b.org", "/fr/://c.net/", "org/fr/", "allow"),
@@ -41,21 +41,31 @@ def test_hosts_that_link_to_blocked_hosts(spark):
 
 def test_ranks_match_a_power_iteration(spark):
     links = [("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("a", "c", 1), ("d", "a", 3), ("b", "d", 1)]
-    seeds = [("a", True, False), ("d", False, True), ("x", False, True)]
+    seeds = [("a", 1.0, 0.0), ("c", 0.5, 0.0), ("d", 0.0, 1.0), ("x", 0.0, 0.25)]
     got = spread_trust(
         spark.createDataFrame(links, "source string, target string, links bigint"),
-        spark.createDataFrame(seeds, "host string, trusted boolean, blocked boolean"),
+        spark.createDataFrame(seeds, "host string, trusted double, blocked double"),
+        damping=0.85,
         tolerance=1e-4,
     )
 
     def rank(edges, chosen):
-        now = start = {h: 0.15 / len(chosen) for h in chosen}
+        now = start = {h: 0.15 * weight for h, weight in chosen.items()}
         for _ in range(100):
             now, before = dict(start), now
             for a, b, n in edges:
                 now[b] = now.get(b, 0) + 0.85 * before.get(a, 0) * n / sum(e[2] for e in edges if e[0] == a)
         return now
 
-    trust, distrust = rank(links, ["a"]), rank([(b, a, n) for a, b, n in links], ["d", "x"])
+    trust, distrust = rank(links, {"a": 1, "c": 0.5}), rank([(b, a, n) for a, b, n in links], {"d": 1, "x": 0.25})
     for r in got.collect():
         assert (r.trust, r.distrust) == (pytest.approx(trust.get(r.host, 0), abs=1e-3), pytest.approx(distrust.get(r.host, 0), abs=1e-3))
+
+
+def test_subdomains_share_their_reputation(spark):
+    """A host that would be allowed for its own pages is blocked in the company of bad ones, though the site has no page."""
+    urls = [f"http://h{i}.farm.example.com/de/" for i in range(6)] + ["http://new.farm.example.com/de/"]
+    urls += [f"http://{host}/{i}" for host in ("new.farm.example.com", "x.fine.example.com", "new.other.org") for i in range(3)]
+    pages = spark.createDataFrame([(u, "<a href=/own>") for u in urls], "url string, html string")
+    blocked = lambda **how: {r.host for r in judge_urls(pages, RULES, **how).where("rule is null and verdict = 'block'").collect()}
+    assert blocked() == {"new.farm.example.com"} and blocked(links=False) == set()

@@ -13,11 +13,11 @@ SCHEMA = "vec_id bigint, embedding array<float>, rank string"
 
 
 def all_products(rows, wanted, k):
-    fit = [(i, [math.floor(1024 * x) for x in v]) for i, v, _ in rows if i is not None and v and all(x is not None and abs(x) <= 1e4 for x in v)]
+    fit = [(i, [math.floor(1024 * x) for x in v]) for i, v, _ in rows if i is not None and v and all(x is not None and math.isfinite(x) for x in v)]
     found = set()
     for i, q in dict(reversed(fit)).items():
         if wanted(i):
-            scores = [(-sum(a * b for a, b in zip(q, v)), j) for j, v in fit if j != i and len(v) == len(q)]
+            scores = [(-min(max(sum(a * b for a, b in zip(q, v)), -(2**63)), 2**63 - 1), j) for j, v in fit if j != i and len(v) == len(q)]
             found |= {(i, n + 1, j, -s) for n, (s, j) in enumerate(sorted(scores)[:k])}
     return found
 
@@ -39,7 +39,8 @@ def test_matches_all_products(spark):
 def test_odd_rows(spark):
     rows = [
         (0, [1.0, 2.0], None), (2, [1.0, 2.0], None), (1, [1.0, 2.0], None), (3, None, ""), (4, [None, 1.0], ""), (5, [float("nan"), 1.0], ""),
-        (6, [float("-inf"), 1.0], ""), (7, [], ""), (None, [1.0, 1.0], ""), (8, [3.0], ""), (10, [1.0], ""), (12, [0.0, 0.0], ""), (9, [3e38, 1.0], ""),
+        (6, [float("-inf"), 1.0], ""), (7, [], ""), (None, [1.0, 1.0], ""), (8, [3.0], ""), (10, [1.0], ""), (12, [0.0, 0.0], ""), (9, [3e38, 1.0], ""), (14, [20000.0, -1.5], ""),
+        (16, [2e4, 7e5], ""), (18, [-1e30, 0.0], ""),
     ]
     check(spark, rows, 2, 2)
     assert search_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
