@@ -78,6 +78,12 @@ def instant(unit: str, number: Column | str) -> Column:
     return F.timestamp_add(unit, _c(number), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
+def page_path(endpoint: Column | str = "endpoint") -> Column:
+    """The path of an endpoint if it is a page, one that ends in '/', '.html' or '.htm'; else NULL."""
+    path = F.substring_index(_c(endpoint), "?", 1)
+    return F.when(path.rlike(r"(?i)(?:/|\.html?)\z"), path)
+
+
 def file_day(file: Column | str = "file") -> Column:
     """A delivered file's day, 'YYYY-MM-DD', from the eight digits after 'access_log-' in its name."""
     digits = F.regexp_extract(_c(file), r"access_log-(\d{8})", 1)

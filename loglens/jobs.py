@@ -10,10 +10,34 @@ written table.
 
 from __future__ import annotations
 
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglens.functions.grammar import combined_record
-from loglens.operators import combined, delivery, errors, graph, hosts, ingest, labels, models, ranking, rewrites, sketches, timed, traffic, visits
+from loglens.operators import (
+    changes,
+    combined,
+    delivery,
+    errors,
+    graph,
+    hosts,
+    ingest,
+    labels,
+    models,
+    proxy,
+    ranking,
+    related,
+    rewrites,
+    routes,
+    sketches,
+    structure,
+    timed,
+    traffic,
+    visits,
+)
 from loglens.plans import exports, report, tables
 from loglens.plans.iterate import scratch_path
 from loglens.sources.lines import (
@@ -54,6 +78,11 @@ def proxy_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return combined.parse_combined_log(proxy_landed(spark, tables_dir))
 
 
+def access_requests_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed access-log requests with file and line number, each file line counted once."""
+    return ingest.parse_access_log(ingest.dedup_lines(access_landed(spark, tables_dir)), ["file", "line_no"])
+
+
 def host_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "host_labels"), HOST_LABELS_SCHEMA)
 
@@ -402,8 +431,7 @@ def run_peak_concurrent_requests(spark, tables_dir):
 
 
 def run_entry_exit_pages(spark, tables_dir):
-    lines = ingest.dedup_lines(access_landed(spark, tables_dir))
-    return visits.entry_exit_pages(ingest.parse_access_log(lines, ["file", "line_no"]))
+    return visits.entry_exit_pages(access_requests_once(spark, tables_dir))
 
 
 def run_host_return_rate(spark, tables_dir):
@@ -414,6 +442,40 @@ def run_top_probing_hosts(spark, tables_dir):
     return visits.top_probing_hosts(access_records(spark, tables_dir))
 
 
+def run_frequent_visit_paths(spark, tables_dir):
+    return routes.frequent_routes(access_requests_once(spark, tables_dir))
+
+
+def run_related_pages(spark, tables_dir):
+    return related.related_pages(access_records(spark, tables_dir))
+
+
+# What the traffic is made of ----------------------------------------------------
+
+
+def run_endpoint_templates(spark, tables_dir):
+    return structure.endpoint_templates(access_requests_once(spark, tables_dir))
+
+
+def run_heavy_subnets(spark, tables_dir):
+    return structure.heavy_subnets(access_requests_once(spark, tables_dir))
+
+
+def run_proxy_cache_share(spark, tables_dir):
+    return proxy.proxy_cache_share(proxy_landed(spark, tables_dir), access_landed(spark, tables_dir))
+
+
+def run_search_terms(spark, tables_dir):
+    return proxy.search_terms(proxy_landed(spark, tables_dir))
+
+
+def run_weekly_change_report(spark, tables_dir):
+    """The week from 15 June 2026 against the one before."""
+    out = scratch_path(spark, "weekly-changes")
+    changes.weekly_change_report(access_requests_once(spark, tables_dir), date(2026, 6, 15)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # Rewritten logs ---------------------------------------------------------------
 
 
@@ -436,6 +498,15 @@ def run_recover_rejected_lines(spark, tables_dir):
     return tables.read_ingested(spark, table).select(*exports.RECOVERED_COLUMNS)
 
 
+def run_erase_host(spark, tables_dir):
+    """Erase one host from all three logs; returns the remaining rows of the new copies."""
+    logs = {"access_lines": access_landed, "proxy_lines": proxy_landed, "timed_lines": timed_landed}
+    out = scratch_path(spark, "erased")
+    exports.erase_host({name: read(spark, tables_dir) for name, read in logs.items()}, "gw.campus.example.edu", out)
+    kept = [read_landed_lines(spark, table_path(out, name)).select(F.lit(name).alias("source_table"), "*") for name in logs]
+    return reduce(DataFrame.union, kept)
+
+
 # Reports ----------------------------------------------------------------------
 
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -59,3 +60,23 @@ class Checkpointer:
         if force or self.calls % self.every == 0:
             return df.checkpoint(eager=True)
         return df
+
+
+def number_rows(rows: DataFrame, order: list[Column], name: str = "place") -> DataFrame:
+    """Adds each row's place in the given order, from 1, and stores the rows sorted.
+
+    Rows are sorted by ranges, so no task sees them all; a range starts where the one before it ended. Equal
+    rows may come in any order.
+    """
+    cut = Checkpointer(rows.sparkSession).cut
+    rows = cut(cut(rows).repartitionByRange(*order).sortWithinPartitions(*order))
+    # The lower 33 bits of these ids number the rows of one partition.
+    own = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    rows = rows.withColumns({"_part": F.spark_partition_id(), "_row": own})
+    before, starts = 0, []
+    for part, n in sorted(map(tuple, rows.groupBy("_part").count().collect())):
+        starts.append((part, before))
+        before += n
+    starts = rows.sparkSession.createDataFrame(starts, "_part int, _before bigint")
+    places = rows.join(F.broadcast(starts), "_part").withColumn(name, F.col("_before") + F.col("_row") + 1)
+    return places.drop("_part", "_row", "_before")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
 import os
+import random
+import re
 import tempfile
 
 from conftest import lines_df
 from fixtures import GOLDEN_LOG
 from loglens.operators import ingest, traffic
+from loglens.plans.iterate import scratch_path
+from loglens.sources.files import land_log_files
 from loglens.sources.lines import read_log_lines
 
 
@@ -72,3 +77,28 @@ def test_mean_is_exact_and_truncates(spark):
         'h - - [01/Jul/1995:00:00:01 -0400] "GET /a" 200 2',
     ]
     assert traffic.content_size_stats(ingest.parse_access_log(lines_df(spark, small))).first().avg_size == -1
+
+
+def test_landed_lines_are_numbered_within_their_file(spark):
+    """Files read in many pieces, with every kind of line end, against a plain read of each."""
+    rng, folder = random.Random(9), _folder()
+    os.makedirs(os.path.join(folder, "www 1"))
+    texts = {"empty": "", "blank": "\n", "open": "a\n\nb", "returns": "a\rb\r\nc\n\rd"}
+    for name in ("long", "www 1/100%.log", "packed"):
+        texts[name] = "".join(rng.choice(["é", "x" * 50, " ", "\n", "\r\n", "\r"]) for _ in range(3000))
+    endings = {"packed": ".bz2", "open": ".gz"}
+    for name, text in texts.items():
+        pack = {".bz2": bz2.compress, ".gz": gzip.compress}.get(endings.get(name), bytes)
+        _write(folder, name + endings.get(name, ""), pack(text.encode()))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        landed = land_log_files(spark, folder, scratch_path(spark, "landed")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = set()
+    for name, text in texts.items():
+        lines = re.split("\r\n|\r|\n", text)
+        want |= {(os.path.join(folder, name), i + 1, line) for i, line in enumerate(lines if lines[-1] else lines[:-1])}
+    assert {(r.file, r.line_no, r.value) for r in landed} == want and len(landed) == len(want)
+    assert all(r.landed_at for r in landed)
