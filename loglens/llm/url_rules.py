@@ -16,6 +16,7 @@ from loglens.llm.rows import packed
 from loglens.plans.iterate import Checkpointer
 
 _LINK = r"""(?i)\b(?:href|src)\s*=\s*["']?([a-z]*:?//[^"'\s>]+)"""
+LINKS_PER_TASK = 200_000
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -68,12 +69,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     )
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.7, tolerance: float = 1e-3) -> DataFrame:
+def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.7, tolerance: float = 0.01) -> DataFrame:
     """Personalised PageRank of trust along links, and of distrust against them, as (host, trust, distrust).
 
     seeds has host and its weights for trust and distrust, trusted and blocked. Each round is one join and one
     aggregation of the host links for both ranks together, written to the shared folder; they end when less
-    than the tolerance of all rank is still to move. Hosts that nothing reaches are left out.
+    than the tolerance of all rank is still to move. A small graph stays in few tasks. Hosts that nothing
+    reaches are left out.
     """
     cut = Checkpointer(links.sparkSession).cut
     both = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").union(
@@ -83,10 +85,14 @@ def spread_trust(links: DataFrame, seeds: DataFrame, damping: float = 0.7, toler
     shares = cut(both.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all")).alias("share")))
     weights = F.array(*(F.struct(F.lit(kind).alias("kind"), ((1 - damping) * F.col(c)).alias("rank")) for kind, c in (("trust", "trusted"), ("distrust", "blocked"))))
     start = cut(seeds.select("host", F.inline(weights)).where("rank > 0").select("kind", "host", "rank"))
+    links_held = shares.count()
+    tasks = 1 + links_held // LINKS_PER_TASK
+    shares, start = shares.coalesce(tasks), start.coalesce(tasks)
     ranks, left = start, 1.0
-    while left > tolerance and not shares.isEmpty():
+    while left > tolerance and links_held:
         passed = shares.join(ranks, ["kind", "host"]).select("kind", F.col("to").alias("host"), (damping * F.col("share") * F.col("rank")).alias("rank"))
-        ranks = cut(start.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank")))
+        ranks = start.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = cut(ranks.coalesce(tasks)).coalesce(tasks)
         left *= damping
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("rank"))), F.lit(0.0)).alias(kind)
     return ranks.groupBy("host").agg(of("trust"), of("distrust"))
