@@ -1,8 +1,8 @@
 """Finds evaluation passages that documents repeat word for word, and removes those documents.
 
-Every task sorts the suffixes of the words it reads (a suffix array of its shard) and looks up each
-passage window in it by binary search, so the documents are never shuffled. Words are lower-cased runs
-of digits, letters and non-ASCII characters.
+Every task sorts the suffixes of the words it reads (a suffix array of its shard, ordered by as many words as a
+passage window has) and finds each window in it by binary search, so the documents are never shuffled. Words are
+lower-cased runs of digits, letters and non-ASCII characters.
 """
 
 from __future__ import annotations
@@ -17,35 +17,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.rows import packed
-from loglens.llm.words import ALPHANUMERIC, Words, split_words
+from loglens.llm.words import ALPHANUMERIC, Words, split_words, windows
 from loglens.plans.iterate import Checkpointer
 
 MATCH = "struct<item_id: string, item_word: int, doc_word: int, n_words: int>"
 _MATCHES = f"struct<n_words: bigint, matches: array<{MATCH}>>"
-_KEY_BITS, _KEY_WORDS = np.uint64(21), 3
 
 
 @dataclass
 class Passages:
-    """Windows of the evaluation items: where each starts in the joined words, and its length."""
+    """The different windows of each evaluation item: where each starts in the joined words, its length and its hash."""
 
     ids: list[str | None]
     words: np.ndarray
     starts: np.ndarray
     sizes: np.ndarray
+    keys: np.ndarray
     items: np.ndarray
     first_word: np.ndarray
 
 
 def index_passages(ids: list[str | None], texts: list[str | None], window: int) -> Passages:
-    """An item with fewer words than a window is one window; an item without words has none."""
-    words, starts, sizes, items, first, total = [], [], [], [], [], 0
+    """An item with fewer words than a window is one window; an item without words has none.
+
+    Of equal windows of one item only the first is kept: a text that repeats itself doesn't multiply its matches.
+    """
+    words, starts, sizes, keys, items, first, total = [], [], [], [], [], [], 0
     for part in split_words(pa.array(texts, pa.large_string()), ALPHANUMERIC):
         for row in range(len(part.splits) - 1):
             own = part.hashes[part.splits[row] : part.splits[row + 1]]
             if len(own):
                 size = min(window, len(own))
-                begin = np.arange(len(own) - size + 1)
+                key, begin = np.unique(windows(own, size), return_index=True)
+                keys.append(key)
                 words.append(own)
                 starts.append(begin + total)
                 sizes.append(np.full(len(begin), size))
@@ -54,18 +58,30 @@ def index_passages(ids: list[str | None], texts: list[str | None], window: int)
                 total += len(own)
     join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
     return Passages(
-        ids, join(words, np.uint64), join(starts, np.int64), join(sizes, np.int64), join(items, np.int64), join(first, np.int64)
+        ids, join(words, np.uint64), join(starts, np.int64), join(sizes, np.int64), join(keys, np.uint64), join(items, np.int64), join(first, np.int64)
     )
 
 
-def _keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Sort keys of suffixes: 21 bits of each of their first three words, 0 past the end of the text."""
-    key = np.zeros(len(starts), np.uint64)
-    for i in range(_KEY_WORDS):
-        at = np.minimum(starts + i, len(words) - 1)
-        part = (words[at] >> np.uint64(43)) | np.uint64(1)
-        key = (key << _KEY_BITS) | np.where(starts + i < ends, part, np.uint64(0))
-    return key
+def _same_windows(shard: Words, ends: np.ndarray, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+    """Passage windows and the suffixes that begin with them."""
+    which, at = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for size in np.unique(passages.sizes).tolist():
+        if size > len(shard.hashes):
+            break
+        own = np.flatnonzero(passages.sizes == size)
+        keys = windows(shard.hashes, size)
+        suffixes = np.argsort(keys)
+        keys = keys[suffixes]
+        first = np.searchsorted(keys, passages.keys[own], "left")
+        count = np.searchsorted(keys, passages.keys[own], "right") - first
+        found = np.repeat(own, count)
+        places = suffixes[np.arange(len(found)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)]
+        same = places + size <= ends[places]
+        for i in range(size):  # equal hashes nearly always mean equal words
+            same &= shard.hashes[places + i] == passages.words[passages.starts[found] + i]
+        which.append(found[same])
+        at.append(places[same])
+    return np.concatenate(which), np.concatenate(at)
 
 
 def find_in_shard(shard: Words, passages: Passages) -> tuple[np.ndarray, ...]:
@@ -73,31 +89,9 @@ def find_in_shard(shard: Words, passages: Passages) -> tuple[np.ndarray, ...]:
     none = (np.zeros(0, np.int64),) * 5
     if not len(shard.hashes) or not len(passages.starts):
         return none
-    here = np.arange(len(shard.hashes))
     rows = np.repeat(np.arange(len(shard.splits) - 1), np.diff(shard.splits))
     ends = shard.splits[1:][rows]
-    keys = _keys(shard.hashes, here, ends)
-    suffixes = np.argsort(keys)
-    keys = keys[suffixes]
-
-    low = _keys(passages.words, passages.starts, passages.starts + passages.sizes)
-    open_bits = _KEY_BITS * (_KEY_WORDS - np.minimum(passages.sizes, _KEY_WORDS)).astype(np.uint64)
-    high = low | ((np.uint64(1) << open_bits) - np.uint64(1))
-    first, last = np.searchsorted(keys, low, "left"), np.searchsorted(keys, high, "right")
-    count = last - first
-    which = np.repeat(np.arange(len(first)), count)
-    if not len(which):
-        return none
-    at = suffixes[np.arange(len(which)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)]
-    keep = at + passages.sizes[which] <= ends[at]
-    which, at = which[keep], at[keep]
-    for i in range(int(passages.sizes.max())):
-        start = passages.starts[which]
-        inside = i < passages.sizes[which]
-        same = ~inside | (
-            shard.hashes[np.minimum(at + i, len(here) - 1)] == passages.words[np.minimum(start + i, len(passages.words) - 1)]
-        )
-        which, at = which[same], at[same]
+    which, at = _same_windows(shard, ends, passages)
     if not len(which):
         return none
 
@@ -164,7 +158,8 @@ def find_passages(
 
     Columns added (they replace any of the same name): n_words, n_hit (words inside an occurrence of a
     window of an item), n_items (items with occurring windows), item_ids (those, sorted as strings) and
-    matches (longest matches: item_id, item_word, doc_word, n_words; positions count from 0).
+    matches (longest matches: item_id, item_word, doc_word, n_words; positions count from 0; a passage that an
+    item repeats is found where it stands first).
 
     A null or empty text has no words and no matches; an item that is null or has no words matches
     nothing; an item without an id marks words but isn't listed. Equal items are each listed. The items

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -60,20 +61,29 @@ class _Reader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.page = Page([Node("#page", -1, ["tag=#page"])])
         self.open = [0]
+        #: How many elements of each tag are open, so that a stray end tag needs no search.
+        self.count: Counter[str] = Counter()
+
+    def _close(self, depth: int) -> None:
+        self.count.subtract(self.page.nodes[i].tag for i in self.open[depth:])
+        del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.page.pieces.append(None)
             while len(self.open) > 1 and self.page.nodes[self.open[-1]].tag in INLINE and tag in CLOSES:
-                self.open.pop()
+                self._close(-1)
         if len(self.open) > 1 and self.page.nodes[self.open[-1]].tag in CLOSES.get(tag, ()):
-            self.open.pop()
-        if tag in VOID:
+            self._close(-1)
+        if tag in ("html", "body"):  # the page itself, whether or not it names them
+            self.page.nodes[0].mark = dict(attrs).get("data-content") or self.page.nodes[0].mark
+        if tag in VOID or tag in ("html", "body"):
             return
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower()
         features = [f"tag={tag}", *(f"name={x}" for x in sorted(set(_WORDS.findall(named))))]
         self.page.nodes.append(Node(tag, self.open[-1], features, dict(attrs).get("data-content")))
         self.open.append(len(self.page.nodes) - 1)
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -81,10 +91,8 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.page.pieces.append(None)
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.page.nodes[self.open[depth]].tag == tag:
-                del self.open[depth:]
-                break
+        if self.count[tag]:
+            self._close(next(depth for depth in range(len(self.open) - 1, 0, -1) if self.page.nodes[self.open[depth]].tag == tag))
 
     def handle_data(self, data: str) -> None:
         self.page.pieces.append((self.open[-1], data))

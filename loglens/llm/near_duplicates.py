@@ -3,8 +3,8 @@
 Documents with equal sets are folded into one node first. MinHash bands put likely partners into the
 same bucket; odd sketches, parity bitmaps whose XOR counts how much two sets differ, drop the others; the
 full shingle sets decide every link. Each bucket first links its members to one of them. Members that
-this leaves apart are then compared with each other, in blocks, so that no link between groups is missed
-while the pairs inside a group are never written out.
+this leaves outside of the bucket's largest group are then compared with all others, in blocks, so that no link
+between groups is missed while the pairs inside a group are never written out.
 """
 
 from __future__ import annotations
@@ -163,19 +163,15 @@ def _pair_filter(percent: int):
 
 
 def _compare_blocks(percent: int):
-    """For the members of two blocks of a bucket: pairs of different groups that may be similar."""
+    """Pairs of different groups that may be similar: some outsiders of a bucket (side 0) against some of its members."""
 
     def of(block: pa.Table) -> pa.Table:
         node, group, n = (block[c].to_numpy() for c in ("node", "component", "n_shingles"))
-        left = block["side"].to_numpy()
+        side = block["side"].to_numpy()
         sample, whole = _bitmaps(block["sample_bits"]), _bitmaps(block["set_bits"])
-        a, b = [], []
-        same_block = block["i"].to_numpy()[0] == block["j"].to_numpy()[0]
-        second = np.flatnonzero(left == 1) if not same_block else np.arange(len(node))
-        for i in np.flatnonzero(left == 0).tolist():
-            others = second[group[second] != group[i]]
-            if same_block:
-                others = others[others > i]
+        a, b, members = [], [], np.flatnonzero(side == 1)
+        for i in np.flatnonzero(side == 0).tolist():
+            others = members[group[members] != group[i]]
             others = others[may_be_similar(n[i], n[others], sample[i], sample[others], whole[i], whole[others], percent)]
             a.append(np.full(len(others), node[i]))
             b.append(node[others])
@@ -231,22 +227,21 @@ def near_duplicates(
     groups = components(links)
 
     placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     apart = (
-        placed.groupBy("bucket")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
-        .where("low != high and members > 2")
-    )
-    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
-    dealt = (
-        placed.join(apart.select("bucket", blocks.alias("blocks")), "bucket")
-        .withColumn("own", F.pmod(F.xxhash64("node", "bucket"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            "node", "component", "bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-            F.when(F.col("own") <= F.col("other"), 0).otherwise(1).alias("side"),
-        )
-        .join(bits, "node")
+        sizes.groupBy("bucket")
+        .agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("members"), F.count("*").alias("groups"))
+        .where("groups > 1 and members > 2")
+        .select("bucket", F.col("main.component").alias("main"), "members", (F.col("members") - F.col("main.n")).alias("outsiders"))
     )
+    blocks = lambda size: F.ceil(F.col(size) / BLOCK).cast("int")
+    own = lambda size: F.pmod(F.xxhash64("node", "bucket"), blocks(size)).cast("int")
+    every = lambda size: F.explode(F.sequence(F.lit(0), blocks(size) - 1))
+    mixed = placed.join(apart, "bucket")
+    columns = ["node", "component", "bucket"]
+    outside = mixed.where("component != main").select(*columns, own("outsiders").alias("i"), every("members").alias("j"), F.lit(0).alias("side"))
+    inside = mixed.select(*columns, every("outsiders").alias("i"), own("members").alias("j"), F.lit(1).alias("side"))
+    dealt = outside.union(inside).join(bits, "node")
     rest = dealt.groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(percent), "a bigint, b bigint")
     rest = cut(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
     if not rest.isEmpty():

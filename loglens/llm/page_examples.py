@@ -19,6 +19,7 @@ OTHER_PARTS = [
     ("aside", "sidebar side widget related aside", f"<h3>More</h3><p>{LONG}</p><ul><li><a>One</a></li></ul>"),
     ("div", "sidebar side widget related recommended share social newsletter subscribe", f"<h3>More</h3><p>{LONG}</p>"),
     ("form", "search login signup form contact", "<p>Name</p><label>Name</label><select><option>One</option></select><button>Go</button>"),
+    ("form", "", "<p>Go</p><input>"),
     ("section", "comments discussion replies responses disqus", f"<h2>Said</h2><div class='comment'><p>{LONG}</p><p>Yes</p></div>"),
     ("div", "comments comment discussion replies reply", f"<p>{LONG}</p><p>{LONG}</p><div><b>Me</b><p>Yes</p></div>"),
     ("footer", "footer bottom copyright legal", "<p>Imprint</p><small>Rights</small><ul><li><a>One</a></li></ul>"),
@@ -26,7 +27,7 @@ OTHER_PARTS = [
 ]
 
 #: Elements and names that hold main text.
-MAIN_PARTS = [("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article"), ("div", "entry"), ("section", "story"), ("div", "main"), ("div", "text"), ("div", "body")]
+MAIN_PARTS = [("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article"), ("div", "entry"), ("section", "story"), ("div", "main"), ("div", "text"), ("div", "body"), ("div", ""), ("div", "col"), ("div", "row")]
 
 _BLOCKS = [
     f"<h1>Title</h1><p>{LONG}</p><p><b>{LONG}</b><br><a>link</a> <em>more</em> <i>and</i> <strong>more</strong></p>",
@@ -43,13 +44,19 @@ def _part(visit: int) -> str:
     return f'<{tag} class="{names[visit // len(OTHER_PARTS) % len(names)]}" data-content="no">{inside}</{tag}>'
 
 
-def labelled_pages(count: int = 90) -> list[str]:
+def labelled_pages(count: int = 130) -> list[str]:
     """Pages with other parts before, after and inside of the main text, which may be one short line."""
     pages = []
     for page in range(count):
         parts = [_part(page * 5 + i) for i in range(5)]
         tag, name = MAIN_PARTS[page % len(MAIN_PARTS)]
         own = ("<p>Short.</p>", _BLOCKS[page % 4], f"<div><div><div><div>{_BLOCKS[page % 4]}</div></div></div></div>")[page % 3]
+        if page % 7 == 5:  # an element without a name, and nothing around it
+            pages.append(f'{parts[0]}<div data-content="yes">{own}</div>{parts[1]}')
+            continue
+        if page % 7 in (3, 6):  # no element of its own: the text stands beside the other parts
+            pages.append(f'<body data-content="yes">{parts[0]}{own}{parts[1]}{own}{parts[2]}</body>')
+            continue
         body = f'{parts[0]}<{tag} class="{name}" data-content="yes">{own}{parts[1]}{parts[2]}</{tag}>{parts[3]}{parts[4]}'
         pages.append(body if page % 4 == 0 else f"<html><body><div class='page'>{body}</div></body></html>")
-    return pages
+    return pages + ["Not found", "<title>Moved</title>Moved"] * (count // 20)  # pages without any text of their own

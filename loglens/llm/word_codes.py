@@ -17,16 +17,14 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.rows import packed
 from loglens.llm.words import ALPHANUMERIC, split_words
-from loglens.plans.iterate import Checkpointer
+from loglens.plans.iterate import number_rows
 
 _SPACE = np.uint32(zlib.crc32(b" "))
-#: Rows within one partition of a stored table are numbered in the lower bits of monotonically_increasing_id.
-_ROW_BITS = 33
 
 
 @lru_cache(maxsize=64)
@@ -149,20 +147,6 @@ def bucket_gains(source: list[int], target: list[int]) -> list[int]:
     return [math.floor(1000 * math.log((t + 1) * ours / ((s + 1) * theirs))) for s, t in zip(source, target)]
 
 
-def number_rows(rows: DataFrame, order: list[Column]) -> DataFrame:
-    """Adds place, from 1, in the given order. Rows are sorted by ranges, and each range starts where the last ended."""
-    cut = Checkpointer(rows.sparkSession).cut
-    rows = cut(cut(rows).repartitionByRange(*order).sortWithinPartitions(*order))
-    rows = rows.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)})
-    before, starts = 0, []
-    for part, n in sorted(map(tuple, rows.groupBy("_part").count().collect())):
-        starts.append((part, before))
-        before += n
-    starts = rows.sparkSession.createDataFrame(starts, "_part int, _before bigint")
-    places = rows.join(F.broadcast(starts), "_part").withColumn("place", F.col("_before") + F.col("_row") + 1)
-    return places.drop("_part", "_row", "_before")
-
-
 def draw_like_target(
     docs: DataFrame,
     target: DataFrame,

@@ -21,6 +21,10 @@ PAGES = [
     (f"<article><p>{LONG}</p><section class='comments'>" + f"<div class='comment'><p>{LONG}</p></div>" * 30 + "</section></article>", LONG),
     (f"<div id='content'><p>{LONG}</p><form><p>send</p><input></form><script>var a='<p>';</script><style>p</style></div>", LONG),
     (f"<div class='cookie-notice'><p>{LONG}</p></div><article><p>short</p><ul><li>a<li>b</ul></article>", "short a b"),
+    (f"<body><h1>Head</h1><p>{LONG}</p><p>Short.</p></body>", f"Head {LONG} Short."),
+    (f"<div><h1>Head</h1><p>{LONG}</p></div><nav><a>x</a></nav>", f"Head {LONG}"),
+    (f"<div class='row'><div class='col-8'><h1>Head</h1><p>{LONG}</p></div></div><div class='footer'>f</div>", f"Head {LONG}"),
+    ("<article>" + "<div>" * 5000 + "</p>" * 100_000 + "deep", "deep"),
     ("<article><p>not closed", "not closed"),
     ("<article>" + "<div>" * 20 + "deep", "deep"),
     ("<div>" * 3000 + "<nav>menu", ""),
