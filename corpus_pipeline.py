@@ -21,8 +21,11 @@ from loglens.sources.lines import read_table, table_path
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labels beside them, doesn't reject.
 
-    Labels that teach nothing are an error: every text would get the same score, and all would go.
+    Labels that teach nothing are an error: every text would get the same score, and all would go. Without
+    documents there is nothing to learn or to reject.
     """
+    if docs.isEmpty():
+        return docs
     model = quality_model(spark, sf_dir)
     if not model.weights.any():
         raise ValueError("no quality classifier can be learned: the labels need good and poor documents of this corpus")
