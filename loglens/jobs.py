@@ -30,8 +30,8 @@ from loglens.operators import (
     proxy,
     ranking,
     related,
-    rewrites,
     routes,
+    shifts,
     sketches,
     structure,
     timed,
@@ -469,6 +469,11 @@ def run_search_terms(spark, tables_dir):
     return proxy.search_terms(proxy_landed(spark, tables_dir))
 
 
+def run_traffic_change_points(spark, tables_dir):
+    lines = ingest.dedup_lines(access_landed(spark, tables_dir))
+    return shifts.traffic_change_points(ingest.parse_access_log(lines, ["file"]))
+
+
 def run_weekly_change_report(spark, tables_dir):
     """The week from 15 June 2026 against the one before."""
     out = scratch_path(spark, "weekly-changes")
@@ -487,9 +492,9 @@ def run_merge_server_logs(spark, tables_dir):
 
 def run_publish_anonymized_log(spark, tables_dir):
     """Publish the log with an example secret; returns the published lines with their places."""
-    landed, secret = access_landed(spark, tables_dir), "example-secret"
-    exports.publish_anonymized_log(landed, secret, scratch_path(spark, "published"))
-    return rewrites.anonymize_log(landed, secret)
+    table = scratch_path(spark, "published")
+    exports.publish_anonymized_log(access_landed(spark, tables_dir), "example-secret", table, f"{table}-text")
+    return spark.read.parquet(table)
 
 
 def run_recover_rejected_lines(spark, tables_dir):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import ACCESS_PARSED_SQL
 
+from loglens.functions.keys import by_day
 from loglens.operators.errors import error_requests, not_found_requests
 from loglens.operators.ingest import with_time_keys
 
@@ -114,14 +115,14 @@ def bytes_by_host(logs: DataFrame, k: int = 10) -> DataFrame:
 
 def top_hosts_per_day(logs: DataFrame, k: int = 3) -> DataFrame:
     """For each day, the k hosts with the most requests."""
-    counts = with_time_keys(logs).groupBy("log_date", "host").agg(F.count(F.lit(1)).alias("requests"))
+    counts = by_day(logs, ["host"], F.count(F.lit(1)).alias("requests"))
     ranked = top_k_per_group(counts, "log_date", "host", k)
     return ranked.select("log_date", "rank", "host", "requests")
 
 
 def top_endpoints_per_day(logs: DataFrame, k: int = 10) -> DataFrame:
     """For each day, the k most requested endpoints."""
-    counts = with_time_keys(logs).groupBy("log_date", "endpoint").agg(F.count(F.lit(1)).alias("requests"))
+    counts = by_day(logs, ["endpoint"], F.count(F.lit(1)).alias("requests"))
     ranked = top_k_per_group(counts, "log_date", "endpoint", k)
     return ranked.select("log_date", "rank", "endpoint", "requests")
 

@@ -89,14 +89,15 @@ def _analysed_fields(lines: DataFrame, parser: LineParser | None) -> DataFrame:
         when_ok(field("endpoint")).alias("endpoint"),
         when_ok(field("response_code")).alias("response_code"),
         when_ok(field("content_size")).alias("content_size"),
-        when_ok(log_date(year, month, day)).alias("log_date"),
-        when_ok(log_hour(hour)).alias("log_hour"),
+        when_ok(year * 10_000 + month * 100 + day).alias("log_date"),
+        when_ok(hour).alias("log_hour"),
     )
 
 
 def _section_aggregates(fields: DataFrame, sets: list[str]) -> DataFrame:
+    """The counts of every group. Days and hours are grouped as numbers and written out once a group."""
     ok = F.col("ok")
-    return fields.groupingSets([list(_SETS[s]) for s in sets], *_KEYS).agg(
+    groups = fields.groupingSets([list(_SETS[s]) for s in sets], *_KEYS).agg(
         F.grouping_id().alias("gid"),
         F.count(F.lit(1)).alias("lines"),
         F.count_if(ok).alias("parsed"),
@@ -106,6 +107,9 @@ def _section_aggregates(fields: DataFrame, sets: list[str]) -> DataFrame:
         F.min("content_size").alias("size_min"),
         F.max("content_size").alias("size_max"),
     )
+    day = F.col("log_date")
+    written = log_date(F.floor(day / 10_000).cast("int"), F.floor(day / 100).cast("int") % 100, day % 100)
+    return groups.withColumns({"log_date": F.when(day.isNotNull(), written), "log_hour": log_hour("log_hour")})
 
 
 def _rows(section: str, df: DataFrame, item: Column, value: Column, order: list[Column]) -> DataFrame:
