@@ -192,15 +192,23 @@ def referer_and_agent(line: Column, core: Column) -> tuple[Column, Column]:
     return F.when(has_tail, referer), F.when(has_tail, agent)
 
 
-def combined_record(line: Column) -> Column:
+def combined_record(line: Column, with_tail: bool = False) -> Column:
     """A nullable struct parser accepting CLF lines with or without a referer/agent tail.
 
-    Array functions hand the CLF part, and then its request, to the fields as values, so that each is cut out
-    once however many fields use it.
+    With ``with_tail`` the struct also carries ``referer`` and ``user_agent``, both
+    NULL when the line has no tail. Array functions hand the CLF part, and then
+    its request, to the fields as values, so that each is cut out once however
+    many fields use it.
     """
     parts = F.transform(combined_cores(line), lambda core: F.struct(core.alias("core"), request_tokens(core).alias("request")))
-    fields = lambda part: [c.alias(name) for name, c in record_field_map(part["core"], request=part["request"]).items()]
-    return F.get(F.transform(parts, lambda part: F.struct(*fields(part))), F.lit(0))
+
+    def record(part: Column) -> Column:
+        fields = record_field_map(part["core"], request=part["request"])
+        if with_tail:
+            fields["referer"], fields["user_agent"] = referer_and_agent(line, part["core"])
+        return F.struct(*(c.alias(name) for name, c in fields.items()))
+
+    return F.get(F.transform(parts, record), F.lit(0))
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------------

@@ -36,7 +36,8 @@ def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.option("recursiveFileLookup", "true").parquet(landing)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_query(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that stops after what has landed, or runs on and looks every half minute."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -48,7 +49,7 @@ def _keyed_counts(stream: DataFrame, sink: str, checkpoint: str, available_now:
     def write(counts: DataFrame, batch_id: int) -> None:
         counts.write.mode("overwrite").parquet(sink)
 
-    return _start(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+    return start_query(stream.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
 
 
 def read_counts(spark: SparkSession, sink: str, schema: str) -> DataFrame:
@@ -65,7 +66,7 @@ def stream_ingest_access_log(
     """Parse lines as files land and append typed records, exactly once, by ``log_date``."""
     records = parsed_requests(landed_stream(spark, landing)).select(*INGEST_COLUMNS)
     writer = records.writeStream.format("parquet").option("path", sink).partitionBy("log_date").outputMode("append")
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 def read_stream_ingest(spark: SparkSession, sink: str) -> DataFrame:
@@ -107,7 +108,7 @@ def stream_dedup_lines(
         )
 
     writer = landed_stream(spark, landing).writeStream.foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
+    return start_query(writer, checkpoint, available_now)
 
 
 DEDUP_SINK_SCHEMA = "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value STRING, file_day STRING, batch_id BIGINT"
@@ -277,7 +278,7 @@ def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 18
     def write(changed: DataFrame, batch_id: int) -> None:
         changed.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
 
-    return _start(sessions.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    return start_query(sessions.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
 
 
 def read_session_sink(spark: SparkSession, sink: str, gap_seconds: int = 1800) -> DataFrame:
