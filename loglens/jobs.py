@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.grammar import combined_record
 from loglens.operators import (
+    cache,
     changes,
     combined,
     delivery,
@@ -465,6 +466,11 @@ def run_proxy_cache_share(spark, tables_dir):
     return proxy.proxy_cache_share(proxy_landed(spark, tables_dir), access_landed(spark, tables_dir))
 
 
+def run_cache_hit_curve(spark, tables_dir):
+    lines = ingest.dedup_lines(proxy_landed(spark, tables_dir))
+    return cache.cache_hit_curve(combined.parse_combined_log(lines, ["file", "line_no"]))
+
+
 def run_search_terms(spark, tables_dir):
     return proxy.search_terms(proxy_landed(spark, tables_dir))
 
