@@ -31,7 +31,7 @@ HIDDEN = frozenset("script style noscript template head title iframe object svg
 CLOSES = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"}, "p": {"p"},
-}
+}
 LONG_TEXT = 80
 _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"[\s\x00]+")

@@ -24,10 +24,10 @@ OTHER_PARTS = [
     ("div", "comments comment discussion replies reply", f"<p>{LONG}</p><p>{LONG}</p><div><b>Me</b><p>Yes</p></div>"),
     ("footer", "footer bottom copyright legal", "<p>Imprint</p><small>Rights</small><ul><li><a>One</a></li></ul>"),
     ("div", "footer bottom copyright legal imprint", "<p>Imprint</p><a>One</a>"),
-]
+]
 
 #: Elements and names that hold main text.
-MAIN_PARTS = [("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article"), ("div", "entry"), ("section", "story"), ("div", "main"), ("div", "text"), ("div", "body"), ("div", ""), ("div", "col"), ("div", "row")]
+MAIN_PARTS = [("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article"), ("div", "entry"), ("section", "story"), ("div", "main"), ("div", "text"), ("div", "body"), ("div", ""), ("div", "col"), ("div", "row")]
 
 _BLOCKS = [
     f"<h1>Title</h1><p>{LONG}</p><p><b>{LONG}</b><br><a>link</a> <em>more</em> <i>and</i> <strong>more</strong></p>",

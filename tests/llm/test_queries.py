@@ -105,7 +105,7 @@ def test_page_verdicts(spark, small_tables):
         place = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", urls[r.page_id] or "")
         host, path = (place[1].lower(), place[2]) if place else ("", "")
         fits = [(len(rule), rule, verdict) for verdict, rule in queries.URL_RULES
-                if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith("/" + rule.split("/", 1)[1])]
+                if f".{host}".endswith("." + rule.split("/")[0]) and path.startswith("/" + rule.split("/", 1)[1])]
         assert (r.host, r.path, r.rule) == (host, path, max(fits)[1] if fits else None)
         assert r.verdict in ("allow", "block") and (not fits or r.verdict == max(fits)[2])
 

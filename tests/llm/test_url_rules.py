@@ -34,7 +34,7 @@ def test_hosts_that_link_to_blocked_hosts(spark):
     rows = [
         ("http://bad.net/", ""), ("http://good.org/fr/", link("fine.io")), ("http://farm.io/", link("bad.net", "fine.io")),
         ("http://fine.io/", ""), ("http://www.fine.io/", None), ("http://alone.io/", link("alone.io")),
-    ]
+    ]
     verdicts = {r.host: r.verdict for r in judge_urls(spark.createDataFrame(rows, "url string, html string"), RULES).collect()}
     assert {h for h, v in verdicts.items() if v == "block"} == {"bad.net", "farm.io"}
 

@@ -41,7 +41,7 @@ def test_odd_rows(spark):
         (0, [1.0, 2.0], None), (2, [1.0, 2.0], None), (1, [1.0, 2.0], None), (3, None, ""), (4, [None, 1.0], ""), (5, [float("nan"), 1.0], ""),
         (6, [float("-inf"), 1.0], ""), (7, [], ""), (None, [1.0, 1.0], ""), (8, [3.0], ""), (10, [1.0], ""), (12, [0.0, 0.0], ""), (9, [3e38, 1.0], ""), (14, [20000.0, -1.5], ""),
         (16, [2e4, 7e5], ""), (18, [-1e30, 0.0], ""),
-    ]
+    ]
     check(spark, rows, 2, 2)
     assert search_vectors(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
