@@ -1,4 +1,4 @@
-"""The hit curve against caches that are played through request by request."""
+"""The hit curve on made-up requests, against caches that are played through request by request."""
 
 from __future__ import annotations
 

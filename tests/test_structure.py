@@ -1,4 +1,4 @@
-"""Templates, networks and routes against plain counts, and pages that a crawler relates."""
+"""Templates, networks, routes, related pages and erasure against plain counts, on made-up requests and stored ones."""
 
 from __future__ import annotations
 
