@@ -382,8 +382,9 @@ def score_texts(
 
     The tree and the word counts are learned from the rows for which learn_from is true. Columns added
     (they replace any of the same name): n_tokens (words and one end), n_known (those seen in learning),
-    train_tokens, base_score (words independent of each other, counts plus one) and score (the tree's). A
-    null text counts as empty: its only token is the end. With nothing to learn from, base_score is null.
+    train_tokens, base_score and score (the tree's). In base_score, words are independent of each other; one is
+    added to the count of each distinct token and of one unknown one. A null text counts as empty: its only
+    token is the end. With nothing to learn from, that is the only possible token, so base_score is 0.
 
     The tree has the contexts of up to depth letters (at most 7) that occur at least so often; both mean the
     same for a corpus of any size. Without keep_text, the texts themselves are left out, which moves less.
@@ -418,13 +419,13 @@ def score_texts(
         .agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     )
     tokens = F.col("w.n_words") + 1
-    each = float(np.log10(float(total) * (distinct + 1))) if total else None
+    each = float(np.log10(total + distinct + 1.0))
     logs = F.col("w.logs") + F.coalesce("more_logs", F.lit(0.0)) + float(np.log10(ends + 1.0))
     added = {
         "n_tokens": tokens,
         "n_known": F.col("w.n_known") + F.coalesce("more", F.lit(0)) + int(ends > 0),
         "train_tokens": F.lit(total).cast("bigint"),
-        "base_score": logs - tokens * F.lit(each).cast("double"),
+        "base_score": logs - tokens * F.lit(each),
         "score": F.col("score"),
     }
     kept = [F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns if c not in added and (keep_text or c != text)]

@@ -90,7 +90,7 @@ def test_document_likelihoods(spark, small_tables, texts):
     assert {r.doc_id for r in got} == set(texts) and len(got) == len(texts)
     for r in got:
         own = words[r.doc_id]
-        base = sum(math.log10((counts[w] + 1) / (total * (len(counts) + 1))) for w in own)
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert tuple(r)[1:5] == (PART(r.doc_id, 7) == 2, len(own), sum(w in counts for w in own), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
 
