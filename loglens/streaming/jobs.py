@@ -10,19 +10,16 @@ Sinks:
 * Append sinks are Spark's file sink, which is exactly-once with its own log.
 * Counts per key are Spark's own state. Every micro-batch writes the whole
   current table in the place of the last one, so a retried batch doubles nothing.
-* Sessions are written by batch: each micro-batch has a folder of its own,
-  which a retry replaces, with the hosts and days whose sessions changed.
+* Sessions are kept and written in the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from loglens.functions.keys import file_day, with_seconds
-from loglens.operators.hosts import join_runs, with_session_stamps
+from loglens.functions.keys import calendar_stamp, file_day, instant, once, since_epoch
 from loglens.operators.ingest import accepted, parse_access_log, parsed_requests, with_time_keys
 from loglens.plans.tables import INGEST_COLUMNS, INGEST_DDL, read_or_empty
 from loglens.sources.lines import LANDED_LINES_SCHEMA
@@ -202,88 +199,35 @@ FILE_COUNTS_SCHEMA = "file STRING, lines BIGINT, parsed_lines BIGINT, unparsed_l
 
 # Sessions ----------------------------------------------------------------------------
 
-SESSION_STATE_SCHEMA = "starts ARRAY<BIGINT>, ends ARRAY<BIGINT>, counts ARRAY<BIGINT>"
-SESSION_OUTPUT_SCHEMA = "host STRING, day BIGINT, start_secs BIGINT, end_secs BIGINT, requests BIGINT"
+SESSION_SCHEMA = "host STRING, session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, requests BIGINT"
 
 
-def _session_merger(gap: int):
-    """The stateful step of ``stream_host_sessions``: fold new requests into a host's sessions of a day.
+def with_event_time(records: DataFrame, stamp: Column) -> DataFrame:
+    """Records with a real time, as event time ``at`` on a clock without zones."""
+    timed = records.select("*", once(stamp).alias("at")).where("at IS NOT NULL")
+    return timed.withColumn("at", F.timestamp_seconds(since_epoch("at")))
 
-    State holds the day's sessions as (start, end, count) in epoch seconds.
-    Old sessions and new requests are merged in time order by the gap rule
-    and the day's full session list is emitted. The function is built here,
-    self-contained, so that Python workers can run it without this package.
-    """
-
-    def merge(key, batches, state):
-        import pandas as pd
-
-        frames = [b[["secs", "n"]] for b in batches]
-        new = pd.concat(frames) if frames else pd.DataFrame({"secs": [], "n": []})
-        if state.exists:
-            starts, ends, counts = state.get
-            old = pd.DataFrame({"start": list(starts), "end": list(ends), "n": list(counts)})
-        else:
-            old = pd.DataFrame({"start": [], "end": [], "n": []})
-        items = pd.concat(
-            [old, pd.DataFrame({"start": new["secs"], "end": new["secs"], "n": new["n"]})], ignore_index=True
-        ).astype("int64")
-        items = items.sort_values(["start", "end"], kind="mergesort").reset_index(drop=True)
-        running_end = items["end"].cummax().shift(1)
-        sid = (running_end.isna() | (items["start"] - running_end > gap)).cumsum()
-        merged = items.groupby(sid).agg(start=("start", "min"), end=("end", "max"), n=("n", "sum"))
-        state.update((merged["start"].tolist(), merged["end"].tolist(), merged["n"].tolist()))
-        yield pd.DataFrame(
-            {"host": key[0], "day": key[1], "start_secs": merged["start"], "end_secs": merged["end"], "requests": merged["n"]}
-        )
-
-    return merge
-
-
-def _per_second_counts():
-    """A stateless step that collapses each Arrow batch to (host, second, count) rows."""
 
-    def collapse(batches):
-        for pdf in batches:
-            yield pdf.groupby(["host", "secs"], as_index=False, sort=False)["n"].sum()
-
-    return collapse
+def sessions(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """Each host's requests (host, at) in sessions whose requests are at most ``gap_seconds`` apart."""
+    # A session window ends so long after its last request; one at that very second still belongs to it.
+    window = F.session_window("at", f"{gap_seconds} seconds")
+    found = requests.groupBy("host", window.alias("session")).agg(F.count("*").alias("requests"))
+    start, end = (instant("SECOND", F.unix_seconds(f"session.{edge}")) for edge in ("start", "end"))
+    end = F.timestamp_add("SECOND", F.lit(-gap_seconds), end)
+    return found.select("host", start.alias("session_start"), end.alias("session_end"), "requests")
 
 
 def stream_host_sessions(spark, landing, sink, checkpoint, gap_seconds: int = 1800, available_now=True):
-    """Sessions per host with a ``gap_seconds`` inactivity gap, kept as state per host and day.
-
-    Requests are first collapsed, batch by batch inside each task, to
-    (host, second, count) rows - a stateless step, so a busy host reaches
-    the stateful step as at most one row per second per task. The stateful
-    step merges a host's new requests with its stored sessions of the same day,
-    at most a few dozen, and emits that day's list, which replaces the previous
-    one when the sink is read. ``read_session_sink`` joins sessions across
-    midnight. A late request that falls between or next to stored sessions
-    joins or extends them, as the batch rule says.
-    """
-    rows = (
-        with_seconds(parse_access_log(landed_stream(spark, landing)), "host", F.lit(1).cast("bigint").alias("n"))
-        .mapInPandas(_per_second_counts(), "host STRING, secs BIGINT, n BIGINT")
-    )
-    rows = rows.withColumn("day", F.floor(F.col("secs") / 86400))
-    sessions = rows.groupBy("host", "day").applyInPandasWithState(
-        _session_merger(gap_seconds),
-        SESSION_OUTPUT_SCHEMA,
-        SESSION_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch_id={batch_id}")
+    """Sessions per host with a ``gap_seconds`` inactivity gap, kept as state.
 
-    return start_query(sessions.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+    A late request that falls between or next to stored sessions joins or
+    extends them, however late it is.
+    """
+    requests = with_event_time(parse_access_log(landed_stream(spark, landing)), calendar_stamp())
+    return _keyed_counts(sessions(requests.select("host", "at"), gap_seconds), sink, checkpoint, available_now)
 
 
-def read_session_sink(spark: SparkSession, sink: str, gap_seconds: int = 1800) -> DataFrame:
-    """Current sessions: the latest list of each host and day, joined across midnight by the gap rule."""
-    lists = read_or_empty(spark, sink, f"{SESSION_OUTPUT_SCHEMA}, batch_id BIGINT")
-    latest = lists.groupBy("host", "day").agg(F.max("batch_id").alias("batch_id"))
-    runs = lists.join(latest, ["host", "day", "batch_id"]).drop("batch_id")
-    return with_session_stamps(join_runs(runs, ["host"], gap_seconds))
+def read_session_sink(spark: SparkSession, sink: str) -> DataFrame:
+    """Current sessions of all hosts; empty before the first batch."""
+    return read_counts(spark, sink, SESSION_SCHEMA)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from loglens.plans.iterate import scratch_path
 from loglens.streaming import jobs as streams
 
@@ -27,6 +29,17 @@ def test_late_request_joins_sessions_across_midnight(spark):
     assert got == [("a", datetime(2026, 6, 2, 23, 40), datetime(2026, 6, 3, 0, 20), 3)]
 
 
+def test_many_hosts_take_little_time(spark):
+    landing, sink, state = (scratch_path(spark, p) for p in ("landing", "sink", "state"))
+    line = F.format_string('h%d - - [02/Jun/2026:09:%02d:00 -0400] "GET / HTTP/1.0" 200 1', F.col("id") % 40_000, F.col("id") % 7)
+    lines = spark.range(80_000).select(F.lit("f").alias("file"), F.col("id").alias("line_no"), F.lit(datetime(2026, 6, 3)).cast("timestamp_ntz").alias("landed_at"), line.alias("value"))
+    lines.write.parquet(landing)
+    query = streams.stream_host_sessions(spark, landing, sink, state)
+    done = query.awaitTermination(90)
+    query.stop()
+    assert done and streams.read_session_sink(spark, sink).where("requests = 2").count() == 40_000
+
+
 def test_alerts_grow_with_what_lands(spark):
     landing, sink, state = (scratch_path(spark, p) for p in ("landing", "sink", "state"))
     for number, alerts in enumerate([[], [("/", "2026-06-02", "9", 6)], [("/", "2026-06-02", "9", 9)]]):
