@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from loglens import jobs
-from loglens.operators import ranking, traffic
+from loglens.operators import ranking, rewrites, traffic
 from loglens.plans import report
 
 
@@ -39,3 +39,9 @@ def test_aggregations_combine_map_side(spark, small_tables):
 def test_report_scans_lines_once(spark, small_tables):
     rep = report.log_report(jobs.lines_of(jobs.access_landed(spark, small_tables)))
     assert "FileScan" not in plan(rep)
+
+
+def test_merge_reads_each_offset_once(spark, small_tables):
+    merged = rewrites.merge_server_logs(jobs.access_landed(spark, small_tables))
+    text = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("regexp_extract(") == text.count("Generate explode") == 2
