@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loglens.functions.keys import calendar_stamp, instant, since_epoch
+from loglens.functions.keys import calendar_stamp
 from loglens.operators.combined import parse_combined_log
 from loglens.operators.ingest import parse_access_log
 from loglens.operators.rewrites import utc_time
 from loglens.operators.timed import timed_records
 from loglens.plans.tables import read_or_empty
-from loglens.streaming.jobs import landed_stream, start_query
+from loglens.streaming.jobs import landed_stream, sessions, start_query, with_event_time
 
 #: Files land up to three days after their day, and hold lines of the day before.
 LATENESS = "5 days"
@@ -28,9 +28,8 @@ DELAY_SCHEMA = (
 
 
 def _once(records: DataFrame, stamp: Column, lateness: str) -> DataFrame:
-    """Records with a real time, as event time ``at`` on a clock without zones; each file line once."""
-    timed = records.withColumn("at", F.timestamp_seconds(since_epoch(stamp))).where(stamp.isNotNull())
-    return timed.withWatermark("at", lateness).dropDuplicatesWithinWatermark(["file", "line_no"])
+    """Records with a real time, as event time ``at``; each file line once."""
+    return with_event_time(records, stamp).withWatermark("at", lateness).dropDuplicatesWithinWatermark(["file", "line_no"])
 
 
 def _append(rows: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -42,12 +41,8 @@ def stream_closed_visits(
 ) -> StreamingQuery:
     """Send each visit once, when no late line can add to it: a host's requests at most ``gap_seconds`` apart."""
     requests = _once(parse_access_log(landed_stream(spark, landing), ["file", "line_no"]), calendar_stamp(), lateness)
-    # A session window ends so long after its last request; one at that very second still belongs to it.
-    visit = F.session_window("at", f"{gap_seconds} seconds")
-    visits = requests.groupBy("host", visit.alias("visit")).agg(F.count("*").alias("requests"))
-    stamp = lambda at: instant("SECOND", F.unix_seconds(at))
-    start, end = stamp(F.col("visit.start")), stamp(F.timestamp_add("SECOND", F.lit(-gap_seconds), F.col("visit.end")))
-    return _append(visits.select("host", start.alias("visit_start"), end.alias("visit_end"), "requests"), sink, checkpoint, available_now)
+    visits = sessions(requests, gap_seconds).withColumnsRenamed({"session_start": "visit_start", "session_end": "visit_end"})
+    return _append(visits, sink, checkpoint, available_now)
 
 
 def read_closed_visits(spark: SparkSession, sink: str) -> DataFrame:
@@ -69,13 +64,19 @@ def stream_proxy_delays(
 
     They match if host, method and endpoint are equal and the server's stamp is the proxy's or up to
     ``within_seconds`` later, in UTC. A request may match several.
+
+    Stored requests are looked up by their minute as well, so a page that is always in demand is compared
+    with its requests of that minute, and not with those of all days that are kept.
     """
     stamp, request = utc_time(F.col("value")), ["host", "method", "endpoint"]
     asked = _once(parse_combined_log(landed_stream(spark, proxy_landing), ["file", "line_no", "value"]), stamp, lateness)
     asked = asked.select(*request, F.col("at").alias("asked_at"), F.col("file").alias("proxy_file"), F.col("line_no").alias("proxy_line_no"))
+    minute = lambda at, later=0: F.floor((F.unix_seconds(at) + later) / 60)
+    asked = asked.withColumn("minute", F.explode(F.sequence(minute("asked_at"), minute("asked_at", within_seconds))))
     served = _once(timed_records(landed_stream(spark, server_landing), ["value"]), stamp, lateness)
     served = served.select(*(F.col(c).alias(f"served_{c}") for c in request), "at", "server", "file", "line_no", "duration_us")
-    same = [F.col(c) == F.col(f"served_{c}") for c in request]
+    served = served.withColumn("served_minute", minute("at"))
+    same = [F.col(c) == F.col(f"served_{c}") for c in [*request, "minute"]]
     near = F.col("at").between(F.col("asked_at"), F.col("asked_at") + F.expr(f"INTERVAL {within_seconds} SECONDS"))
     delay = F.unix_seconds("at") - F.unix_seconds("asked_at")
     both = asked.join(served, [*same, near]).select(

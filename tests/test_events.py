@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from loglens.plans.iterate import scratch_path
 from loglens.streaming import events
 
@@ -49,3 +51,18 @@ def test_requests_match_whichever_log_lands_first(spark):
     found = events.read_proxy_delays(spark, sink)
     got = sorted((r.proxy_file[-1], r.proxy_line_no, r.file[-1], r.line_no, r.delay_seconds, r.duration_us, r.server) for r in found.collect())
     assert got == [("0", 1, "9", 1, 5, 250, "app1"), ("0", 3, "8", 4, 0, 250, "app1"), ("1", 4, "9", 3, 0, 250, "app1"), ("2", 4, "9", 3, 0, 250, "app1")]
+
+
+def test_page_in_constant_demand_matches_in_little_time(spark):
+    """One host asks for one page every seven seconds, and each request reaches the server three seconds later."""
+    proxy, server, sink, state = (scratch_path(spark, p) for p in ("proxy", "server", "sink", "state"))
+    for folder, later, tail in ((proxy, 0, ' "-" "agent"'), (server, 3, " 250")):
+        stamp = F.date_format(F.timestamp_seconds(F.col("id") * 7 + 1780358400 + later), "dd/MMM/yyyy:HH:mm:ss")
+        value = F.concat(F.lit("h - - ["), stamp, F.lit(f' +0000] "GET /a HTTP/1.0" 200 1{tail}'))
+        landed = F.lit(datetime(2026, 6, 3)).cast("timestamp_ntz").alias("landed_at")
+        rows = spark.range(40_000).select(F.lit("/logs/app1/log").alias("file"), F.col("id").alias("line_no"), landed, value.alias("value"))
+        rows.write.parquet(folder)
+    query = events.stream_proxy_delays(spark, proxy, server, sink, state)
+    done = query.awaitTermination(90)
+    query.stop()
+    assert done and events.read_proxy_delays(spark, sink).where("delay_seconds = 3 and line_no = proxy_line_no").count() == 40_000
