@@ -98,6 +98,8 @@ def quarantine_unparsable_lines(landed: DataFrame, output: str) -> None:
 # Progress ---------------------------------------------------------------------------
 
 DELIVERY_DDL = "file STRING, landed_at TIMESTAMP_NTZ"
+#: All that landed is taken in by about so many batches at most, as each batch has a fixed cost beside that of its lines.
+MOST_BATCHES = 24
 
 
 def _deliveries(spark: SparkSession, progress: str) -> DataFrame:
@@ -122,7 +124,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) ->
 def _pending_batches(landed: DataFrame, progress: str, deliveries_per_batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The lines and the deliveries of each batch that the progress folder lacks.
 
-    A batch is the next ``deliveries_per_batch`` distinct landed_at values. The
+    A batch is the next ``deliveries_per_batch`` distinct landed_at values, or a
+    ``MOST_BATCHES``-th of all that ever landed, if that is more. The
     deliveries are listed once, from two columns of the landed table; each batch
     then reads its own span of landed_at, which Parquet statistics can prune.
     """
@@ -131,8 +134,10 @@ def _pending_batches(landed: DataFrame, progress: str, deliveries_per_batch: int
     known = _deliveries(spark, progress)
     landed.select("file", "landed_at").distinct().join(known, ["file", "landed_at"], "left_anti").write.parquet(listed)
     pending = spark.read.schema(DELIVERY_DDL).parquet(listed)
+    landings = pending.union(known).select("landed_at").distinct().count()
+    size = max(deliveries_per_batch, -(-landings // MOST_BATCHES))
     while True:
-        times = pending.select("landed_at").distinct().orderBy("landed_at").limit(deliveries_per_batch)
+        times = pending.select("landed_at").distinct().orderBy("landed_at").limit(size)
         first, last = times.agg(F.min("landed_at"), F.max("landed_at")).first()
         if last is None:
             return
@@ -175,7 +180,7 @@ def ingest_next_batches(
     """Ingest the next batches of landed deliveries, in landed_at order; return how many ran.
 
     A batch is the next ``deliveries_per_batch`` distinct landed_at values among
-    the deliveries not yet recorded. Its lines are reduced to one row per
+    the deliveries not yet recorded, or more if very many landed. Its lines are reduced to one row per
     (file, line_no) with the earliest landed_at, parsed once into a scratch
     table, and anti-joined against the target on (log_date, file, line_no), so
     redelivered files and doubled lines add nothing; the target is read only in

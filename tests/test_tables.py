@@ -182,3 +182,14 @@ def test_stream_sinks_read_empty_before_any_input(spark):
     assert streams.read_counts(spark, sink, streams.HOURLY_SCHEMA).count() == 0
     assert streams.read_session_sink(spark, scratch_path(spark, "t-none")).count() == 0
     assert streams.read_dedup_sink(spark, scratch_path(spark, "t-none")).count() == 0
+
+
+def test_many_landings_share_batches(spark):
+    """A thousand files of one line each are taken in by few batches, in order, none left out."""
+    at = F.timestamp_add("HOUR", F.col("id"), F.lit("2026-06-02 00:00:00").cast("timestamp_ntz"))
+    path = scratch_path(spark, "t-landed")
+    files = F.format_string("f%04d", "id").alias("file")
+    spark.range(1000).select(files, F.lit(1).cast("bigint").alias("line_no"), at.alias("landed_at"), F.lit("x").alias("value")).write.parquet(path)
+    batches = tables._pending_batches(spark.read.parquet(path), scratch_path(spark, "t-progress"), 2)
+    taken = [sorted(r.file for r in lines.collect()) for lines, _ in batches]
+    assert len(taken) <= tables.MOST_BATCHES and sum(taken, []) == [f"f{i:04d}" for i in range(1000)]
