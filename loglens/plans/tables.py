@@ -2,13 +2,14 @@
 
 Tables are Parquet folders. Parsed requests are partitioned by ``log_date``:
 a line's day follows from its own text, so every copy of a line lands in the
-same partition, and merges and duplicate checks read only the days a batch
-touches (partition pruning).
+same partition, and duplicate checks read only the days a batch touches
+(partition pruning). Upserted requests are partitioned by file, because a
+delivery changes no lines but those of its own file.
 
 What arrives is only ever appended, to a store. Tables that are kept up to date
-are computed from it: a batch recomputes the days that it touches and replaces
-exactly those partitions with a dynamic partition overwrite. Deliveries are
-recorded last, so a run that was cut short is simply done again.
+are computed from it: a batch recomputes the days or files that it touches and
+replaces exactly those partitions with a dynamic partition overwrite. Deliveries
+are recorded last, so a run that was cut short is simply done again.
 
 Jobs that run again and again keep a progress folder: the deliveries - pairs
 of file and landed_at - that they have taken in. A file that shows up late, with
@@ -22,14 +23,15 @@ from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loglens.functions.grammar import RECORD_COLUMNS
 from loglens.operators.ingest import PROVENANCE, dedup_lines, parse_access_log, parsed_requests, unparsable_lines, with_time_keys
 from loglens.operators.traffic import daily_traffic_summary
-from loglens.plans.iterate import scratch_path
+from loglens.plans.iterate import number_rows, scratch_path
+from loglens.sources.lines import LANDED_LINES_SCHEMA
 
 INGEST_COLUMNS = PROVENANCE + RECORD_COLUMNS + ["log_date", "log_hour"]
 
@@ -98,6 +100,7 @@ def quarantine_unparsable_lines(landed: DataFrame, output: str) -> None:
 # Progress ---------------------------------------------------------------------------
 
 DELIVERY_DDL = "file STRING, landed_at TIMESTAMP_NTZ"
+LINES_STORE_SCHEMA = T.StructType([*LANDED_LINES_SCHEMA.fields, T.StructField("landed_on", T.DateType())])
 #: All that landed is taken in by about so many batches at most, as each batch has a fixed cost beside that of its lines.
 MOST_BATCHES = 24
 
@@ -121,30 +124,40 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) ->
         raise
 
 
-def _pending_batches(landed: DataFrame, progress: str, deliveries_per_batch: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+def _pending_batches(
+    landed: DataFrame, progress: str, deliveries_per_batch: int, store: str | None = None, max_batches: int | None = None
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """The lines and the deliveries of each batch that the progress folder lacks.
 
     A batch is the next ``deliveries_per_batch`` distinct landed_at values, or a
-    ``MOST_BATCHES``-th of all that ever landed, if that is more. The
-    deliveries are listed once, from two columns of the landed table; each batch
-    then reads its own span of landed_at, which Parquet statistics can prune.
+    ``MOST_BATCHES``-th of all that ever landed, if that is more. The lines of all
+    batches are first appended to ``store`` (a scratch table if none is given) by the day
+    on which they landed, so the landed table is read once and each batch reads its own days.
     """
     spark = landed.sparkSession
-    listed = scratch_path(spark, "pending")
+    listed, store = scratch_path(spark, "pending"), store or scratch_path(spark, "pending-lines")
     known = _deliveries(spark, progress)
     landed.select("file", "landed_at").distinct().join(known, ["file", "landed_at"], "left_anti").write.parquet(listed)
     pending = spark.read.schema(DELIVERY_DDL).parquet(listed)
     landings = pending.union(known).select("landed_at").distinct().count()
     size = max(deliveries_per_batch, -(-landings // MOST_BATCHES))
-    while True:
-        times = pending.select("landed_at").distinct().orderBy("landed_at").limit(size)
-        first, last = times.agg(F.min("landed_at"), F.max("landed_at")).first()
-        if last is None:
-            return
-        batch = pending.where(F.col("landed_at") <= F.lit(last))
-        span = landed.where(F.col("landed_at").between(F.lit(first), F.lit(last)))
-        yield span.join(batch, ["file", "landed_at"], "left_semi"), batch
-        pending = pending.where(F.col("landed_at") > F.lit(last))
+    times = number_rows(pending.select("landed_at").distinct(), [F.col("landed_at")])
+    batches = times.groupBy(F.floor((F.col("place") - 1) / size).alias("batch")).agg(F.min("landed_at"), F.max("landed_at"))
+    spans = [(first, last) for _, first, last in sorted(map(tuple, batches.collect()))][:max_batches]
+    if not spans:
+        return
+    wanted = pending.where(F.col("landed_at") <= F.lit(spans[-1][1]))
+    lines = landed.join(wanted, ["file", "landed_at"], "left_semi").withColumn("landed_on", F.to_date("landed_at"))
+    lines.select(*LANDED_LINES_SCHEMA.names, "landed_on").write.mode("append").partitionBy("landed_on").parquet(store)
+    for first, last in spans:
+        batch = pending.where(F.col("landed_at").between(F.lit(first), F.lit(last)))
+        yield _stored_lines(batch, store, F.col("landed_on").between(F.lit(first.date()), F.lit(last.date()))), batch
+
+
+def _stored_lines(deliveries: DataFrame, store: str, days: Column) -> DataFrame:
+    """The lines of some deliveries, which landed on the given days, from a store of landed lines."""
+    lines = read_or_empty(deliveries.sparkSession, store, LINES_STORE_SCHEMA).where(days)
+    return lines.join(deliveries, ["file", "landed_at"], "left_semi").select(*LANDED_LINES_SCHEMA.names)
 
 
 # Incremental ingest -----------------------------------------------------------------
@@ -199,8 +212,10 @@ UPSERT_COLUMNS = ["file", "line_no", "first_landed_at", "last_landed_at", "deliv
 UPSERT_DDL = (
     "file STRING, line_no BIGINT, first_landed_at TIMESTAMP_NTZ, last_landed_at TIMESTAMP_NTZ, deliveries BIGINT, "
     "host STRING, client_id STRING, user_id STRING, year INT, month INT, day INT, hour INT, minute INT, second INT, "
-    "method STRING, endpoint STRING, protocol STRING, response_code INT, content_size BIGINT, log_date STRING"
+    "method STRING, endpoint STRING, protocol STRING, response_code INT, content_size BIGINT, file_key STRING"
 )
+#: So many lines of a file are merged by one task.
+LINES_PER_TASK = 500_000
 SUMMARY_DDL = "requests BIGINT, unique_hosts BIGINT, not_found BIGINT, bytes DECIMAL(38,0), log_date STRING"
 
 
@@ -215,18 +230,26 @@ def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_days(days: DataFrame, target: str) -> None:
-    """Put ``days`` in the place of the same days of a table partitioned by ``log_date``; other days stay."""
-    writer = _balanced(days, "log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("log_date").parquet(target)
+    """Put ``days`` in the place of the same days of a table; other days stay.
+
+    The last column names the partition. It is the day in most tables, and may be any other key, such as the file.
+    """
+    writer = days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(days.columns[-1]).parquet(target)
 
 
-def merged_deliveries(store: DataFrame) -> DataFrame:
-    """One row per file line of a store of deliveries: its record, its first and last landing, and how many it had."""
-    return store.groupBy("log_date", "file", "line_no", *RECORD_COLUMNS).agg(
+def merged_deliveries(lines: DataFrame) -> DataFrame:
+    """One row per file line that parses: its record, its first and last landing, how many it had, and its file's key.
+
+    Lines are dealt out by file and stretch of lines, which serves the merge and the files written after it alike.
+    """
+    stretch = F.floor(F.col("line_no") / LINES_PER_TASK)
+    merged = lines.withColumn("stretch", stretch).repartition("file", "stretch").groupBy("file", "stretch", "line_no", "value").agg(
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        F.count_distinct("landed_at").alias("deliveries"),
+        F.size(F.collect_set("landed_at")).cast("bigint").alias("deliveries"),
     )
+    return parse_access_log(merged, UPSERT_COLUMNS[:5]).withColumn("file_key", F.sha2("file", 256))
 
 
 def upsert_parsed_requests(
@@ -234,20 +257,17 @@ def upsert_parsed_requests(
 ) -> None:
     """Merge deliveries, in landed_at order, into a table keyed by (file, line_no).
 
-    Each batch's lines are parsed once and appended to ``store``, one row for each delivery of a line. The days
-    that they belong to are then merged anew from the store and replace those days in ``target``.
+    The lines are appended to ``store`` as they landed. The files that a batch delivers are then merged anew from
+    all their deliveries so far, and replace those files in ``target``; no other file is read or written.
 
-    A batch that is redone after a stop only repeats rows in the store, which changes no merged line; a day that
+    A batch that is redone after a stop only repeats rows in the store, which changes no merged line; a file that
     the stop left out of the target comes back with it. The order of deliveries doesn't matter either.
     """
     spark = landed.sparkSession
-    for lines, deliveries in _pending_batches(landed, progress, deliveries_per_batch):
-        parsed = scratch_path(spark, "batch")
-        parsed_requests(lines.distinct()).write.parquet(parsed)
-        records = spark.read.schema(INGEST_DDL).parquet(parsed)
-        write_partitioned(records, store, "log_date")
-        days = read_or_empty(spark, store, INGEST_DDL).where(F.col("log_date").isin(touched_days(records)))
-        replace_days(merged_deliveries(days), target)
+    for _, deliveries in _pending_batches(landed, progress, deliveries_per_batch, store):
+        whole = _deliveries(spark, progress).join(deliveries, "file", "left_semi").union(deliveries)
+        days = [r[0] for r in whole.select(F.to_date("landed_at")).distinct().collect()]
+        replace_days(merged_deliveries(_stored_lines(whole, store, F.col("landed_on").isin(days))), target)
         _record_deliveries(deliveries, progress)
 
 
@@ -278,7 +298,8 @@ def daily_summary_upsert(
             return
         store = read_or_empty(spark, lines_store, INGEST_DDL)
         days = touched_days(store.join(unsummed, pair, "left_semi"))
-        replace_days(daily_traffic_summary(store.where(F.col("log_date").isin(days))), summary)
+        sums = daily_traffic_summary(store.where(F.col("log_date").isin(days)))
+        replace_days(sums.select("requests", "unique_hosts", "not_found", "bytes", "log_date"), summary)
         _record_deliveries(unsummed, summary_progress)
 
     catch_up()

@@ -193,3 +193,18 @@ def test_many_landings_share_batches(spark):
     batches = tables._pending_batches(spark.read.parquet(path), scratch_path(spark, "t-progress"), 2)
     taken = [sorted(r.file for r in lines.collect()) for lines, _ in batches]
     assert len(taken) <= tables.MOST_BATCHES and sum(taken, []) == [f"f{i:04d}" for i in range(1000)]
+
+
+def test_a_delivery_rewrites_its_own_file_only(spark):
+    """Files a and b hold lines of one day; when b is delivered again, a's part of the table stays as it was written."""
+    line = 'h - - [01/Jun/2026:10:00:00 -0400] "GET / HTTP/1.0" 200 1'
+    early, late = dt.datetime(2026, 6, 2, 0, 5), dt.datetime(2026, 6, 3, 0, 5)
+    rows = [("a", 1, early, line), ("b", 1, early, line), ("b", 1, late, line), ("b", 2, late, line)]
+    target, folders, written = scratch_path(spark, "t-upsert"), _upsert_folders(spark), []
+    for seen in (rows[:2], rows):
+        landed = spark.createDataFrame(seen, "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value STRING")
+        tables.upsert_parsed_requests(landed, target, *folders)
+        places = tables.read_upserted(spark, target).select("file", "line_no", "deliveries", F.input_file_name())
+        written.append({r[:3]: r[3] for r in map(tuple, places.collect())})
+    assert set(written[1]) == {("a", 1, 1), ("b", 1, 2), ("b", 2, 1)}
+    assert written[0]["a", 1, 1] == written[1]["a", 1, 1]
