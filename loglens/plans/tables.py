@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -169,22 +168,26 @@ INGEST_DDL = (
 )
 
 
-def _ingest_batches(landed: DataFrame, target: str, progress: str, deliveries_per_batch: int) -> Iterator[None]:
-    """Ingest one pending batch for each step of the iterator."""
+def _ingest_batches(
+    landed: DataFrame, target: str, progress: str, deliveries_per_batch: int, max_batches: int | None = None
+) -> Iterator[list[str]]:
+    """Ingest one pending batch for each step of the iterator, which gives the days that the batch has lines of."""
     spark = landed.sparkSession
     parsed = scratch_path(spark, "batch")
-    for lines, deliveries in _pending_batches(landed, progress, deliveries_per_batch):
+    for lines, deliveries in _pending_batches(landed, progress, deliveries_per_batch, max_batches=max_batches):
         with_time_keys(parse_access_log(dedup_lines(lines), keep=PROVENANCE)).write.mode("overwrite").parquet(parsed)
         records = spark.read.schema(INGEST_DDL).parquet(parsed)
+        days = touched_days(records)
         seen = (
             read_or_empty(spark, target, INGEST_DDL)
-            .where(F.col("log_date").isin(touched_days(records)))
+            .where(F.col("log_date").isin(days))
             .select("log_date", "file", "line_no")
+            .join(deliveries, "file", "left_semi")
         )
         fresh = records.join(seen, ["log_date", "file", "line_no"], "left_anti").select(*INGEST_COLUMNS)
         write_partitioned(fresh, target, "log_date", mode="append")
         _record_deliveries(deliveries, progress)
-        yield
+        yield days
 
 
 def ingest_next_batches(
@@ -203,7 +206,7 @@ def ingest_next_batches(
     are neither lost nor repeated. A line keeps the landed_at it was ingested
     with, also if an older delivery of its file shows up later.
     """
-    return sum(1 for _ in islice(_ingest_batches(landed, target, progress, deliveries_per_batch), max_batches))
+    return sum(1 for _ in _ingest_batches(landed, target, progress, deliveries_per_batch, max_batches))
 
 
 # Upserts ------------------------------------------------------------------------
@@ -283,7 +286,7 @@ def daily_summary_upsert(
 
     Each batch of deliveries is first ingested into ``lines_store`` (one row
     per file line, so each line counts once however often it is delivered).
-    The days to which that added lines are then recomputed from the store -
+    The days that the batch has lines of are then recomputed from the store -
     late lines update their own day - and merged into the summary by replacing
     just those ``log_date`` partitions. The summary keeps its own progress
     record, so after a stop between the two steps the next run first brings
@@ -291,17 +294,18 @@ def daily_summary_upsert(
     """
     spark = landed.sparkSession
 
-    def catch_up() -> None:
+    def catch_up(days: list[str] | None = None) -> None:
         pair = ["file", "landed_at"]
         unsummed = _deliveries(spark, progress).join(_deliveries(spark, summary_progress), pair, "left_anti")
         if unsummed.isEmpty():
             return
         store = read_or_empty(spark, lines_store, INGEST_DDL)
-        days = touched_days(store.join(unsummed, pair, "left_semi"))
+        if days is None:
+            days = touched_days(store.join(unsummed, pair, "left_semi"))
         sums = daily_traffic_summary(store.where(F.col("log_date").isin(days)))
         replace_days(sums.select("requests", "unique_hosts", "not_found", "bytes", "log_date"), summary)
         _record_deliveries(unsummed, summary_progress)
 
     catch_up()
-    for _ in _ingest_batches(landed, lines_store, progress, deliveries_per_batch):
-        catch_up()
+    for days in _ingest_batches(landed, lines_store, progress, deliveries_per_batch):
+        catch_up(days)

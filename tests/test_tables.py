@@ -208,3 +208,18 @@ def test_a_delivery_rewrites_its_own_file_only(spark):
         written.append({r[:3]: r[3] for r in map(tuple, places.collect())})
     assert set(written[1]) == {("a", 1, 1), ("b", 1, 2), ("b", 2, 1)}
     assert written[0]["a", 1, 1] == written[1]["a", 1, 1]
+
+
+def test_batches_read_the_landed_table_once(spark):
+    """Six lines in three landings are taken in by three batches, and each line is read once for all of them."""
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        reads.add(1)
+        return value
+
+    rows = [(f"f{n}", i, dt.datetime(2026, 6, n, 0, 5), "x") for n in (1, 2, 3) for i in (1, 2)]
+    landed = spark.createDataFrame(rows, "file STRING, line_no BIGINT, landed_at TIMESTAMP_NTZ, value STRING")
+    landed = landed.withColumn("value", F.udf(counted, "string").asNondeterministic()("value"))
+    taken = [_bag(lines) for lines, _ in tables._pending_batches(landed, scratch_path(spark, "t-progress"), 1)]
+    assert taken == [rows[:2], rows[2:4], rows[4:]] and reads.value == len(rows)
