@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from loglens.functions.grammar import RECORD_COLUMNS
 from loglens.operators.ingest import PROVENANCE, dedup_lines, parse_access_log, parsed_requests, unparsable_lines, with_time_keys
 from loglens.operators.traffic import daily_traffic_summary
-from loglens.plans.iterate import number_rows, scratch_path
+from loglens.plans.iterate import scratch_path
 from loglens.sources.lines import LANDED_LINES_SCHEMA
 
 INGEST_COLUMNS = PROVENANCE + RECORD_COLUMNS + ["log_date", "log_hour"]
@@ -140,9 +140,13 @@ def _pending_batches(
     pending = spark.read.schema(DELIVERY_DDL).parquet(listed)
     landings = pending.union(known).select("landed_at").distinct().count()
     size = max(deliveries_per_batch, -(-landings // MOST_BATCHES))
-    times = number_rows(pending.select("landed_at").distinct(), [F.col("landed_at")])
-    batches = times.groupBy(F.floor((F.col("place") - 1) / size).alias("batch")).agg(F.min("landed_at"), F.max("landed_at"))
-    spans = [(first, last) for _, first, last in sorted(map(tuple, batches.collect()))][:max_batches]
+    spans, times = [], pending.select("landed_at").distinct()
+    while max_batches is None or len(spans) < max_batches:
+        first, last = times.orderBy("landed_at").limit(size).agg(F.min("landed_at"), F.max("landed_at")).first()
+        if last is None:
+            break
+        spans.append((first, last))
+        times = times.where(F.col("landed_at") > F.lit(last))
     if not spans:
         return
     wanted = pending.where(F.col("landed_at") <= F.lit(spans[-1][1]))
