@@ -37,6 +37,27 @@ def test_visits_are_sent_once_when_closed(spark):
     assert {tuple(r) for r in events.read_closed_visits(spark, sink).collect()} == want and sent == [0, 0, 0, 3, 4]
 
 
+def test_visit_goes_on_where_requests_stop_waiting(spark):
+    """Made-up lines: the log is past a visit's first request, but not past the silence that ends the visit."""
+    landing, sink, state = (scratch_path(spark, p) for p in ("landing", "sink", "state"))
+    line = lambda host, stamp: f'{host} - - [{stamp} +0000] "GET / HTTP/1.0" 200 1'
+    first = (0, 1, line("a", "01/Jun/2026:01:00:00"))
+    rounds = [
+        [first, (0, 2, line("b", "06/Jun/2026:01:10:00"))],
+        [first, (1, 1, line("a", "01/Jun/2026:01:20:00")), (1, 2, line("a", "01/Jun/2026:01:05:00"))],
+        [(2, 1, line("b", "20/Jun/2026:00:00:00"))],
+    ]
+    for number, lines in enumerate(rounds):
+        land(spark, landing, number, lines)
+        query = events.stream_closed_visits(spark, landing, sink, state)
+        query.awaitTermination()
+        # Requests wait on disk: in memory, those of a busy site's last days would not fit.
+        assert not any(held.memoryUsedBytes for batch in query.recentProgress for held in batch.stateOperators)
+    day = lambda *at: datetime(2026, 6, *at)
+    got = {tuple(r) for r in events.read_closed_visits(spark, sink).collect()}
+    assert got == {("a", day(1, 1), day(1, 1, 20), 2), ("b", day(6, 1, 10), day(6, 1, 10), 1)}
+
+
 def test_requests_match_whichever_log_lands_first(spark):
     proxy, server, sink, state = (scratch_path(spark, p) for p in ("proxy", "server", "sink", "state"))
     asked = lambda stamp, path="/a": f'h - - [02/Jun/2026:{stamp} +0000] "GET {path} HTTP/1.0" 200 1 "-" "agent"'
